@@ -66,37 +66,40 @@ def run_daily(spark: SparkSession, pages: DataFrame, payloads: DataFrame, lake:
     """
     as_of = as_of or utc_now()
     path = {name: f"{lake.rstrip('/')}/{rel}" for name, rel in TABLE_PATHS.items()}
+    stored_schema = {}
 
-    tables.write_partitions(page_parser.ingest_markets(pages), path["bronze_markets"],
-                            BRONZE_PARTITIONS, fmt)
-    tables.write_partitions(page_parser.ingest_tickers(pages), path["bronze_tickers"],
-                            BRONZE_PARTITIONS, fmt)
-    tables.write_partitions(ingest_global(payloads), path["bronze_global"],
-                            ("ingestion_date",), fmt)
-    bronze_m = tables.read_table(spark, path["bronze_markets"], schemas.BRONZE_MARKETS, fmt)
-    bronze_t = tables.read_table(spark, path["bronze_tickers"], schemas.BRONZE_TICKERS, fmt)
-
-    tables.write_partitions(clean.clean_markets(bronze_m), path["crypto_prices"],
-                            SILVER_PARTITIONS, fmt)
-    tables.write_partitions(clean.clean_tickers(bronze_t), path["binance_tickers"],
-                            SILVER_PARTITIONS, fmt)
-    prices = tables.read_table(spark, path["crypto_prices"], fmt=fmt)
-    tickers = tables.read_table(spark, path["binance_tickers"], fmt=fmt)
-
-    tables.replace_table(reconcile.unify_sources(prices, tickers), path["crypto_unified"], fmt)
-    unified = tables.read_table(spark, path["crypto_unified"], fmt=fmt)
+    def put(name: str, df: DataFrame, partition_by=None) -> None:
+        stored_schema[name] = df.schema
+        if partition_by:
+            tables.write_partitions(df, path[name], partition_by, fmt)
+        else:
+            tables.replace_table(df, path[name], fmt)
+
+    def get(name: str) -> DataFrame:
+        schema = stored_schema[name]
+        return tables.read_table(spark, path[name], schema, fmt).select(*schema.fieldNames())
+
+    put("bronze_markets", page_parser.ingest_markets(pages), BRONZE_PARTITIONS)
+    put("bronze_tickers", page_parser.ingest_tickers(pages), BRONZE_PARTITIONS)
+    put("bronze_global", ingest_global(payloads), ("ingestion_date",))
+
+    put("crypto_prices", clean.clean_markets(get("bronze_markets")), SILVER_PARTITIONS)
+    put("binance_tickers", clean.clean_tickers(get("bronze_tickers")), SILVER_PARTITIONS)
+
+    put("crypto_unified", reconcile.unify_sources(get("crypto_prices"), get("binance_tickers")))
+    unified = get("crypto_unified")
 
     work_root(spark)
     top = metrics.top_coins(unified).checkpoint()
     enforce_quality(top)
-    tables.replace_table(top, path["top_coins"], fmt)
-    tables.replace_table(metrics.market_sentiment(unified, as_of), path["market_sentiment"], fmt)
-    tables.replace_table(metrics.volatility_ranking(unified), path["volatility_ranking"], fmt)
+    put("top_coins", top)
+    put("market_sentiment", metrics.market_sentiment(unified, as_of))
+    put("volatility_ranking", metrics.volatility_ranking(unified))
 
     counts = None
     for name in TABLE_PATHS:
-        one = tables.read_table(spark, path[name], fmt=fmt).agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        one = get(name).agg(F.lit(name).alias("table_name"),
+                            F.count(F.lit(1)).alias("row_count"))
         counts = one if counts is None else counts.unionByName(one)
     return counts.select("table_name", "row_count",
                          ((F.col("table_name") != "top_coins") | (F.col("row_count") > 0))
