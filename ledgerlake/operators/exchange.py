@@ -122,7 +122,7 @@ def usd_prices_via_cross_rates(tickers: DataFrame, anchor: str = "USDT",
                  .checkpoint())
         if layer.isEmpty():
             break
-        reached = reached.unionByName(layer).checkpoint()
+        reached = reached.unionByName(layer)
         frontier = layer
     return reached.select("asset", "hops", (F.col("price_sum") / F.col("n_paths"))
                           .alias("usd_price"), "n_paths")
