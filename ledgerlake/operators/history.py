@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import price_gap_pct, utc_date
+from ledgerlake.operators.ordering import previous_in_order
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -74,12 +75,11 @@ def landing_returns(cleaned_with_updates: DataFrame) -> DataFrame:
     """Price return of each asset between consecutive aggregator updates."""
     rows = freshest_per_update(cleaned_with_updates).select("coin_id", "last_updated",
                                                             "price_usd")
-    w = Window.partitionBy("coin_id").orderBy("last_updated")
-    prev_t, prev_p = F.lag("last_updated").over(w), F.lag("price_usd").over(w)
-    return (rows.select("coin_id", "last_updated", "price_usd",
-                        prev_t.alias("prev_last_updated"), prev_p.alias("prev_price_usd"))
-            .withColumn("return_pct",
-                        (F.col("price_usd") / F.col("prev_price_usd") - 1) * F.lit(100.0)))
+    paired = previous_in_order(rows, ["coin_id"], "last_updated", ["price_usd"],
+                               F.to_date("last_updated"))
+    return paired.select(
+        "coin_id", "last_updated", "price_usd", "prev_last_updated", "prev_price_usd",
+        ((F.col("price_usd") / F.col("prev_price_usd") - 1) * F.lit(100.0)).alias("return_pct"))
 
 
 def price_change_consistency(cleaned_with_updates: DataFrame, lookback_hours: int = 24,

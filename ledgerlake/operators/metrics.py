@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import range_pct
+from ledgerlake.operators.ordering import bucketed_rank, previous_in_order
 
 TOP_COINS_COLUMNS = [
     "rank", "coin_id", "symbol", "name", "price_usd", "market_cap_usd", "volume_24h_usd",
@@ -33,10 +34,15 @@ def cap_rank(partition_by: list[str] | None = None) -> Column:
 
 
 def rank_by_market_cap(unified: DataFrame) -> DataFrame:
-    """Every asset with a cap, ranked by cap with shared ranks, no cut-off."""
-    return (unified.where(F.col("market_cap_usd").isNotNull())
-            .select(cap_rank().alias("rank"), "coin_id", "symbol", "name", "price_usd",
-                    "market_cap_usd"))
+    """Every asset with a cap, ranked by cap with shared ranks, no cut-off.
+
+    Without a cut-off Spark's window would rank the whole snapshot in one
+    task; the bucketed rank spreads it over value ranges and stays exact.
+    """
+    rows = unified.where(F.col("market_cap_usd").isNotNull()).select(
+        "coin_id", "symbol", "name", "price_usd", "market_cap_usd")
+    return bucketed_rank(rows, "market_cap_usd").select(
+        "rank", "coin_id", "symbol", "name", "price_usd", "market_cap_usd")
 
 
 def top_coins(unified: DataFrame, n: int = 20) -> DataFrame:
@@ -118,14 +124,19 @@ def top_coins_per_landing(cleaned_markets: DataFrame, n: int = 20) -> DataFrame:
 
 
 def rank_moves(cleaned_markets: DataFrame) -> DataFrame:
-    """Each asset's cap rank per landing and its change since its previous landing."""
-    ranked = (cleaned_markets.where(F.col("market_cap_usd").isNotNull())
-              .select("coin_id", "ingestion_timestamp",
-                      cap_rank(["ingestion_timestamp"]).alias("rank")))
-    prev = F.lag("rank").over(Window.partitionBy("coin_id").orderBy("ingestion_timestamp"))
-    return (ranked.withColumn("previous_rank", prev)
-            .withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
-            .select("coin_id", "ingestion_timestamp", "rank", "previous_rank", "rank_change"))
+    """Each asset's cap rank per landing and its change since its previous landing.
+
+    Ranks are bucketed per landing and the previous landing is found per asset
+    and day, so neither a large landing nor a long-lived asset lands in one task.
+    """
+    rows = (cleaned_markets.where(F.col("market_cap_usd").isNotNull())
+            .select("coin_id", "ingestion_timestamp", "market_cap_usd"))
+    ranked = bucketed_rank(rows, "market_cap_usd", ["ingestion_timestamp"])
+    moved = previous_in_order(ranked, ["coin_id"], "ingestion_timestamp", ["rank"],
+                              F.to_date("ingestion_timestamp"))
+    return moved.select("coin_id", "ingestion_timestamp", "rank",
+                        F.col("prev_rank").alias("previous_rank"),
+                        (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
 
 
 def best_worst_performers(unified: DataFrame, k: int = 5) -> DataFrame:
