@@ -15,10 +15,16 @@ UNIFIED_COLUMNS = (["symbol"] + [c for c in CLEAN_MARKET_COLUMNS if c != "symbol
 def latest_snapshot(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Rows on the table's greatest ``date_col``.
 
-    The greatest date is a scalar subquery, so the plan stays lazy; on a
-    date-partitioned table Spark turns the comparison into a partition filter
-    and reads only the newest partition.
+    The greatest date is a scalar subquery, so the plan stays lazy.  When the
+    date is the UTC day of ``ingestion_timestamp`` the filter is stated as a
+    range on that timestamp: its lower bound reaches the Parquet reader, which
+    skips row groups of older landings, and on a date-partitioned table the
+    comparison prunes partitions.
     """
+    if date_col == "date" and "ingestion_timestamp" in df.columns:
+        start = df.select(F.max(date_col).cast("timestamp_ntz")).scalar()
+        ts = F.col("ingestion_timestamp")
+        return df.where((ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY")))
     newest = df.select(F.max(date_col)).scalar()
     return df.where(F.col(date_col) == newest)
 

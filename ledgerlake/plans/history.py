@@ -23,9 +23,19 @@ def _tickers(spark, data_dir):
     return tables.ticker_records(spark, data_dir)
 
 
-def distinct_cleaned_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned market rows with exact repeats removed."""
-    return clean.drop_exact_repeats(clean.clean_markets(_markets(spark, data_dir)))
+def distinct_cleaned_markets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Cleaned market rows with exact repeats removed, reduced to ``columns``.
+
+    Landed rows equal in (coin_id, ingestion_timestamp) are copies, so any
+    projection that keeps those two columns has exactly one row per distinct
+    record; projecting before de-duplicating keeps the shuffle to the columns
+    the job needs.
+    """
+    cleaned = clean.clean_markets(_markets(spark, data_dir))
+    if columns:
+        keep = list(dict.fromkeys(["coin_id", "ingestion_timestamp", *columns]))
+        cleaned = cleaned.select(*keep)
+    return clean.drop_exact_repeats(cleaned)
 
 
 def distinct_cleaned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +44,22 @@ def distinct_cleaned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_per_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.sentiment_per_landing(distinct_cleaned_markets(spark, data_dir))
+    return metrics.sentiment_per_landing(distinct_cleaned_markets(
+        spark, data_dir, "market_cap_usd", "volume_24h_usd", "price_change_24h_pct"))
 
 
 def top_coins_per_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.top_coins_per_landing(distinct_cleaned_markets(spark, data_dir))
+    return metrics.top_coins_per_landing(distinct_cleaned_markets(
+        spark, data_dir, "symbol", "name", "price_usd", "market_cap_usd"))
 
 
 def rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.rank_moves(distinct_cleaned_markets(spark, data_dir))
+    return metrics.rank_moves(distinct_cleaned_markets(spark, data_dir, "market_cap_usd"))
 
 
 def median_change_per_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.median_change_per_landing(distinct_cleaned_markets(spark, data_dir))
+    return metrics.median_change_per_landing(distinct_cleaned_markets(
+        spark, data_dir, "price_change_24h_pct"))
 
 
 def coin_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +78,11 @@ def price_change_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gap_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market record against the exchange price current within the last hour."""
-    return history.price_gap_asof(distinct_cleaned_markets(spark, data_dir),
-                                  distinct_cleaned_tickers(spark, data_dir),
-                                  ASOF_MAX_LAG_MINUTES)
+    tickers = clean.clean_tickers(_tickers(spark, data_dir)).select(
+        "symbol", "ingestion_timestamp", "binance_price_usd")
+    return history.price_gap_asof(
+        distinct_cleaned_markets(spark, data_dir, "symbol", "price_usd"),
+        clean.drop_exact_repeats(tickers), ASOF_MAX_LAG_MINUTES)
 
 
 def price_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +97,8 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_vs_global_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     caps = global_cap_candidates(tables.global_payloads(spark, data_dir))
-    return history.tracked_vs_global_cap(distinct_cleaned_markets(spark, data_dir), caps)
+    return history.tracked_vs_global_cap(
+        distinct_cleaned_markets(spark, data_dir, "market_cap_usd"), caps)
 
 
 def cap_supply_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
