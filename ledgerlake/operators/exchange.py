@@ -104,6 +104,7 @@ def usd_prices_via_cross_rates(tickers: DataFrame, anchor: str = "USDT",
              .where(F.col("src") != F.col("dst")))
     spark = tickers.sparkSession
     work_root(spark)
+    links = links.checkpoint()
     frontier = spark.createDataFrame(
         [(anchor, 0, 1.0, 1)], "asset string, hops int, price_sum double, n_paths bigint")
     reached = frontier

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""SQL specifications (DuckDB dialect) stating what the jobs compute.
 
 Each constant is one self-contained query over the landed tables registered as
 views under their names (``market_records``, ``ticker_records``,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as the SQL run by DuckDB,
+"""Every job with an SQL specification gives the same rows as the SQL run by DuckDB,
 on the regular test scale and on the table copy with nulls and repeats."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ import os
 import pytest
 
 from ledgerlake.plans import bronze, history, lakehouse, snapshot
-from ledgerlake.plans.reference_sql import BY_QUERY
+from ledgerlake.plans.sql_specs import BY_QUERY
 from ledgerlake.streaming import runs
 from tests.compare import duckdb_rows, normalize, same_multiset
 from tests.conftest import data_root
@@ -83,7 +83,7 @@ SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root()
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_sql_specs(spark, name, scale):
     data_dir = os.path.join(data_root(), scale)
     df = JOBS[name](spark, data_dir)
     spark_rows = df.collect()
