@@ -122,14 +122,6 @@ def filter_quote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.filter_quote_pairs(_tickers(spark, data_dir))
 
 
-def quarantine_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.quarantine_markets(_markets(spark, data_dir))
-
-
-def quarantine_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.quarantine_tickers(_tickers(spark, data_dir))
-
-
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlake.operators.reconcile import symbol_collisions as collisions
     return collisions(_markets(spark, data_dir))

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import bronze, history, lakehouse, snapshot
+from ledgerlake.plans import bronze, gold, history, lakehouse, snapshot
 from ledgerlake.plans.sql_specs import BY_QUERY
 from ledgerlake.streaming import runs
 from tests.compare import duckdb_rows, normalize, same_multiset
@@ -17,11 +17,11 @@ JOBS = {
     "clean_markets": bronze.clean_markets,
     "clean_tickers": bronze.clean_tickers,
     "incremental_silver_load": lakehouse.incremental_silver_load,
-    "unify_sources": snapshot.unified,
-    "top_coins": snapshot.top_coins,
+    "unify_sources": gold.unify_sources,
+    "top_coins": gold.top_coins,
     "rank_by_market_cap": snapshot.rank_by_market_cap,
-    "market_sentiment": snapshot.market_sentiment,
-    "volatility_ranking": snapshot.volatility_ranking,
+    "market_sentiment": gold.market_sentiment,
+    "volatility_ranking": gold.volatility_ranking,
     "quality_gate": lakehouse.quality_gate,
     "price_discrepancies": snapshot.price_discrepancies,
     "best_worst_performers": snapshot.best_worst_performers,
@@ -49,8 +49,8 @@ JOBS = {
     "dedupe_market_records": history.dedupe_market_records,
     "dedupe_ticker_records": history.dedupe_ticker_records,
     "filter_quote_pairs": history.filter_quote_pairs,
-    "quarantine_markets": history.quarantine_markets,
-    "quarantine_tickers": history.quarantine_tickers,
+    "quarantine_markets": gold.quarantine_markets,
+    "quarantine_tickers": gold.quarantine_tickers,
     "symbol_collisions": history.symbol_collisions,
     "select_universe": history.select_universe,
     "exchange_quote_summary": history.exchange_quote_summary,
