@@ -127,3 +127,21 @@ def usd_prices_via_cross_rates(tickers: DataFrame, anchor: str = "USDT",
         frontier = layer
     return reached.select("asset", "hops", (F.col("price_sum") / F.col("n_paths"))
                           .alias("usd_price"), "n_paths")
+
+
+def top_pairs_by_quote_volume(tickers: DataFrame, n: int = 10, quote: str = "USDT") -> DataFrame:
+    """Per UTC day, the ``n`` pairs quoted in ``quote`` with the largest 24h
+    quote volume in their last landing of the day (ties share a rank, so a
+    day can list more than ``n``).  The rank filter is planned as a per-task
+    ``WindowGroupLimit`` before the shuffle by day."""
+    from pyspark.sql import Window
+    rows = (tickers.where(F.col("symbol").endswith(F.lit(quote)))
+            .select("symbol", utc_date("ingestion_timestamp").alias("date"), "ingestion_timestamp",
+                    parse_decimal("quoteVolume").alias("qv")))
+    last = (rows.groupBy("date", "symbol")
+            .agg(F.max_by(F.struct("ingestion_timestamp", "qv"), "ingestion_timestamp").alias("r"))
+            .select("date", "symbol", F.col("r.qv").alias("quote_volume"))
+            .where(F.col("quote_volume").isNotNull()))
+    ranked = last.withColumn("rank", F.rank().over(
+        Window.partitionBy("date").orderBy(F.col("quote_volume").desc())))
+    return ranked.where(F.col("rank") <= n).select("date", "rank", "symbol", "quote_volume")

@@ -160,3 +160,17 @@ def median_change_per_landing(cleaned_markets: DataFrame, accuracy: int = 10000)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("price_change_24h_pct", 0.5, accuracy)
                  .alias("median_change_24h_pct")))
+
+
+def cap_weighted_change_per_landing(cleaned_markets: DataFrame) -> DataFrame:
+    """Per landing, the 24h change weighted by market cap, next to the plain
+    mean: large assets move the weighted figure, small ones the plain one.
+    Rows without a cap carry no weight; a landing whose rows all lack a cap
+    gets a NULL weighted change."""
+    cap, change = F.col("market_cap_usd"), F.col("price_change_24h_pct")
+    return cleaned_markets.groupBy("ingestion_timestamp").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(cap).alias("total_market_cap_usd"),
+        F.avg(change).alias("avg_change_24h_pct"),
+        F.try_divide(F.sum(F.when(cap.isNotNull(), cap.cast("double") * change)),
+                     F.sum(cap.cast("double"))).alias("cap_weighted_change_24h_pct"))

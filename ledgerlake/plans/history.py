@@ -154,3 +154,12 @@ def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usd_prices_via_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.usd_prices_via_cross_rates(_tickers(spark, data_dir))
+
+
+def cap_weighted_change_per_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.cap_weighted_change_per_landing(distinct_cleaned_markets(
+        spark, data_dir, "market_cap_usd", "price_change_24h_pct"))
+
+
+def top_pairs_by_quote_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exchange.top_pairs_by_quote_volume(clean.drop_exact_repeats(_tickers(spark, data_dir)))

@@ -508,7 +508,25 @@ FROM m JOIN t ON m.symbol = t.symbol
                                AND m.ingestion_timestamp + INTERVAL 10 MINUTE
 WHERE abs((m.price_usd - t.binance_price_usd) / m.price_usd * 100) > 5.0"""
 
+CAP_WEIGHTED_CHANGE_PER_LANDING = f"""WITH d AS ({DISTINCT_CLEANED_MARKETS})
+SELECT ingestion_timestamp, count(*) AS rows, CAST(sum(market_cap_usd) AS BIGINT) AS total_market_cap_usd,
+       avg(price_change_24h_pct) AS avg_change_24h_pct,
+       sum(CASE WHEN market_cap_usd IS NOT NULL THEN market_cap_usd * price_change_24h_pct END)
+         / NULLIF(sum(CAST(market_cap_usd AS DOUBLE)), 0) AS cap_weighted_change_24h_pct
+FROM d GROUP BY ingestion_timestamp"""
+
+TOP_PAIRS_BY_QUOTE_VOLUME = """
+WITH d AS (SELECT DISTINCT * FROM ticker_records WHERE ends_with(symbol, 'USDT')),
+l AS (SELECT CAST(ingestion_timestamp AS DATE) AS date, symbol,
+             arg_max(TRY_CAST(quoteVolume AS DOUBLE), ingestion_timestamp) AS quote_volume
+      FROM d GROUP BY ALL),
+r AS (SELECT date, CAST(rank() OVER (PARTITION BY date ORDER BY quote_volume DESC) AS INTEGER) AS rank,
+             symbol, quote_volume FROM l WHERE quote_volume IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10"""
+
 BY_QUERY = {
+    "cap_weighted_change_per_landing": CAP_WEIGHTED_CHANGE_PER_LANDING,
+    "top_pairs_by_quote_volume": TOP_PAIRS_BY_QUOTE_VOLUME,
     "clean_markets": CLEAN_MARKETS,
     "clean_tickers": CLEAN_TICKERS,
     "incremental_silver_load": CLEAN_MARKETS,

@@ -14,6 +14,8 @@ from tests.compare import duckdb_rows, normalize, same_multiset
 from tests.conftest import data_root
 
 JOBS = {
+    "cap_weighted_change_per_landing": history.cap_weighted_change_per_landing,
+    "top_pairs_by_quote_volume": history.top_pairs_by_quote_volume,
     "clean_markets": bronze.clean_markets,
     "clean_tickers": bronze.clean_tickers,
     "incremental_silver_load": lakehouse.incremental_silver_load,
