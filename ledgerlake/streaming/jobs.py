@@ -53,6 +53,36 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by=(),
     writer.start(path).awaitTermination()
 
 
+def run_to_changelog(df: DataFrame, path: str, checkpoint: str, day_of: str,
+                     fmt: str = "parquet") -> None:
+    """Run an aggregation in ``update`` mode and keep, per micro-batch, only the
+    groups it changed, in partitions (``day``, ``batch_id``).
+
+    A replayed micro-batch rewrites exactly its own partitions, so the log
+    holds every batch once; the current value of a group is its row from the
+    greatest batch (``read_changelog``).  Each batch writes only what changed,
+    however long the history grows.
+    """
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("day", F.to_date(day_of)).withColumn("batch_id", F.lit(batch_id))
+         .write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").save(path))
+
+    (df.writeStream.outputMode("update").foreachBatch(append_changes)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .start().awaitTermination())
+
+
+def read_changelog(changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The newest value of every group in a change log written by
+    ``run_to_changelog``; a max-by per key, combined map-side."""
+    values = [c for c in columns if c not in keys]
+    return (changes.groupBy(*keys)
+            .agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+            .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+            .select(*columns))
+
+
 def run_to_table(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Rewrite a result table from an aggregation's state after every micro-batch."""
     def replace(batch: DataFrame, batch_id: int) -> None:

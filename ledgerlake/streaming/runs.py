@@ -1,5 +1,8 @@
 """Streaming jobs over a landing directory.
 
+A landed table streams from every file named ``<table>*.parquet`` in the
+folder, so new landings arrive as new files next to the first one.
+
 Each job reads one or two landed tables as streams, runs until everything
 landed so far is processed, and returns its result table as stored.  Calling a
 job again with the same ``out_dir`` resumes from its checkpoints: rows already
@@ -24,7 +27,7 @@ ALERT_THRESHOLD_PCT = 5.0
 
 
 def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return jobs.read_stream(spark, data_dir, schemas.LANDED_TABLES[name], f"{name}.parquet")
+    return jobs.read_stream(spark, data_dir, schemas.LANDED_TABLES[name], f"{name}*.parquet")
 
 
 def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -102,8 +105,10 @@ def stream_pair_minute_bars(spark: SparkSession, data_dir: str,
     lake = lake_dir(spark, "stream_pair_minute_bars", out_dir)
     jobs.use_disk_state(spark)
     bars = jobs.minute_bars(_landed(spark, data_dir, "ticker_records"))
-    jobs.run_to_table(bars, f"{lake}/gold/pair_minute_bars", f"{lake}/_checkpoints/bars")
-    return _read(spark, f"{lake}/gold/pair_minute_bars")
+    jobs.run_to_changelog(bars, f"{lake}/gold/pair_minute_bars", f"{lake}/_checkpoints/bars",
+                          "window_start")
+    return jobs.read_changelog(_read(spark, f"{lake}/gold/pair_minute_bars"),
+                               ["symbol", "window_start"], bars.columns)
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str,
@@ -111,8 +116,10 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str,
     lake = lake_dir(spark, "stream_sentiment_windows", out_dir)
     jobs.use_disk_state(spark)
     hourly = jobs.hourly_sentiment(_landed(spark, data_dir, "market_records"))
-    jobs.run_to_table(hourly, f"{lake}/gold/hourly_sentiment", f"{lake}/_checkpoints/hourly")
-    return _read(spark, f"{lake}/gold/hourly_sentiment")
+    jobs.run_to_changelog(hourly, f"{lake}/gold/hourly_sentiment", f"{lake}/_checkpoints/hourly",
+                          "window_start")
+    return jobs.read_changelog(_read(spark, f"{lake}/gold/hourly_sentiment"),
+                               ["window_start"], hourly.columns)
 
 
 def stream_price_gap_alerts(spark: SparkSession, data_dir: str,

@@ -74,7 +74,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
     tables.market_records(spark, landing).write.parquet(later)
     for name in os.listdir(later):
         if name.endswith(".parquet"):
-            shutil.move(os.path.join(later, name), os.path.join(landing, name))
+            shutil.move(os.path.join(later, name),
+                        os.path.join(landing, "market_records-later-" + name))
     after = runs.stream_market_dedupe(spark, landing, out)
     assert after.count() == first
     exact = tables.market_records(spark, landing).dropDuplicates().count()
@@ -100,3 +101,28 @@ def test_daily_run_reports_all_tables_and_keeps_gold_on_failure(spark, scratch_d
         raised = True
     assert raised
     assert not os.path.exists(os.path.join(empty_lake, "gold", "top_coins"))
+
+
+def test_minute_bars_change_log_survives_restart_with_late_rows(spark, scratch_dir):
+    from ledgerlake.streaming import jobs
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "lake")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(data_root(), "odd", "ticker_records.parquet"),
+                os.path.join(landing, "ticker_records.parquet"))
+    runs.stream_pair_minute_bars(spark, landing, out).count()
+    # Late rows for windows already emitted: same pairs and close times, new
+    # landings and prices (made up for the test).
+    late_dir = os.path.join(scratch_dir, "late")
+    late = (tables.ticker_records(spark, landing).limit(500)
+            .withColumn("ingestion_timestamp", F.col("ingestion_timestamp") + F.expr("INTERVAL 3 DAYS"))
+            .withColumn("lastPrice", (F.col("lastPrice").try_cast("double") * 1.5).cast("string")))
+    late.write.parquet(late_dir)
+    for name in os.listdir(late_dir):
+        if name.endswith(".parquet"):
+            shutil.move(os.path.join(late_dir, name), os.path.join(landing, "ticker_records-late-" + name))
+    landed = spark.read.schema(schemas.TICKER_RECORDS).parquet(landing)
+    got = runs.stream_pair_minute_bars(spark, landing, out).collect()
+    want = jobs.minute_bars(landed).collect()
+    ok, why = same_multiset(got, want)
+    assert ok, why
