@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.functions.columns import parse_decimal, price_gap_pct
 from ledgerlake.operators import clean, metrics
+from ledgerlake.operators.history import MICROS_PER_MINUTE, bucket_range, epoch_micros
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -145,14 +146,27 @@ def hourly_sentiment(records: DataFrame) -> DataFrame:
 def price_gap_alerts(markets: DataFrame, tickers: DataFrame, window_minutes: int,
                      threshold_pct: float) -> DataFrame:
     """Market and ticker rows of one symbol landed within ``window_minutes`` of
-    each other whose prices differ by more than ``threshold_pct`` percent."""
+    each other whose prices differ by more than ``threshold_pct`` percent.
+
+    The join key is (symbol, time bucket): a market row sits in the bucket of
+    its landing time and a ticker row is offered to every bucket its window
+    touches, so each pair meets exactly once and the join state for a key only
+    holds rows of one window-sized slice of time, even for a symbol that is
+    polled far more often than the others.
+    """
+    width = max(int(window_minutes), 1) * MICROS_PER_MINUTE
+    span = int(window_minutes) * MICROS_PER_MINUTE
     m = (clean.clean_markets(dedupe_markets_stream(markets))
-         .select("coin_id", "symbol", F.col("ingestion_timestamp").alias("mts"), "price_usd"))
+         .select("coin_id", "symbol", F.col("ingestion_timestamp").alias("mts"), "price_usd")
+         .withColumn("m_bucket", F.floor(epoch_micros("mts") / F.lit(width)).cast("bigint")))
     t = (clean.clean_tickers(dedupe_tickers_stream(tickers))
          .select(F.col("symbol").alias("tsym"), F.col("ingestion_timestamp").alias("tts"),
                  "binance_price_usd"))
-    span = F.expr(f"INTERVAL {int(window_minutes)} MINUTES")
-    joined = m.join(t, (m.symbol == t.tsym) & (t.tts >= m.mts - span) & (t.tts <= m.mts + span))
+    t = t.withColumn("t_bucket", F.explode(bucket_range(
+        epoch_micros("tts") - F.lit(span), epoch_micros("tts") + F.lit(span), width)))
+    within = F.expr(f"INTERVAL {int(window_minutes)} MINUTES")
+    joined = m.join(t, (m.symbol == t.tsym) & (m.m_bucket == t.t_bucket)
+                    & (t.tts >= m.mts - within) & (t.tts <= m.mts + within))
     gap = price_gap_pct("price_usd", "binance_price_usd")
     return (joined.select("coin_id", "symbol", F.col("mts").alias("market_ingestion_timestamp"),
                           F.col("tts").alias("ticker_ingestion_timestamp"), "price_usd",

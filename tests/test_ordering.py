@@ -46,3 +46,27 @@ def test_previous_in_order_equals_lag(spark):
     got = {r["id"]: (r["prev_t"], r["prev_v"]) for r in
            previous_in_order(df, ["key"], "t", ["v"], F.to_date("t")).collect()}
     assert got == want
+
+
+def test_gap_alert_buckets_find_every_pair_once(spark):
+    """Boundary offsets (exactly the window, one microsecond beyond) against a
+    brute-force pairing, on made-up rows."""
+    from ledgerlake import schemas
+    from ledgerlake.streaming.jobs import price_gap_alerts
+    from tests.fixtures import market, ticker
+
+    base = dt.datetime(2024, 1, 2, 6, 0)
+    offsets = [dt.timedelta(minutes=m) for m in (-10, -9, 0, 3, 10)] + [
+        dt.timedelta(minutes=10, microseconds=1), dt.timedelta(minutes=-10, microseconds=-1)]
+    markets = [market(f"c{i}", "hot", 100.0, 1.0, day=2, ingestion_timestamp=base + dt.timedelta(minutes=7 * i))
+               for i in range(6)]
+    tickers = [ticker("HOTUSDT", str(90.0 + j), "1", "1", ingestion_timestamp=base + off)
+               for j, off in enumerate(offsets)]
+    m = spark.createDataFrame(markets, schemas.MARKET_RECORDS)
+    t = spark.createDataFrame(tickers, schemas.TICKER_RECORDS)
+    got = sorted((r["coin_id"], r["ticker_ingestion_timestamp"])
+                 for r in price_gap_alerts(m, t, 10, 5.0).collect())
+    want = sorted((mk[0], tk[10]) for mk in markets for tk in tickers
+                  if abs(mk[12] - tk[10]) <= dt.timedelta(minutes=10)
+                  and abs((100.0 - float(tk[1])) / 100.0 * 100) > 5.0)
+    assert got == want and len(want) > 5
