@@ -79,12 +79,14 @@ def summary_aggregates(count_col: Column | None = None) -> list[Column]:
 def market_sentiment(unified: DataFrame, as_of) -> DataFrame:
     """One summary row over the unified snapshot, stamped ``as_of``.
 
-    ``as_of`` is a timestamp value or a Column; one global aggregate, so an
+    ``as_of`` is a timestamp value or an aggregate Column (evaluated in the
+    same pass, e.g. the newest landing time); one global aggregate, so an
     empty input still gives exactly one row (count 0, other metrics NULL).
     """
     stamp = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return unified.agg(*summary_aggregates()).select(
-        *SENTIMENT_METRICS, stamp.cast("timestamp_ntz").alias("snapshot_timestamp"))
+    return unified.agg(*summary_aggregates(),
+                       stamp.cast("timestamp_ntz").alias("snapshot_timestamp")).select(
+        *SENTIMENT_METRICS, "snapshot_timestamp")
 
 
 def volatility_ranking(unified: DataFrame) -> DataFrame:

@@ -31,9 +31,10 @@ def unified(spark: SparkSession, data_dir: str) -> DataFrame:
                                    cleaned_tickers(spark, data_dir))
 
 
-def snapshot_time(unified_rows: DataFrame):
-    """The stamp of a summary: the newest landing among the summarised rows."""
-    return unified_rows.select(F.max("ingestion_timestamp")).scalar()
+def snapshot_time():
+    """The stamp of a summary: the newest landing among the summarised rows,
+    computed in the summary's own aggregation."""
+    return F.max("ingestion_timestamp")
 
 
 def top_coins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,7 @@ def rank_by_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row, stamped with the snapshot's newest landing time."""
-    u = unified(spark, data_dir)
-    return metrics.market_sentiment(u, snapshot_time(u))
+    return metrics.market_sentiment(unified(spark, data_dir), snapshot_time())
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
