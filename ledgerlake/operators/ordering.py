@@ -5,9 +5,9 @@ Spark evaluates ``rank() OVER (ORDER BY v)`` in a single task and
 ``lag() OVER (PARTITION BY k ORDER BY t)`` in one task per key.  The versions
 here give the same results but split the work:
 
-* ``bucketed_rank`` cuts the value range into buckets at approximate
-  quantiles, counts rows per bucket (a small table), ranks inside each bucket
-  and adds the count of rows in all buckets above.  Equal values always share
+* ``bucketed_rank`` cuts the value range into order-preserving magnitude
+  buckets, counts rows per bucket (a small table), ranks inside each bucket
+  and adds the count of rows in all buckets ahead.  Equal values always share
   a bucket, so ties are never split and the rank is exact.
 * ``previous_in_order`` finds each row's predecessor within its key inside a
   coarse slice of the ordering column (a day, say), and takes the predecessor
@@ -21,34 +21,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def magnitude_bucket(v: Column, per_decade: int = 16) -> Column:
+    """An order-preserving bucket number: ``per_decade`` buckets per power of
+    ten, mirrored for negative values, 0 for zero.  Needs no pass over the
+    data, and heavy-tailed values such as market caps spread evenly."""
+    offset = 400 * per_decade
+    mag = F.floor(F.log10(F.abs(v)) * F.lit(per_decade)).cast("bigint") + F.lit(offset)
+    return (F.when(v > 0, mag).when(v < 0, -mag).when(v == 0, F.lit(0).cast("bigint")))
+
+
 def bucketed_rank(df: DataFrame, value: str, partition_by: list[str] | tuple[str, ...] = (),
-                  descending: bool = True, buckets: int = 64, alias: str = "rank",
-                  accuracy: int = 10000) -> DataFrame:
+                  descending: bool = True, alias: str = "rank",
+                  per_decade: int = 16) -> DataFrame:
     """Add ``alias`` = 1 + number of rows in the same partition with a strictly
     greater (``descending``) or smaller value.  Rows with a NULL value get NULL.
 
-    Bucket edges are ``buckets - 1`` approximate quantiles per partition; their
-    accuracy only affects balance, never the result.
+    Values are cut into magnitude buckets; the per-bucket row counts (a small
+    table) give each bucket its offset, and rows are ranked within their
+    bucket.  Bucket boundaries only affect balance, never the result.
     """
     keys = list(partition_by)
-    probs = [i / buckets for i in range(1, buckets)]
-    quantiles = F.percentile_approx(value, probs, accuracy)
-    if keys:
-        edges = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(quantiles.alias("_edges"))
-        tagged = df.join(edges, keys, "left")
-    else:
-        # One array for the whole table, evaluated once as a scalar subquery.
-        tagged = df.withColumn("_edges", df.select(quantiles).scalar())
     v = F.col(value)
-    if descending:
-        bucket = F.size(F.filter("_edges", lambda e: e > v))
-    else:
-        bucket = F.size(F.filter("_edges", lambda e: e < v))
-    tagged = tagged.withColumn("_bucket", F.when(v.isNotNull(), bucket)).drop("_edges")
+    tagged = df.withColumn("_bucket", magnitude_bucket(v, per_decade))
     counts = (tagged.where(v.isNotNull()).groupBy(*keys, "_bucket")
               .agg(F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    ahead = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    before = Window.partitionBy(*keys).orderBy(ahead).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     order = v.desc() if descending else v.asc()

@@ -22,9 +22,10 @@ def latest_snapshot(df: DataFrame, date_col: str = "date") -> DataFrame:
     comparison prunes partitions.
     """
     if date_col == "date" and "ingestion_timestamp" in df.columns:
+        # No row lies beyond the newest day, so "on the newest day" is
+        # "landed at or after its midnight".
         start = df.select(F.max(date_col).cast("timestamp_ntz")).scalar()
-        ts = F.col("ingestion_timestamp")
-        return df.where((ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY")))
+        return df.where(F.col("ingestion_timestamp") >= start)
     newest = df.select(F.max(date_col)).scalar()
     return df.where(F.col(date_col) == newest)
 

@@ -18,7 +18,8 @@ def _rows(seed=7):
     rows = []
     for i in range(600):
         key = "hot" if i % 3 else f"k{i % 17}"
-        value = None if i % 41 == 0 else float(rnd.choice([1, 2, 2, 3, 5, 5, 5, 8, rnd.random()]))
+        value = None if i % 41 == 0 else float(rnd.choice(
+            [1, 2, 2, 3, 5, 5, 5, 8, 0, -3, -0.5, 1e9, rnd.random(), -rnd.random() * 1e4]))
         t = dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i + rnd.randint(0, 5))
         rows.append((key, i, value, t))
     return rows
@@ -33,7 +34,7 @@ def test_bucketed_rank_equals_window_rank(spark):
             want = {r["id"]: r["r"] for r in df.where(F.col("v").isNotNull())
                     .select("id", F.rank().over(w).alias("r")).collect()}
             got = {r["id"]: r["rank"] for r in
-                   bucketed_rank(df, "v", keys, descending=desc, buckets=5).collect()}
+                   bucketed_rank(df, "v", keys, descending=desc, per_decade=2).collect()}
             assert {k: v for k, v in got.items() if v is not None} == want
             assert all(got[r[1]] is None for r in _rows() if r[2] is None)
 
