@@ -18,10 +18,15 @@ def exchange_quote_summary(tickers: DataFrame) -> DataFrame:
         utc_date("ingestion_timestamp").alias("date"),
         quote_of("symbol", other="other").alias("quote"), "symbol", "count",
         parse_decimal("quoteVolume").alias("qv"))
-    return rows.groupBy("date", "quote").agg(
-        F.count_distinct("symbol").alias("pairs"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("count").alias("total_trades"),
+    # Two plain aggregation levels (per pair, then per quote) instead of a
+    # distinct count, which Spark would plan by duplicating every row.
+    per_pair = rows.groupBy("date", "quote", "symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("count").alias("trades"),
+        F.sum("qv").alias("qv"))
+    return per_pair.groupBy("date", "quote").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("rows").alias("rows"),
+        F.sum("trades").alias("total_trades"),
         F.sum("qv").alias("quote_volume"))
 
 
