@@ -39,34 +39,73 @@ def filter_quote_pairs(tickers: DataFrame, quote: str = "USDT") -> DataFrame:
     return tickers.where(ends_with_quote("symbol", quote))
 
 
-def clean_markets(records: DataFrame, keep_last_updated: bool = False) -> DataFrame:
-    """Aggregator records to the cleaned price table.
+CHANGE_COLUMNS = ["price_change_24h_pct", "price_change_1h_pct", "price_change_7d_pct"]
+
 
-    Drops rows whose price is NULL, NaN, zero or negative; keeps repeats.
-    Caps and volumes are truncated to bigint, missing changes become 0.0, NaN
-    supply and all-time high become NULL, and ``date`` is the UTC landing day.
+def type_markets(records: DataFrame, keep_last_updated: bool = False) -> DataFrame:
+    """Select, cast and rename the market fields the lake keeps.
+
+    Caps and volumes are truncated to bigint (NULL or NaN gives NULL), NaN
+    supply and all-time high become NULL; prices and changes pass unchanged.
     Bronze records name the asset ``id``; landed records call it ``coin_id``.
     """
     id_col = "coin_id" if "coin_id" in records.columns else "id"
     extra = [F.col("last_updated")] if keep_last_updated else []
-    return records.where(is_valid_price("current_price")).select(
+    return records.select(
         F.col(id_col).alias("coin_id"),
-        normalize_symbol("symbol").alias("symbol"),
+        F.col("symbol"),
         F.col("name"),
         F.col("current_price").alias("price_usd"),
         whole_number("market_cap").alias("market_cap_usd"),
         whole_number("total_volume").alias("volume_24h_usd"),
-        zero_if_missing("price_change_percentage_24h").alias("price_change_24h_pct"),
-        zero_if_missing("price_change_percentage_1h_in_currency").alias("price_change_1h_pct"),
-        zero_if_missing("price_change_percentage_7d_in_currency").alias("price_change_7d_pct"),
+        F.col("price_change_percentage_24h").alias("price_change_24h_pct"),
+        F.col("price_change_percentage_1h_in_currency").alias("price_change_1h_pct"),
+        F.col("price_change_percentage_7d_in_currency").alias("price_change_7d_pct"),
         nan_to_null("circulating_supply").alias("circulating_supply"),
         nan_to_null("ath").alias("all_time_high_usd"),
         *extra,
         F.col("ingestion_timestamp"),
-        utc_date("ingestion_timestamp").alias("date"),
     )
 
 
+def filter_valid_price(df: DataFrame, price: str = "price_usd") -> DataFrame:
+    """Drop rows whose price is NULL, NaN, zero or negative."""
+    return df.where(is_valid_price(price))
+
+
+def impute_changes(df: DataFrame, columns: list[str] = CHANGE_COLUMNS) -> DataFrame:
+    """Missing (NULL or NaN) percentage changes become 0.0."""
+    return df.withColumns({c: zero_if_missing(c) for c in columns})
+
+
+def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep rows where every column in ``columns`` is non-NULL."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def clean_markets(records: DataFrame, keep_last_updated: bool = False) -> DataFrame:
+    """Aggregator records to the cleaned price table.
+
+    Types the fields, drops rows whose price is NULL, NaN, zero or negative
+    (repeats stay), sets missing changes to 0.0, upper-cases the symbol
+    without trimming and adds ``date``, the UTC landing day.  Spark collapses
+    the steps into one projection and filter over the scan.
+    """
+    typed = filter_valid_price(type_markets(records, keep_last_updated))
+    return (impute_changes(typed)
+            .withColumn("symbol", normalize_symbol("symbol"))
+            .withColumn("date", utc_date("ingestion_timestamp")))
+
+
+def type_tickers(records: DataFrame, quote: str = "USDT") -> DataFrame:
+    """Select, cast and rename the ticker fields: base symbol, decimal text
+    read as numbers (unreadable text gives NULL), trade count and landing day."""
+    return _typed_tickers(records, quote)
+
+
 def _typed_tickers(records: DataFrame, quote: str) -> DataFrame:
     return records.select(
         normalize_symbol(strip_quote_suffix("symbol", quote)).alias("symbol"),
@@ -88,7 +127,7 @@ def clean_tickers(records: DataFrame, quote: str = "USDT") -> DataFrame:
     the rest, reads the decimal text fields (unreadable text gives NULL) and
     drops rows without a positive price.  Repeats stay.
     """
-    typed = _typed_tickers(filter_quote_pairs(records, quote), quote)
+    typed = type_tickers(filter_quote_pairs(records, quote), quote)
     return typed.where(F.col("binance_price_usd") > 0)
 
 

@@ -524,7 +524,119 @@ r AS (SELECT date, CAST(rank() OVER (PARTITION BY date ORDER BY quote_volume DES
              symbol, quote_volume FROM l WHERE quote_volume IS NOT NULL)
 SELECT * FROM r WHERE rank <= 10"""
 
+TYPED_MARKETS = """
+SELECT coin_id, symbol, name, current_price AS price_usd,
+       CAST(trunc(CASE WHEN NOT isnan(market_cap) THEN market_cap END) AS BIGINT) AS market_cap_usd,
+       CAST(trunc(CASE WHEN NOT isnan(total_volume) THEN total_volume END) AS BIGINT)
+         AS volume_24h_usd,
+       price_change_percentage_24h AS price_change_24h_pct,
+       price_change_percentage_1h_in_currency AS price_change_1h_pct,
+       price_change_percentage_7d_in_currency AS price_change_7d_pct,
+       CASE WHEN NOT isnan(circulating_supply) THEN circulating_supply END AS circulating_supply,
+       CASE WHEN NOT isnan(ath) THEN ath END AS all_time_high_usd,
+       ingestion_timestamp
+FROM market_records"""
+
+MARKET_TOTALS = f"""WITH {UNIFIED_CTE}
+SELECT count(coin_id) AS total_coins_tracked,
+       CAST(sum(market_cap_usd) AS BIGINT) AS total_market_cap_usd,
+       CAST(sum(volume_24h_usd) AS BIGINT) AS total_volume_24h_usd FROM unified"""
+
+CHANGE_STATS = f"""WITH {UNIFIED_CTE}
+SELECT avg(price_change_24h_pct) AS avg_change_24h_pct,
+       max(price_change_24h_pct) AS best_performer_24h_pct,
+       min(price_change_24h_pct) AS worst_performer_24h_pct FROM unified"""
+
+MARKET_BREADTH = f"""WITH {UNIFIED_CTE}
+SELECT count_if(price_change_24h_pct > 0) / NULLIF(count(coin_id), 0) * 100 AS pct_coins_up_24h
+FROM unified"""
+
+ROW_COUNTS = f"""
+SELECT 'crypto_prices' AS table_name, count(*) AS rows_written FROM ({CLEANED_MARKETS})
+UNION ALL
+SELECT 'binance_tickers', count(*) FROM ({CLEANED_TICKERS})"""
+
+LATEST_SNAPSHOT = f"WITH {UNIFIED_CTE} SELECT {MARKET_COLUMNS} FROM m"
+
+ENRICH_BY_SYMBOL = f"WITH {UNIFIED_CTE} SELECT * EXCLUDE (price_diff_pct) FROM unified"
+
+TYPE_MARKETS = TYPED_MARKETS
+
+TYPE_TICKERS = """
+SELECT upper(left(symbol, length(symbol) - 4)) AS symbol,
+       TRY_CAST(lastPrice AS DOUBLE) AS binance_price_usd,
+       TRY_CAST(volume AS DOUBLE) AS binance_volume_24h,
+       TRY_CAST(priceChangePercent AS DOUBLE) AS binance_change_24h_pct,
+       TRY_CAST(highPrice AS DOUBLE) AS high_24h, TRY_CAST(lowPrice AS DOUBLE) AS low_24h,
+       count AS num_trades_24h, ingestion_timestamp, CAST(ingestion_timestamp AS DATE) AS date
+FROM ticker_records WHERE ends_with(symbol, 'USDT')"""
+
+FILTER_VALID_PRICE = """
+SELECT * FROM market_records WHERE current_price > 0 AND NOT isnan(current_price)"""
+
+IMPUTE_CHANGES = f"""
+SELECT * REPLACE (
+  CASE WHEN isnan(price_change_24h_pct) IS NOT FALSE THEN 0.0 ELSE price_change_24h_pct END
+    AS price_change_24h_pct,
+  CASE WHEN isnan(price_change_1h_pct) IS NOT FALSE THEN 0.0 ELSE price_change_1h_pct END
+    AS price_change_1h_pct,
+  CASE WHEN isnan(price_change_7d_pct) IS NOT FALSE THEN 0.0 ELSE price_change_7d_pct END
+    AS price_change_7d_pct)
+FROM ({TYPED_MARKETS})"""
+
+REQUIRE_COLUMNS = f"""WITH {UNIFIED_CTE}
+SELECT * FROM unified WHERE high_24h IS NOT NULL AND low_24h IS NOT NULL"""
+
+NORMALIZE_SYMBOL = """
+SELECT symbol, upper(symbol) AS normalized_symbol FROM (SELECT DISTINCT symbol FROM market_records)"""
+
+STRIP_QUOTE_SUFFIX = """
+SELECT symbol, upper(left(symbol, length(symbol) - 4)) AS base_symbol
+FROM (SELECT DISTINCT symbol FROM ticker_records WHERE ends_with(symbol, 'USDT'))"""
+
+SNAPSHOT_DATE = """
+SELECT ingestion_timestamp, CAST(ingestion_timestamp AS DATE) AS date,
+       strftime(ingestion_timestamp, '%Y-%m-%d') AS ingestion_date
+FROM (SELECT DISTINCT ingestion_timestamp FROM market_records)"""
+
+PRICE_DIFF_PCT = f"""WITH {UNIFIED_CTE}
+SELECT coin_id, symbol, price_usd, binance_price_usd, price_diff_pct FROM unified"""
+
+VOLATILITY_PCT = f"""WITH {VOLATILITY_CTE}
+SELECT u.coin_id, u.symbol, u.high_24h, u.low_24h,
+       round(CAST(CAST((u.high_24h - u.low_24h) / NULLIF(u.low_24h, 0) * 100 AS VARCHAR)
+                  AS DECIMAL(38, 18)), 2)::DOUBLE AS volatility_pct
+FROM unified u WHERE u.high_24h IS NOT NULL AND u.low_24h IS NOT NULL"""
+
+CHANGE_DIRECTION = f"""WITH {UNIFIED_CTE}
+SELECT coin_id, symbol, price_change_24h_pct,
+       CASE WHEN price_change_24h_pct > 0 THEN 'up' WHEN price_change_24h_pct < 0 THEN 'down'
+            ELSE 'flat' END AS direction_24h,
+       price_change_7d_pct,
+       CASE WHEN price_change_7d_pct > 0 THEN 'up' WHEN price_change_7d_pct < 0 THEN 'down'
+            ELSE 'flat' END AS direction_7d
+FROM unified"""
+
 BY_QUERY = {
+    "market_totals": MARKET_TOTALS,
+    "change_stats": CHANGE_STATS,
+    "market_breadth": MARKET_BREADTH,
+    "row_counts": ROW_COUNTS,
+    "check_non_empty": QUALITY_GATE,
+    "latest_snapshot": LATEST_SNAPSHOT,
+    "enrich_by_symbol": ENRICH_BY_SYMBOL,
+    "top_n_with_ties": TOP_COINS,
+    "type_markets": TYPE_MARKETS,
+    "type_tickers": TYPE_TICKERS,
+    "filter_valid_price": FILTER_VALID_PRICE,
+    "impute_changes": IMPUTE_CHANGES,
+    "require_columns": REQUIRE_COLUMNS,
+    "normalize_symbol": NORMALIZE_SYMBOL,
+    "strip_quote_suffix": STRIP_QUOTE_SUFFIX,
+    "snapshot_date": SNAPSHOT_DATE,
+    "price_diff_pct": PRICE_DIFF_PCT,
+    "volatility_pct": VOLATILITY_PCT,
+    "change_direction": CHANGE_DIRECTION,
     "cap_weighted_change_per_landing": CAP_WEIGHTED_CHANGE_PER_LANDING,
     "top_pairs_by_quote_volume": TOP_PAIRS_BY_QUOTE_VOLUME,
     "clean_markets": CLEAN_MARKETS,

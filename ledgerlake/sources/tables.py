@@ -86,3 +86,26 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     observed, obs = _observed(df, "replace_table")
     observed.write.format(fmt).mode("overwrite").save(path)
     return int(obs.get.get("rows", 0))
+
+
+def scan_partitioned(spark: SparkSession, path: str, schema: StructType,
+                     fmt: str = "parquet") -> DataFrame:
+    """Every partition of a day-partitioned table, read with its declared schema."""
+    return read_table(spark, path, schema, fmt)
+
+
+def scan_table(spark: SparkSession, path: str, schema: StructType | None = None,
+               fmt: str = "parquet") -> DataFrame:
+    """The current contents of a whole-replaced table."""
+    return read_table(spark, path, schema, fmt)
+
+
+def write_bronze_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Bronze write: replace the (source, ingestion_date) partitions in ``df``."""
+    partition_by = ["source", "ingestion_date"] if "source" in df.columns else ["ingestion_date"]
+    return write_partitions(df, path, partition_by, fmt)
+
+
+def write_silver_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Cleaned-table write: replace the ``date`` partitions in ``df``."""
+    return write_partitions(df, path, ["date"], fmt)

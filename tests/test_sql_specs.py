@@ -7,13 +7,32 @@ import os
 
 import pytest
 
-from ledgerlake.plans import bronze, gold, history, lakehouse, snapshot
+from ledgerlake.plans import bronze, gold, history, lakehouse, parts, snapshot
 from ledgerlake.plans.sql_specs import BY_QUERY
 from ledgerlake.streaming import runs
 from tests.compare import duckdb_rows, normalize, same_multiset
 from tests.conftest import data_root
 
 JOBS = {
+    "market_totals": parts.market_totals,
+    "change_stats": parts.change_stats,
+    "market_breadth": parts.market_breadth,
+    "row_counts": parts.row_counts,
+    "latest_snapshot": parts.latest_snapshot,
+    "enrich_by_symbol": parts.enrich_by_symbol,
+    "type_markets": parts.type_markets,
+    "type_tickers": parts.type_tickers,
+    "filter_valid_price": parts.filter_valid_price,
+    "impute_changes": parts.impute_changes,
+    "require_columns": parts.require_columns,
+    "normalize_symbol": parts.normalize_symbol,
+    "strip_quote_suffix": parts.strip_quote_suffix,
+    "snapshot_date": parts.snapshot_date,
+    "price_diff_pct": parts.price_diff_pct,
+    "volatility_pct": parts.volatility_pct,
+    "change_direction": parts.change_direction,
+    "check_non_empty": lakehouse.quality_gate,
+    "top_n_with_ties": snapshot.top_coins,
     "cap_weighted_change_per_landing": history.cap_weighted_change_per_landing,
     "top_pairs_by_quote_volume": history.top_pairs_by_quote_volume,
     "clean_markets": bronze.clean_markets,
