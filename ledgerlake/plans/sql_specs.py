@@ -617,7 +617,59 @@ SELECT coin_id, symbol, price_change_24h_pct,
             ELSE 'flat' END AS direction_7d
 FROM unified"""
 
+MERGE_CURRENT_PRICES = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT coin_id, symbol, name, price_usd, market_cap_usd, volume_24h_usd, price_change_24h_pct,
+         price_change_1h_pct, price_change_7d_pct, circulating_supply, all_time_high_usd,
+         last_updated, ingestion_timestamp, date,
+         row_number() OVER (PARTITION BY coin_id
+                            ORDER BY last_updated DESC NULLS LAST, ingestion_timestamp DESC) AS rn
+  FROM ({CLEANED_MARKETS}))
+WHERE rn = 1"""
+
+
+def _json_number(field: str) -> str:
+    return (f"CASE WHEN json_type(element -> '{field}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') "
+            f"THEN CAST(element ->> '{field}' AS DOUBLE) END AS {field}")
+
+
+BRONZE_CTE = f"""
+els AS ({USABLE_ELEMENTS}),
+bm AS (SELECT element ->> 'id' AS coin_id, element ->> 'symbol' AS symbol,
+              element ->> 'name' AS name,
+              {', '.join(_json_number(f) for f in ('current_price', 'market_cap', 'total_volume',
+                         'price_change_percentage_24h', 'price_change_percentage_1h_in_currency',
+                         'price_change_percentage_7d_in_currency', 'circulating_supply', 'ath'))},
+              CAST(NULL AS TIMESTAMP) AS last_updated, ingestion_timestamp
+       FROM els WHERE feed = 'markets'),
+bt AS (SELECT element ->> 'symbol' AS symbol, element ->> 'lastPrice' AS lastPrice,
+              element ->> 'volume' AS volume, element ->> 'priceChangePercent' AS priceChangePercent,
+              element ->> 'highPrice' AS highPrice, element ->> 'lowPrice' AS lowPrice,
+              TRY_CAST(element ->> 'count' AS BIGINT) AS count, ingestion_timestamp
+       FROM els WHERE feed = 'ticker_24h' AND ends_with(element ->> 'symbol', 'USDT'))"""
+
+RUN_UNIFIED_CTE = (UNIFIED_CTE.replace("FROM market_records", "FROM bm")
+                   .replace("FROM ticker_records", "FROM bt"))
+
+DAILY_LAKEHOUSE_RUN = f"""WITH {BRONZE_CTE}, {RUN_UNIFIED_CTE},
+top AS (SELECT * FROM (SELECT rank() OVER (ORDER BY market_cap_usd DESC) AS rank FROM unified
+                       WHERE market_cap_usd IS NOT NULL) WHERE rank <= 20),
+counts AS (
+  SELECT 'bronze_markets' AS table_name, (SELECT count(*) FROM bm) AS row_count
+  UNION ALL SELECT 'bronze_tickers', (SELECT count(*) FROM bt)
+  UNION ALL SELECT 'bronze_global', (SELECT count(*) FROM global_payloads)
+  UNION ALL SELECT 'crypto_prices', (SELECT count(*) FROM cm)
+  UNION ALL SELECT 'binance_tickers', (SELECT count(*) FROM ct)
+  UNION ALL SELECT 'crypto_unified', (SELECT count(*) FROM unified)
+  UNION ALL SELECT 'top_coins', (SELECT count(*) FROM top)
+  UNION ALL SELECT 'market_sentiment', 1
+  UNION ALL SELECT 'volatility_ranking',
+    (SELECT count(*) FROM unified WHERE high_24h IS NOT NULL AND low_24h IS NOT NULL))
+SELECT table_name, row_count, table_name <> 'top_coins' OR row_count > 0 AS passed FROM counts"""
+
 BY_QUERY = {
+    "merge_current_prices": MERGE_CURRENT_PRICES,
+    "daily_lakehouse_run": DAILY_LAKEHOUSE_RUN,
     "market_totals": MARKET_TOTALS,
     "change_stats": CHANGE_STATS,
     "market_breadth": MARKET_BREADTH,
