@@ -6,12 +6,14 @@ stays inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "col_of", "nan_to_null", "zero_if_missing", "whole_number", "parse_decimal",
-    "is_valid_price", "utc_date", "utc_day_text", "utc_hour", "normalize_symbol",
+    "col_of", "utc_timestamp_lit", "nan_to_null", "zero_if_missing", "whole_number", "parse_decimal",
+    "is_valid_price", "utc_date", "utc_day_text", "utc_hour", "utc_minute", "normalize_symbol",
     "strip_quote_suffix", "ends_with_quote", "price_gap_pct", "range_pct",
     "change_direction", "money_text", "plain_fixed", "QUOTE_CURRENCIES", "quote_of",
     "base_of",
@@ -25,6 +27,19 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_timestamp_lit(value) -> Column:
+    """A zone-less UTC timestamp literal from a datetime, a Column or ISO text.
+    Going through text keeps the wall-clock value whatever the session and
+    Python time zones are."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        if getattr(value, "tzinfo", None) is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; Spark orders NaN above every number, so it must go."""
     c = col_of(c)
@@ -65,8 +80,19 @@ def utc_day_text(c: Column | str) -> Column:
 
 
 def utc_hour(c: Column | str) -> Column:
-    """Timestamp truncated to its UTC hour."""
-    return F.date_trunc("hour", col_of(c))
+    """A zone-less UTC timestamp truncated to its hour.  Built from the
+    wall-clock fields, so the session time zone plays no part (``date_trunc``
+    would return a zoned timestamp)."""
+    c = col_of(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
+def utc_minute(c: Column | str) -> Column:
+    """A zone-less UTC timestamp truncated to its minute."""
+    c = col_of(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.minute(c), F.lit(0))
 
 
 def normalize_symbol(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import range_pct
+from ledgerlake.functions.columns import range_pct, utc_timestamp_lit
 from ledgerlake.operators.ordering import bucketed_rank, previous_in_order
 
 TOP_COINS_COLUMNS = [
@@ -83,9 +83,8 @@ def market_sentiment(unified: DataFrame, as_of) -> DataFrame:
     same pass, e.g. the newest landing time); one global aggregate, so an
     empty input still gives exactly one row (count 0, other metrics NULL).
     """
-    stamp = as_of if isinstance(as_of, Column) else F.lit(as_of)
     return unified.agg(*summary_aggregates(),
-                       stamp.cast("timestamp_ntz").alias("snapshot_timestamp")).select(
+                       utc_timestamp_lit(as_of).alias("snapshot_timestamp")).select(
         *SENTIMENT_METRICS, "snapshot_timestamp")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions.columns import parse_decimal, price_gap_pct
+from ledgerlake.functions.columns import parse_decimal, price_gap_pct, utc_hour, utc_minute
 from ledgerlake.operators import clean, metrics
 from ledgerlake.operators.history import MICROS_PER_MINUTE, bucket_range, epoch_micros
 
@@ -123,7 +123,7 @@ def minute_bars(tickers: DataFrame) -> DataFrame:
             .select("symbol", "closeTime", "ingestion_timestamp",
                     parse_decimal("lastPrice").alias("price"))
             .where(F.col("price") > 0))
-    bars = rows.groupBy("symbol", F.date_trunc("minute", "closeTime").alias("window_start")).agg(
+    bars = rows.groupBy("symbol", utc_minute("closeTime").alias("window_start")).agg(
         F.min(F.struct("closeTime", "ingestion_timestamp", "price")).alias("first"),
         F.max(F.struct("closeTime", "ingestion_timestamp", "price")).alias("last"),
         F.max("price").alias("high"), F.min("price").alias("low"),
@@ -138,7 +138,7 @@ def hourly_sentiment(records: DataFrame) -> DataFrame:
     """The market summary per UTC hour of the aggregator's update time."""
     cleaned = (clean.clean_markets(dedupe_markets_stream(records), keep_last_updated=True)
                .where(F.col("last_updated").isNotNull()))
-    return (cleaned.groupBy(F.date_trunc("hour", "last_updated").alias("window_start"))
+    return (cleaned.groupBy(utc_hour("last_updated").alias("window_start"))
             .agg(*metrics.summary_aggregates(F.count(F.lit(1))))
             .select("window_start", *metrics.SENTIMENT_METRICS))
 

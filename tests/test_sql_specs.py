@@ -119,3 +119,19 @@ def test_job_matches_sql_specs(spark, name, scale):
         left = [tuple(r[i] for i in idx) for r in normalize(spark_rows)]
         right = [tuple(r[i] for i in idx) for r in normalize(sql_rows)]
         assert left == right
+
+
+@pytest.mark.parametrize("name", ["pair_hourly_bars", "stream_pair_minute_bars", "late_landings",
+                                  "price_change_consistency", "market_sentiment",
+                                  "global_market_history", "snapshot_date"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = JOBS[name](spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    _, want = duckdb_rows(data_dir, BY_QUERY[name])
+    ok, why = same_multiset(rows, want)
+    assert ok, why
