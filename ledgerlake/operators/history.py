@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import price_gap_pct, utc_date
-from ledgerlake.operators.ordering import previous_in_order
+from ledgerlake.operators.ordering import asof_backward, previous_in_order
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -120,32 +120,22 @@ def price_gap_asof(markets: DataFrame, tickers: DataFrame, max_lag_minutes: int)
     """Each market row against its symbol's newest ticker landed at or before
     it and at most ``max_lag_minutes`` earlier (ties: the higher price).
 
-    Both inputs are cleaned rows with exact repeats removed.  Market rows are
-    fanned out to the one or two lag-wide buckets their window touches, then
-    left-joined on (symbol, bucket), so a market row never meets more tickers
-    than one symbol lands in two lag windows.
+    Both inputs are cleaned rows with exact repeats removed.  The match is a
+    time-ordered merge per symbol and day (``asof_backward``), so a symbol
+    polled far more often than the others is neither paired row by row nor
+    sorted in one task.
     """
-    width = max(int(max_lag_minutes), 1) * MICROS_PER_MINUTE
-    lag = int(max_lag_minutes) * MICROS_PER_MINUTE
-    m = markets.select("coin_id", "symbol", "ingestion_timestamp", "price_usd",
-                       epoch_micros("ingestion_timestamp").alias("mt"))
-    probes = m.withColumn("bucket", F.explode(
-        bucket_range(F.col("mt") - F.lit(lag), F.col("mt"), width)))
-    t = tickers.select("symbol", F.col("ingestion_timestamp").alias("tts"),
-                       "binance_price_usd", epoch_micros("ingestion_timestamp").alias("tt"))
-    t = t.withColumn("bucket", F.floor(F.col("tt") / F.lit(width)).cast("bigint"))
-    in_window = (F.col("tt") <= F.col("mt")) & (F.col("tt") >= F.col("mt") - F.lit(lag))
-    joined = probes.join(t, (probes.symbol == t.symbol) & (probes.bucket == t.bucket)
-                         & in_window, "left")
-    match = F.when(F.col("tts").isNotNull(), F.struct("tts", "binance_price_usd"))
-    best = (joined.groupBy(probes.coin_id, probes.symbol, probes.ingestion_timestamp,
-                           probes.price_usd)
-            .agg(F.max(match).alias("match")))
-    return best.select(
+    m = markets.select("coin_id", "symbol", "ingestion_timestamp", "price_usd")
+    t = tickers.select("symbol", F.col("ingestion_timestamp").alias("tts"), "binance_price_usd")
+    joined = asof_backward(m, t, ["symbol"], "ingestion_timestamp", "tts", ["binance_price_usd"])
+    lag = F.expr(f"INTERVAL {int(max_lag_minutes)} MINUTES")
+    fresh = F.col("match.tts") >= F.col("ingestion_timestamp") - lag
+    match = F.when(fresh, F.col("match"))
+    return joined.select(
         "coin_id", "symbol", "ingestion_timestamp", "price_usd",
-        F.col("match.tts").alias("ticker_ingestion_timestamp"),
-        F.col("match.binance_price_usd").alias("binance_price_usd"),
-        price_gap_pct("price_usd", "match.binance_price_usd").alias("gap_pct"))
+        match.getField("tts").alias("ticker_ingestion_timestamp"),
+        match.getField("binance_price_usd").alias("binance_price_usd"),
+        price_gap_pct("price_usd", match.getField("binance_price_usd")).alias("gap_pct"))
 
 
 def price_gap_quantiles(asof: DataFrame, accuracy: int = 10000) -> DataFrame:

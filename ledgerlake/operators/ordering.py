@@ -75,3 +75,44 @@ def previous_in_order(df: DataFrame, keys: list[str], order: str, carry: list[st
     prev = F.coalesce(F.col("_prev"), F.col("_from_prior"))
     out = joined.select("*", *[prev.getField(f).alias(prefix + f) for f in fields])
     return out.drop("_slice", "_prev", "_from_prior")
+
+
+def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
+                  right_time: str, right_cols: list[str], slice_of=None,
+                  alias: str = "match") -> DataFrame:
+    """Attach to every ``left`` row the ``right`` row of the same ``keys`` with
+    the greatest ``right_time`` at or before ``left_time`` (NULL if none), as a
+    struct ``alias`` of ``right_time`` and ``right_cols``.  Among right rows
+    sharing a time the struct order (``right_cols`` in turn) picks the greatest.
+
+    Both sides are merged in time order rather than paired: within each key
+    and slice of time (a day unless ``slice_of`` says otherwise) the last right
+    row is carried forward, and a slice's leading left rows take the last
+    right row of the key's earlier slices from a table with one row per key
+    and slice.  No left row is compared with more than that, however many
+    rows one key holds.
+    """
+    slice_of = slice_of or F.to_date
+    r = (right.groupBy(*keys, F.col(right_time).alias("_t"))
+         .agg(F.max(F.struct(F.col(right_time).alias(right_time),
+                             *[F.col(c) for c in right_cols])).alias("_r")))
+    r_type = r.schema["_r"].dataType
+    lefts = left.select(*keys, F.col(left_time).alias("_t"), F.lit(1).alias("_kind"),
+                        F.struct(*[F.col(c) for c in left.columns]).alias("_l"),
+                        F.lit(None).cast(r_type).alias("_r"))
+    rights = r.select(*keys, "_t", F.lit(0).alias("_kind"),
+                      F.lit(None).cast(lefts.schema["_l"].dataType).alias("_l"), "_r")
+    events = lefts.unionByName(rights).withColumn("_slice", slice_of(F.col("_t")))
+    running = Window.partitionBy(*keys, "_slice").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    tagged = events.withColumn("_in_slice", F.last("_r", ignorenulls=True).over(running))
+    per_slice = tagged.groupBy(*keys, "_slice").agg(
+        F.max_by("_r", F.when(F.col("_kind") == 0, F.col("_t"))).alias("_last"),
+        F.max("_kind").alias("_has_left"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prior = (per_slice.select(*keys, "_slice", "_has_left",
+                              F.last("_last", ignorenulls=True).over(earlier).alias("_prior"))
+             .where(F.col("_has_left") == 1).drop("_has_left"))
+    found = tagged.where(F.col("_kind") == 1).join(prior, keys + ["_slice"], "left")
+    return found.select("_l.*", F.coalesce("_in_slice", "_prior").alias(alias))

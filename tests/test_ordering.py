@@ -71,3 +71,28 @@ def test_gap_alert_buckets_find_every_pair_once(spark):
                   if abs(mk[12] - tk[10]) <= dt.timedelta(minutes=10)
                   and abs((100.0 - float(tk[1])) / 100.0 * 100) > 5.0)
     assert got == want and len(want) > 5
+
+
+def test_asof_backward_matches_brute_force(spark):
+    """Made-up left and right rows: one dominant key, equal times on both
+    sides, ties among right rows, gaps of several days and a NULL key."""
+    from ledgerlake.operators.ordering import asof_backward
+
+    rnd = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    left = [(rnd.choice(["hot", "hot", "hot", "a", "b", None]), i,
+             start + dt.timedelta(hours=rnd.randint(0, 24 * 9))) for i in range(300)]
+    right = [(rnd.choice(["hot", "hot", "a", "c"]),
+              start + dt.timedelta(hours=rnd.randint(0, 24 * 9)), float(rnd.randint(1, 5)))
+             for _ in range(200)]
+    right += [(k, t, p + 10) for k, t, p in right[:20]]
+    right += [(k, t, 0.5) for k, _, t in left[:10] if k is not None]
+    ldf = spark.createDataFrame(left, "k string, id int, t timestamp_ntz")
+    rdf = spark.createDataFrame(right, "k string, rt timestamp_ntz, p double")
+    got = {r["id"]: (r["match"]["rt"], r["match"]["p"]) if r["match"] else None
+           for r in asof_backward(ldf, rdf, ["k"], "t", "rt", ["p"]).collect()}
+    want = {}
+    for k, i, t in left:
+        cands = [(rt, p) for rk, rt, p in right if rk == k and k is not None and rt <= t]
+        want[i] = max(cands) if cands else None
+    assert got == want
