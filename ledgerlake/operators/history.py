@@ -171,28 +171,22 @@ def tracked_vs_global_cap(cleaned_markets: DataFrame, global_caps: DataFrame) ->
     """Per market landing, tracked cap against the newest global cap figure
     landed at or before it.
 
-    Both sides are first reduced to one row per landing (a short series), then
-    merged in time order; a figure carries forward to later landings.
+    Markets are first reduced to one row per landing; the global figure is
+    then found by the time-ordered merge of ``asof_backward`` (per day, with
+    earlier days carried forward), so no step sees the whole series at once.
     """
     landings = cleaned_markets.groupBy("ingestion_timestamp").agg(
         F.sum("market_cap_usd").alias("tracked_cap_usd"))
-    globals_ = global_caps.groupBy("ingestion_timestamp").agg(
-        F.max("global_cap_usd").alias("global_cap_usd"))
-    events = (landings.select("ingestion_timestamp", "tracked_cap_usd", F.lit(1).alias("kind"),
-                              F.lit(None).cast("struct<ts:timestamp_ntz,cap:double>").alias("g"))
-              .unionByName(globals_.select(
-                  "ingestion_timestamp", F.lit(None).cast("bigint").alias("tracked_cap_usd"),
-                  F.lit(0).alias("kind"),
-                  F.struct(F.col("ingestion_timestamp").alias("ts"),
-                           F.col("global_cap_usd").alias("cap")).alias("g"))))
-    w = (Window.orderBy("ingestion_timestamp", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = events.withColumn("last_g", F.last("g", ignorenulls=True).over(w))
-    return (carried.where(F.col("kind") == 1).select(
+    caps = global_caps.select(F.col("ingestion_timestamp").alias("global_ingestion_timestamp"),
+                              "global_cap_usd")
+    joined = asof_backward(landings, caps, [], "ingestion_timestamp",
+                           "global_ingestion_timestamp", ["global_cap_usd"])
+    return joined.select(
         "ingestion_timestamp", "tracked_cap_usd",
-        F.col("last_g.ts").alias("global_ingestion_timestamp"),
-        F.col("last_g.cap").alias("global_cap_usd"),
-        (F.lit(100.0) * F.col("tracked_cap_usd") / F.col("last_g.cap")).alias("coverage_pct")))
+        F.col("match.global_ingestion_timestamp").alias("global_ingestion_timestamp"),
+        F.col("match.global_cap_usd").alias("global_cap_usd"),
+        (F.lit(100.0) * F.col("tracked_cap_usd") / F.col("match.global_cap_usd"))
+        .alias("coverage_pct"))
 
 
 def cap_supply_consistency(records: DataFrame, threshold_pct: float) -> DataFrame:
