@@ -86,32 +86,41 @@ def price_change_consistency(cleaned_with_updates: DataFrame, lookback_hours: in
                              tolerance_hours: int = 2) -> DataFrame:
     """Reported 24h change against the change implied by the asset's own price
     about ``lookback_hours`` earlier (within ``tolerance_hours``; nearest wins,
-    the earlier one on ties)."""
+    the earlier one on ties).
+
+    The nearest earlier and the nearest later update around each target time
+    come from two time-ordered merges (``asof_backward``, once on reversed
+    time), so a frequently updated asset is never paired update by update.
+    """
     rows = freshest_per_update(cleaned_with_updates).select(
-        "coin_id", "last_updated", "price_usd", "price_change_24h_pct",
-        epoch_micros("last_updated").alias("t"))
-    width = tolerance_hours * MICROS_PER_HOUR
-    target = F.col("t") - F.lit(lookback_hours * MICROS_PER_HOUR)
-    probes = rows.select(
-        "coin_id", "last_updated", "price_usd", "price_change_24h_pct", "t",
-        F.explode(bucket_range(target - F.lit(width), target + F.lit(width), width))
-        .alias("bucket"))
+        "coin_id", "last_updated", "price_usd", "price_change_24h_pct")
     refs = rows.select("coin_id", F.col("last_updated").alias("reference_time"),
-                       F.col("price_usd").alias("reference_price"),
-                       F.col("t").alias("rt"),
-                       F.floor(F.col("t") / F.lit(width)).cast("bigint").alias("bucket"))
-    distance = F.abs(F.col("rt") - (F.col("t") - F.lit(lookback_hours * MICROS_PER_HOUR)))
-    cand = (probes.join(refs, ["coin_id", "bucket"])
-            .where(distance <= F.lit(width))
-            .select("coin_id", "last_updated", "price_usd", "price_change_24h_pct",
-                    F.struct(distance.alias("d"), F.col("rt"), "reference_time",
-                             "reference_price").alias("ref")))
-    best = cand.groupBy("coin_id", "last_updated", "price_usd", "price_change_24h_pct").agg(
-        F.min("ref").alias("ref"))
-    computed = (F.col("price_usd") / F.col("ref.reference_price") - 1) * F.lit(100.0)
-    return best.select(
-        "coin_id", "last_updated", "price_usd", "ref.reference_time", "ref.reference_price",
-        computed.alias("computed_change_pct"),
+                       F.col("price_usd").alias("reference_price"))
+    target = F.col("last_updated") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
+    probes = rows.withColumn("_target", target)
+    before = asof_backward(probes, refs, ["coin_id"], "_target", "reference_time",
+                           ["reference_price"], alias="_before")
+    day = F.lit(86_400 * MICROS_PER_SECOND)
+    reverse_refs = refs.withColumn("_rev", -epoch_micros("reference_time"))
+    both = asof_backward(before.withColumn("_rev_target", -epoch_micros("_target")),
+                         reverse_refs, ["coin_id"], "_rev_target", "_rev",
+                         ["reference_time", "reference_price"],
+                         slice_of=lambda c: F.floor(c / day), alias="_after")
+    tolerance = F.lit(tolerance_hours * MICROS_PER_HOUR)
+    gap_before = epoch_micros("_target") - epoch_micros("_before.reference_time")
+    gap_after = epoch_micros("_after.reference_time") - epoch_micros("_target")
+    use_before = F.col("_before").isNotNull() & (gap_before <= tolerance) & (
+        F.col("_after").isNull() | (gap_after > tolerance) | (gap_before <= gap_after))
+    use_after = F.col("_after").isNotNull() & (gap_after <= tolerance)
+    ref = (F.when(use_before, F.struct(F.col("_before.reference_time").alias("t"),
+                                       F.col("_before.reference_price").alias("p")))
+           .when(use_after, F.struct(F.col("_after.reference_time").alias("t"),
+                                     F.col("_after.reference_price").alias("p"))))
+    chosen = both.withColumn("_ref", ref).where(F.col("_ref").isNotNull())
+    computed = (F.col("price_usd") / F.col("_ref.p") - 1) * F.lit(100.0)
+    return chosen.select(
+        "coin_id", "last_updated", "price_usd", F.col("_ref.t").alias("reference_time"),
+        F.col("_ref.p").alias("reference_price"), computed.alias("computed_change_pct"),
         F.col("price_change_24h_pct").alias("reported_change_pct"),
         (F.col("price_change_24h_pct") - computed).alias("gap_pct"))
 

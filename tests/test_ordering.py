@@ -96,3 +96,34 @@ def test_asof_backward_matches_brute_force(spark):
         cands = [(rt, p) for rk, rt, p in right if rk == k and k is not None and rt <= t]
         want[i] = max(cands) if cands else None
     assert got == want
+
+
+def test_nearest_day_earlier_reference_matches_brute_force(spark):
+    """Made-up update times around the 24-hours-earlier target: exactly at
+    the tolerance on either side, equidistant pairs and a long gap."""
+    from ledgerlake import schemas
+    from ledgerlake.operators import clean
+    from ledgerlake.operators.history import price_change_consistency
+    from tests.fixtures import market
+
+    base = dt.datetime(2024, 1, 3, 12)
+    offsets_h = [0, -24, -26, -22, -21.5, -47, -48, -49.999, -70, -73, 5, -19]
+    rows = [market("hot", "h", 100.0 + i, 1.0, ch24=1.0, day=10,
+                   ingestion_timestamp=dt.datetime(2024, 1, 10),
+                   last_updated=base + dt.timedelta(hours=h)) for i, h in enumerate(offsets_h)]
+    rows += [market("eq", "e", 10.0, 1.0, ch24=0.0, day=10, ingestion_timestamp=dt.datetime(2024, 1, 10),
+                    last_updated=base + dt.timedelta(hours=h)) for h in (0, -23, -25)]
+    df = clean.clean_markets(spark.createDataFrame(rows, schemas.MARKET_RECORDS), keep_last_updated=True)
+    got = {(r["coin_id"], r["last_updated"]): r["reference_time"]
+           for r in price_change_consistency(df).collect()}
+    pts = {}
+    for r in rows:
+        pts.setdefault(r[0], []).append(r[11])
+    want = {}
+    for coin, times in pts.items():
+        for t in times:
+            target = t - dt.timedelta(hours=24)
+            cands = [(abs(u - target), u) for u in times if abs(u - target) <= dt.timedelta(hours=2)]
+            if cands:
+                want[(coin, t)] = min(cands)[1]
+    assert got == want and len(want) >= 5
