@@ -106,7 +106,7 @@ def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], left_time:
     running = Window.partitionBy(*keys, "_slice").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     tagged = events.withColumn("_in_slice", F.last("_r", ignorenulls=True).over(running))
-    per_slice = tagged.groupBy(*keys, "_slice").agg(
+    per_slice = events.groupBy(*keys, "_slice").agg(
         F.max_by("_r", F.when(F.col("_kind") == 0, F.col("_t"))).alias("_last"),
         F.max("_kind").alias("_has_left"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
