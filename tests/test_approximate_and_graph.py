@@ -167,11 +167,13 @@ def test_odd_pages_are_classified(spark):
                (3, "markets", 1, 200, None, None, '{"data":[]}'),
                (4, "markets", 1, 200, None, None, "[]"),
                (5, "markets", 1, 200, None, None, '[{"id":"a","current_price":NaN}]'),
-               (6, "markets", 1, 200, None, None, '[1, {"id":"b","current_price":2}]')]
+               (6, "markets", 1, 200, None, None, '[1, {"id":"b","current_price":2}]'),
+               (7, "markets", 1, 200, None, None, '[{"id":"c"}] trailing'),
+               (8, "markets", 1, 200, None, None, "[{'id':'d'}]")]
     df = spark.createDataFrame(made_up, schemas.FEED_PAGES)
     reasons = {r["page_id"]: r["reason"] for r in page_parser.bad_pages(df).collect()}
     assert reasons == {1: "http_error", 2: "invalid_json", 3: "not_array", 4: "empty",
-                       5: "invalid_json"}
+                       5: "invalid_json", 7: "invalid_json", 8: "invalid_json"}
     ingested = page_parser.ingest_markets(df).collect()
     assert [(r["id"], r["current_price"]) for r in ingested] == [("b", 2.0)]
     cols = page_parser.flatten_market_pages(df.withColumn("ingestion_timestamp", F.lit(None)
