@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import price_gap_pct, utc_date
-from ledgerlake.operators.ordering import asof_backward, previous_in_order
+from ledgerlake.operators.ordering import asof_around, asof_backward, previous_in_order
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -89,8 +89,8 @@ def price_change_consistency(cleaned_with_updates: DataFrame, lookback_hours: in
     the earlier one on ties).
 
     The nearest earlier and the nearest later update around each target time
-    come from two time-ordered merges (``asof_backward``, once on reversed
-    time), so a frequently updated asset is never paired update by update.
+    come from one time-ordered merge (``asof_around``), so a frequently
+    updated asset is never paired update by update.
     """
     rows = freshest_per_update(cleaned_with_updates).select(
         "coin_id", "last_updated", "price_usd", "price_change_24h_pct")
@@ -98,14 +98,9 @@ def price_change_consistency(cleaned_with_updates: DataFrame, lookback_hours: in
                        F.col("price_usd").alias("reference_price"))
     target = F.col("last_updated") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")
     probes = rows.withColumn("_target", target)
-    before = asof_backward(probes, refs, ["coin_id"], "_target", "reference_time",
-                           ["reference_price"], alias="_before")
-    day = F.lit(86_400 * MICROS_PER_SECOND)
-    reverse_refs = refs.withColumn("_rev", -epoch_micros("reference_time"))
-    both = asof_backward(before.withColumn("_rev_target", -epoch_micros("_target")),
-                         reverse_refs, ["coin_id"], "_rev_target", "_rev",
-                         ["reference_time", "reference_price"],
-                         slice_of=lambda c: F.floor(c / day), alias="_after")
+    both = (asof_around(probes, refs, ["coin_id"], "_target", "reference_time",
+                        ["reference_price"])
+            .withColumnRenamed("before", "_before").withColumnRenamed("after", "_after"))
     tolerance = F.lit(tolerance_hours * MICROS_PER_HOUR)
     gap_before = epoch_micros("_target") - epoch_micros("_before.reference_time")
     gap_after = epoch_micros("_after.reference_time") - epoch_micros("_target")

@@ -116,3 +116,43 @@ def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], left_time:
              .where(F.col("_has_left") == 1).drop("_has_left"))
     found = tagged.where(F.col("_kind") == 1).join(prior, keys + ["_slice"], "left")
     return found.select("_l.*", F.coalesce("_in_slice", "_prior").alias(alias))
+
+
+def asof_around(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
+                right_time: str, right_cols: list[str], slice_of=None) -> DataFrame:
+    """Like ``asof_backward`` but in one merge finds both neighbours of each
+    left row's time: ``before``, the right row with the greatest time at or
+    before it, and ``after``, the one with the least time at or after it.
+    Right times must be unique within a key."""
+    slice_of = slice_of or F.to_date
+    r = right.select(*keys, F.col(right_time).alias("_t"),
+                     F.struct(F.col(right_time).alias(right_time),
+                              *[F.col(c) for c in right_cols]).alias("_r"))
+    r_type = r.schema["_r"].dataType
+    lefts = left.select(*keys, F.col(left_time).alias("_t"), F.lit(1).alias("_kind"),
+                        F.struct(*[F.col(c) for c in left.columns]).alias("_l"),
+                        F.lit(None).cast(r_type).alias("_r"))
+    rights = r.select(*keys, "_t", F.lit(0).alias("_kind"),
+                      F.lit(None).cast(lefts.schema["_l"].dataType).alias("_l"), "_r")
+    events = lefts.unionByName(rights).withColumn("_slice", slice_of(F.col("_t")))
+    part = Window.partitionBy(*keys, "_slice")
+    upto = part.orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = part.orderBy("_t", F.col("_kind").desc()).rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    tagged = (events.withColumn("_b", F.last("_r", ignorenulls=True).over(upto))
+              .withColumn("_a", F.first("_r", ignorenulls=True).over(onward)))
+    right_t = F.when(F.col("_kind") == 0, F.col("_t"))
+    per_slice = events.groupBy(*keys, "_slice").agg(
+        F.max_by("_r", right_t).alias("_last"), F.min_by("_r", right_t).alias("_first"),
+        F.max("_kind").alias("_has_left"))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    neighbours = (per_slice.select(
+        *keys, "_slice", "_has_left",
+        F.last("_last", ignorenulls=True).over(
+            by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
+        F.first("_first", ignorenulls=True).over(
+            by_slice.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+        .where(F.col("_has_left") == 1).drop("_has_left"))
+    found = tagged.where(F.col("_kind") == 1).join(neighbours, keys + ["_slice"], "left")
+    return found.select("_l.*", F.coalesce("_b", "_prior").alias("before"),
+                        F.coalesce("_a", "_next").alias("after"))
