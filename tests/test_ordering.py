@@ -127,3 +127,30 @@ def test_nearest_day_earlier_reference_matches_brute_force(spark):
             if cands:
                 want[(coin, t)] = min(cands)[1]
     assert got == want and len(want) >= 5
+
+
+def test_asof_around_finds_both_neighbours(spark):
+    """Made-up rows: left times between, on and beyond right times, several
+    days apart, for a dominant key and a key without right rows."""
+    from ledgerlake.operators.ordering import asof_around
+
+    rnd = random.Random(11)
+    start = dt.datetime(2024, 1, 1)
+    rights = sorted({(k, start + dt.timedelta(hours=rnd.randint(0, 24 * 12)))
+                     for k in ["hot"] * 60 + ["a"] * 5})
+    right = [(k, t, float(i)) for i, (k, t) in enumerate(rights)]
+    left = [(rnd.choice(["hot", "hot", "a", "z"]), i,
+             start + dt.timedelta(hours=rnd.randint(-30, 24 * 13))) for i in range(200)]
+    left += [(k, 1000 + i, t) for i, (k, t, _) in enumerate(right[:10])]
+    ldf = spark.createDataFrame(left, "k string, id int, t timestamp_ntz")
+    rdf = spark.createDataFrame(right, "k string, rt timestamp_ntz, p double")
+    got = {r["id"]: (r["before"]["rt"] if r["before"] else None,
+                     r["after"]["rt"] if r["after"] else None)
+           for r in asof_around(ldf, rdf, ["k"], "t", "rt", ["p"]).collect()}
+    want = {}
+    for k, i, t in left:
+        times = [rt for rk, rt, _ in right if rk == k]
+        before = [x for x in times if x <= t]
+        after = [x for x in times if x >= t]
+        want[i] = (max(before) if before else None, min(after) if after else None)
+    assert got == want
