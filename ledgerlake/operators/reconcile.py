@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import price_gap_pct
 from ledgerlake.operators.clean import CLEAN_MARKET_COLUMNS, TICKER_MEASURES
 
+# Leading or trailing white space (space, tab, line breaks, form feed, vertical tab).
+EDGE_WHITESPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+
 UNIFIED_COLUMNS = (["symbol"] + [c for c in CLEAN_MARKET_COLUMNS if c != "symbol"]
                    + TICKER_MEASURES + ["price_diff_pct"])
 
@@ -82,7 +85,8 @@ def symbol_collisions(records: DataFrame) -> DataFrame:
     not by the number of records.
     """
     pairs = (records.where(F.col("symbol").isNotNull())
-             .select(F.upper(F.trim("symbol")).alias("norm_symbol"), "coin_id")
+             .select(F.upper(F.regexp_replace("symbol", EDGE_WHITESPACE, "")).alias("norm_symbol"),
+                     "coin_id")
              .distinct())
     return (pairs.groupBy("norm_symbol")
             .agg(F.count(F.lit(1)).alias("n_coins"),

@@ -333,7 +333,8 @@ SELECT * FROM (
   FROM ticker_records) WHERE reason IS NOT NULL"""
 
 SYMBOL_COLLISIONS = """
-SELECT upper(trim(symbol)) AS norm_symbol, count(DISTINCT coin_id) AS n_coins,
+SELECT upper(regexp_replace(symbol, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'))
+         AS norm_symbol, count(DISTINCT coin_id) AS n_coins,
        list_sort(list(DISTINCT coin_id)) AS coin_ids
 FROM market_records WHERE symbol IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT coin_id) >= 2"""

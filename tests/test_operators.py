@@ -134,7 +134,7 @@ def test_unmatched_and_discrepancies(spark):
 
 
 def test_symbol_collisions_trim_and_case(spark):
-    rows = [market("a", " abc", 1.0, 1.0), market("b", "ABC", 1.0, 1.0),
+    rows = [market("a", " abc\t", 1.0, 1.0), market("b", "ABC", 1.0, 1.0),
             market("c", "Abc", 1.0, 1.0), market("c", "abc", 1.0, 1.0, day=3),
             market("d", "xyz", 1.0, 1.0), market("e", None, 1.0, 1.0)]
     out = reconcile.symbol_collisions(spark.createDataFrame(rows, schemas.MARKET_RECORDS)).collect()
