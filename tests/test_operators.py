@@ -146,3 +146,36 @@ def test_dedupe_treats_nan_and_null_as_equal(spark):
     rows = GOLDEN_MARKETS + GOLDEN_MARKETS[-2:]
     df = spark.createDataFrame(rows, schemas.MARKET_RECORDS)
     assert clean.drop_exact_repeats(df).count() == len(GOLDEN_MARKETS)
+
+
+def test_two_pairs_normalising_to_one_symbol_double_the_asset(spark):
+    m = spark.createDataFrame([market("x", "xyz", 10.0, 5.0)], schemas.MARKET_RECORDS)
+    t = spark.createDataFrame([ticker("XYZUSDT", "10", "11", "9", day=2),
+                               ticker("xyzUSDT", "10.5", "11", "9", day=2)], schemas.TICKER_RECORDS)
+    rows = reconcile.unify_sources(clean.clean_markets(m), clean.clean_tickers(t)).collect()
+    assert sorted(r["binance_price_usd"] for r in rows) == [10.0, 10.5]
+
+
+def test_global_documents_default_missing_figures_to_zero(spark):
+    from ledgerlake.sources.global_feed import global_market_history, ingest_global
+    # Made-up documents: a full one without eth, an empty object, an error
+    # object, broken text and one with integer amounts.
+    docs = [(dt.datetime(2024, 1, 1, 1), '{"data":{"active_cryptocurrencies":5,'
+             '"total_market_cap":{"usd":100.5},"total_volume":{"usd":7},'
+             '"market_cap_percentage":{"btc":50.0}}}'),
+            (dt.datetime(2024, 1, 1, 2), "{}"),
+            (dt.datetime(2024, 1, 1, 3), '{"status":{"error_code":429}}'),
+            (dt.datetime(2024, 1, 2, 1), '{"data":{"total_market_cap":{"usd":'),
+            (dt.datetime(2024, 1, 2, 2), '{"data":{"active_cryptocurrencies":null,'
+             '"total_market_cap":{"usd":200},"market_cap_percentage":{"eth":10}}}')]
+    df = spark.createDataFrame(docs, schemas.GLOBAL_PAYLOADS)
+    rows = ingest_global(df).orderBy("ingestion_timestamp").collect()
+    assert [(r["active_cryptocurrencies"], r["total_market_cap_usd"], r["total_volume_usd"],
+             r["btc_dominance"], r["eth_dominance"]) for r in rows] == [
+        (5, 100.5, 7.0, 50.0, 0.0), (0, 0.0, 0.0, 0.0, 0.0), (0, 0.0, 0.0, 0.0, 0.0),
+        (0, 0.0, 0.0, 0.0, 0.0), (0, 200.0, 0.0, 0.0, 10.0)]
+    assert all(r["source"] == "coingecko_global" for r in rows)
+    assert rows[0]["ingestion_date"] == "2024-01-01" and rows[1]["raw_json"] == "{}"
+    daily = {r["date"]: r["ingestion_timestamp"] for r in global_market_history(ingest_global(df)).collect()}
+    assert daily == {dt.date(2024, 1, 1): dt.datetime(2024, 1, 1, 1),
+                     dt.date(2024, 1, 2): dt.datetime(2024, 1, 2, 2)}
