@@ -9,11 +9,12 @@ the key, so a key with a third of all rows still spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import price_gap_pct, utc_date
-from ledgerlake.operators.ordering import asof_around, asof_backward, previous_in_order
+from ledgerlake.operators.ordering import (asof_around, asof_backward, bucketed_rank,
+                                           previous_in_order)
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -40,14 +41,15 @@ def bucket_range(lo: Column, hi: Column, width_micros: int) -> Column:
 def coin_lifecycle(records: DataFrame) -> DataFrame:
     """First and last landing of each asset, landings present and missed.
 
-    Landings are numbered once (one row per landing, a small table), the
-    per-asset landings are tagged with that number, and the gap count is the
-    span of numbers minus the landings present.
+    Landings are numbered once (one row per landing, numbered per day plus
+    the landings of earlier days), the per-asset landings are tagged with
+    that number, and the gap count is the span of numbers minus the landings
+    present.
     """
     presence = records.select("coin_id", "ingestion_timestamp").distinct()
-    numbered = (presence.select("ingestion_timestamp").distinct()
-                .withColumn("landing_no", F.row_number().over(
-                    Window.orderBy("ingestion_timestamp"))))
+    landings = presence.select("ingestion_timestamp").distinct()
+    numbered = bucketed_rank(landings, "ingestion_timestamp", descending=False,
+                             alias="landing_no", bucket=F.to_date("ingestion_timestamp"))
     tagged = presence.join(numbered, "ingestion_timestamp")
     per_coin = tagged.groupBy("coin_id").agg(
         F.min("ingestion_timestamp").alias("first_seen"),

@@ -32,17 +32,19 @@ def magnitude_bucket(v: Column, per_decade: int = 16) -> Column:
 
 def bucketed_rank(df: DataFrame, value: str, partition_by: list[str] | tuple[str, ...] = (),
                   descending: bool = True, alias: str = "rank",
-                  per_decade: int = 16) -> DataFrame:
+                  per_decade: int = 16, bucket: Column | None = None) -> DataFrame:
     """Add ``alias`` = 1 + number of rows in the same partition with a strictly
     greater (``descending``) or smaller value.  Rows with a NULL value get NULL.
 
     Values are cut into magnitude buckets; the per-bucket row counts (a small
     table) give each bucket its offset, and rows are ranked within their
-    bucket.  Bucket boundaries only affect balance, never the result.
+    bucket.  Bucket boundaries only affect balance, never the result.  A
+    ``bucket`` expression that never decreases as the value grows (the day of
+    a timestamp, say) can replace the magnitude buckets.
     """
     keys = list(partition_by)
     v = F.col(value)
-    tagged = df.withColumn("_bucket", magnitude_bucket(v, per_decade))
+    tagged = df.withColumn("_bucket", bucket if bucket is not None else magnitude_bucket(v, per_decade))
     counts = (tagged.where(v.isNotNull()).groupBy(*keys, "_bucket")
               .agg(F.count(F.lit(1)).alias("_n")))
     ahead = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
