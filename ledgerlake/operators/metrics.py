@@ -96,8 +96,7 @@ def volatility_ranking(unified: DataFrame) -> DataFrame:
     """
     vol = F.round(range_pct("high_24h", "low_24h"), 2)
     return (unified.where(F.col("high_24h").isNotNull() & F.col("low_24h").isNotNull())
-            .select("symbol", "name", "price_usd", vol.alias("volatility_pct"), "high_24h",
-                    "low_24h", "num_trades_24h")
+            .withColumn("volatility_pct", vol).select(*VOLATILITY_COLUMNS)
             .orderBy(F.col("volatility_pct").desc_nulls_last(), F.col("symbol").asc(),
                      F.col("name").asc()))
 
