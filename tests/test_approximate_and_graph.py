@@ -189,6 +189,8 @@ def test_no_python_udfs_and_key_plan_shapes(spark):
     assert "WindowGroupLimit" in opt
     clean_plan = snapshot.cleaned_tickers(spark, SCALE)._jdf.queryExecution().executedPlan().toString()
     assert "StringEndsWith(symbol,USDT)" in clean_plan
+    unified_plan = snapshot.unified(spark, SCALE)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingestion_timestamp,ScalarSubquery" in unified_plan
     for job in (snapshot.unified, history_jobs.price_gap_asof, history_jobs.rank_moves):
         plan = job(spark, SCALE)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
