@@ -110,9 +110,9 @@ def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _first_links(percent: int, group: pa.Table) -> pa.Table:
-    """For each asking document of a block, one similar document among the others."""
+    """For each asking document of a block, one similar document in every other group."""
     asks = group.column("asks").to_numpy(zero_copy_only=False)
-    ids = group.column("id").to_numpy()
+    ids, groups = group.column("id").to_numpy(), group.column("group_id").to_numpy()
     sets = [np.asarray(s.values) for s in group.column("shingles")]
     there = np.flatnonzero(~asks)
     found = []
@@ -127,39 +127,38 @@ def _first_links(percent: int, group: pa.Table) -> pa.Table:
             hits = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
             common = np.bincount(hits, minlength=len(there))
             similar = 100 * common >= percent * (sizes + len(sets[i]) - common)
-            if similar.any():
-                found.append((ids[i], ids[there[int(np.argmax(similar))]]))
+            near = there[similar & (groups[there] != groups[i])]
+            found += [(ids[i], ids[near[k]]) for k in np.unique(groups[near], return_index=True)[1]]
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
                      "b": pa.array([b for _, b in found], pa.int64())})
 
 
 def _compare(asked: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents and whole groups, compared in bounded blocks.
+    """Links between documents of different groups, compared in bounded blocks.
 
-    ``asked``: ``id`` is to be compared with all of group ``with_group``;
-    ``members``: ``id``, ``group_id`` of every candidate document.  Both sides
-    of a group are cut into blocks of about ``BLOCK`` documents.
+    Every ``asked`` document is compared with all ``members`` that have its
+    ``place``; both hold ``place``, ``id`` and ``group_id``.  The two sides of a
+    place are cut into blocks of about ``BLOCK`` documents.
     """
     def blocks(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("with_group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+        return df.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
-    targets = (members.withColumnRenamed("group_id", "with_group")
-               .join(asked.select("with_group").distinct(), "with_group", "left_semi"))
-    cuts = blocks(asked, "asked_blocks").join(blocks(targets, "member_blocks"), "with_group")
+    targets = members.join(asked.select("place").distinct(), "place", "left_semi")
+    cuts = blocks(asked, "asked_blocks").join(blocks(targets, "member_blocks"), "place")
 
     def dealt(df: DataFrame, asks: bool) -> DataFrame:
         own, other = ("asked_blocks", "member_blocks")[::1 if asks else -1]
         spread = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other")
-        placed = df.join(cuts, "with_group").select(
-            "with_group", "id", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own"), spread)
+        placed = df.join(cuts, "place").select(
+            "place", "id", "group_id", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own"), spread)
         return placed.join(sets, "id").select(
-            "with_group", F.col("own" if asks else "other").alias("x"),
-            F.col("other" if asks else "own").alias("y"), F.lit(asks).alias("asks"), "id", "shingles")
+            "place", F.col("own" if asks else "other").alias("x"), F.col("other" if asks else "own").alias("y"),
+            F.lit(asks).alias("asks"), "id", "group_id", "shingles")
 
     def compared(block: pa.Table) -> pa.Table:
         return _first_links(percent, block)
 
-    return (dealt(asked, True).union(dealt(targets, False)).groupBy("with_group", "x", "y")
+    return (dealt(asked, True).union(dealt(targets, False)).groupBy("place", "x", "y")
             .applyInArrow(compared, "a long, b long"))
 
 
@@ -181,9 +180,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     * Equal sets are one class; only its smallest id is compared further.
     * In each bucket of a band, documents are compared with the smallest id.
-      Where a bucket then still holds several groups, its documents are compared
-      with every member of the largest one, and what is left with each other's
-      groups, so no link between groups is missed.
+      Where a bucket then still holds several groups, documents outside the
+      largest one are compared with all its members and with each other, so no
+      link between groups is missed.
     * NULL and word-less texts have no shingles and no links.  Rows that share
       an id count as one document.  A row without an id joins the group of an
       equal text; without one it has no ``component_id`` and is kept.
@@ -210,25 +209,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # documents outside a bucket's largest group, against that whole group
     rows = _labelled(crowded, links)
-    members = rows.select("id", "group_id").distinct()
+    members = rows.select(F.col("group_id").alias("place"), "id", "group_id").distinct()
     sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
     largest = (rows.select("band", "group_id").distinct().join(sizes, "group_id").groupBy("band")
                .agg(F.max(F.struct("size", "group_id")).alias("top"), F.count("*").alias("n"))
-               .filter("n > 1").select("band", F.col("top.group_id").alias("with_group")))
-    asked = stored(rows.join(largest, "band").filter("group_id <> with_group")
-                   .select("id", "with_group").distinct(), "asked")
+               .filter("n > 1").select("band", F.col("top.group_id").alias("place")))
+    outside = stored(rows.join(largest, "band").filter("group_id <> place"), "outside")
+    asked = outside.select("place", "id", "group_id").distinct()
     links = stored(links.union(_compare(asked, members, sets, percent)), "group_links")
 
-    # documents still apart from that group, against the others it was compared with
-    rest = stored(_labelled(crowded, links).join(largest, "band").join(asked, ["id", "with_group"], "left_semi")
-                  .select("band", "id", "group_id"), "rest")
-    members = rest.select("id", "group_id").distinct()
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
-    sized = rest.join(sizes, "group_id").withColumn("rank", F.struct("size", "group_id"))
-    larger = sized.select("band", F.col("rank").alias("other")).distinct()
-    asked = stored(sized.join(larger, "band").filter("rank < other")
-                   .select("id", F.col("other.group_id").alias("with_group")).distinct(), "asked")
-    groups = connected(links.union(_compare(asked, members, sets, percent)))
+    # and against each other, bucket by bucket
+    rest = stored(_labelled(outside.select("band", "id"), links)
+                  .select(F.col("band").alias("place"), "id", "group_id"), "rest")
+    mixed = rest.groupBy("place").agg(F.min("group_id").alias("a"), F.max("group_id").alias("b")).filter("a < b")
+    rest = rest.join(mixed.select("place"), "place", "left_semi")
+    groups = connected(links.union(_compare(rest, rest, sets, percent)))
 
     named = (classes.select("set_a", "set_b", "id")
              .join(groups.withColumnRenamed("node", "id"), "id", "left")

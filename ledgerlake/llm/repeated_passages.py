@@ -23,11 +23,12 @@ from ledgerlake.llm.words import SPACE, find_words, mix, split_words, steps, tex
 #: Consecutive words that make a minimiser; single words would crowd a few buckets.
 TRIPLE = 3
 #: Packed text that a task gathers before it hands on its buckets.
-PACK_BYTES = 48 << 20
+PACK_BYTES = 32 << 20
 #: Stands for a missing id: larger than every id, so it never wins a passage.
 NO_ID = 2**63 - 1
 #: One packed string: document, digest of its text, first window, windows, bytes.
 RUN = np.dtype([("doc", "<i8"), ("tag", "<u4"), ("first", "<i4"), ("windows", "<i4"), ("bytes", "<i4")])
+CODEC = pa.Codec("zstd", compression_level=6)
 CUT = T.StructType().add("text", T.StringType()).add("n_words", T.LongType()).add("n_removed", T.LongType())
 PACKED = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("runs", pa.int32()),
                     ("size", pa.int64()), ("packed", pa.binary())])
@@ -84,8 +85,9 @@ def _runs(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, li
 
 def _pack(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def blob(bucket: int, settled: bool, head: np.ndarray, text: list[bytes]) -> tuple:
-        raw = b"".join([head.tobytes(), *text])
-        return bucket, settled, len(head), len(raw), pa.compress(raw, "zstd", asbytes=True)
+        # column by column, which compresses better than run by run
+        raw = b"".join([*(head[name].tobytes() for name in RUN.names), *text])
+        return bucket, settled, len(head), len(raw), CODEC.compress(raw, asbytes=True)
 
     def rows(parts: list) -> pa.RecordBatch:
         least, head = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
@@ -155,13 +157,16 @@ def _spans(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for _, group in groupby(blobs, lambda row: row["bucket"]):
         heads, texts = [], []
         for row in group:
-            raw = pa.decompress(row["packed"], row["size"], "zstd", asbytes=True)
-            head = np.frombuffer(raw, RUN, row["runs"])
+            raw, at = CODEC.decompress(row["packed"], row["size"], asbytes=True), 0
+            head = np.empty(row["runs"], RUN)
+            for name in RUN.names:
+                head[name] = np.frombuffer(raw, RUN[name], len(head), at)
+                at += head[name].nbytes
             if row["settled"]:
                 yield rows(head, np.zeros(len(head), np.int64), head["windows"])
             else:
                 heads.append(head)
-                texts.append(np.frombuffer(raw, np.uint8, offset=head.nbytes))
+                texts.append(np.frombuffer(raw, np.uint8, offset=at))
         if heads:
             head = np.concatenate(heads)
             run, later = _later_windows(width, head, np.concatenate(texts))
