@@ -24,7 +24,7 @@ from ledgerlake.llm.words import Words, find_words, steps
 #: Items searched in one pass over the documents; a larger benchmark takes several.
 ITEMS = 2000
 #: Dimensions of the latent space, and directions drawn beyond them.
-RANK, SPARE = 256, 16
+RANK, SPARE = 128, 16
 #: Words in half a passage; passages overlap by a half.
 HALF = 16
 #: Cosine from which a passage is checked against an item.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table
-from ledgerlake.llm.tokens import Encoder, ids_crc32, tokenizer_text
+from ledgerlake.llm.tokens import ENCODE_BYTES, encoder, ids_crc32, tokenizer_text
 from ledgerlake.llm.words import lists, steps
 
 LENGTH = 2048
@@ -80,7 +80,7 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
     nothing is shuffled and a lost task is simply packed again.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence, pool = Encoder(definition), TaskContext.get().partitionId() << 32, []
+        encode, sequence, pool = encoder(definition).encode, TaskContext.get().partitionId() << 32, []
 
         def rows(pieces: list) -> pa.RecordBatch:
             columns = list(zip(*(p[:6] for p in pieces), strict=True))
@@ -101,8 +101,8 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
             pool.clear()
             return rows(out)
 
-        for batch in steps(batches):
-            ids, first = encoder.encode(batch.column("text"), end_id)
+        for batch in steps(batches, size=ENCODE_BYTES):
+            ids, first = encode(batch.column("text"), end_id)
             ids, full = ids.view(np.int32), []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), first.tolist(), first[1:].tolist(), strict=False):
                 whole = (b - a) // length * length

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table
-from ledgerlake.llm.tokens import Encoder, ids_crc32, tokenizer_text
+from ledgerlake.llm.tokens import ENCODE_BYTES, encoder, ids_crc32, tokenizer_text
 from ledgerlake.llm.words import lists, steps
 from ledgerlake.session import new_run_dir
 
@@ -31,9 +31,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     one are ordered by their text's hash, and exact repeats are all written.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(definition), TaskContext.get().partitionId(), 0
-        for batch in steps(batches):
-            ids, first = encoder.encode(batch.column("text"), end_id)
+        encode, part, before = encoder(definition).encode, TaskContext.get().partitionId(), 0
+        for batch in steps(batches, size=ENCODE_BYTES):
+            ids, first = encode(batch.column("text"), end_id)
             yield pa.record_batch(
                 [batch.column("doc_id"), pa.array(np.full(len(batch), part, np.int32)), pa.array(before + first[:-1]),
                  pa.array(np.diff(first)), lists(ids.view(np.int32), first, pa.int32())],

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from ledgerlake.llm.words import SPACE, text_bytes
 
 #: White space outside ASCII: blanks beside it can belong to one piece with it.
 WIDE_BLANKS = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-#: Pieces that one worker remembers; when full it keeps those of the current texts.
-REMEMBERED = 400_000
+#: Pieces that one worker remembers; when full it starts anew.
+REMEMBERED = 1_000_000
+#: Text bytes encoded in one step: fewer, larger steps repeat fewer pieces.
+ENCODE_BYTES = 1 << 23
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -69,11 +72,13 @@ class Encoder:
                                        [None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
         if len(self.known) > REMEMBERED:
             self.known, self.ids, self.starts = self.known[:0], self.ids[:0], self.starts[:1]
-        new = pc.invert(pc.is_in(pieces.dictionary, value_set=self.known))
-        if pc.any(new).as_py():
+        code = pc.index_in(pieces.dictionary, value_set=self.known)
+        new = code.is_null()
+        code = code.fill_null(0).to_numpy().astype(np.int64)
+        if new.true_count:
+            code[new.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(new.true_count)
             self._add(pieces.dictionary.filter(new))
-        code = pc.index_in(pieces.dictionary, value_set=self.known).to_numpy(zero_copy_only=False)[
-            pieces.indices.to_numpy()] if len(pieces) else np.zeros(0, np.int64)
+        code = code[pieces.indices.to_numpy()]
         size = self.starts[code + 1] - self.starts[code]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.starts[code] - ends[:-1], size) + np.arange(ends[-1])]
@@ -81,6 +86,12 @@ class Encoder:
         return np.insert(ids, first[1:], np.uint32(end_id)), first + np.arange(len(first))
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The worker's encoder, which later tasks find with the pieces it remembers."""
+    return Encoder(definition)
+
+
 @F.arrow_udf(T.LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each id list as little-endian unsigned 32-bit integers."""
