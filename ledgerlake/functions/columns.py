@@ -52,15 +52,22 @@ def zero_if_missing(c: Column | str) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def whole_number(c: Column | str) -> Column:
     """Double to bigint, truncating toward zero; NULL, NaN or overflow give NULL."""
     return col_of(c).try_cast("bigint")
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Decimal text to double; empty, non-numeric, NaN or infinite text give NULL."""
-    v = col_of(c).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    """Decimal text to double; any other text, and overflow, give NULL.
+
+    The pattern comes first because a cast alone also reads ``12d`` and ``0x1p3``.
+    """
+    c = col_of(c)
+    v = c.try_cast("double")
+    return F.when(c.cast("string").rlike(DECIMAL_TEXT) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def is_valid_price(c: Column | str) -> Column:

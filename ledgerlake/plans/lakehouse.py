@@ -233,10 +233,12 @@ def sentiment_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Backfill the day-by-day market summary over all cleaned market records."""
     path = f"{lake_dir(spark, 'sentiment_history', out_dir)}/gold/sentiment_history"
     sentiment_history_table(spark, tables.market_records(spark, data_dir), path)
-    return tables.read_table(spark, path).select("date", *metrics.SENTIMENT_METRICS)
+    schema = metrics.sentiment_history(clean.clean_markets(tables.market_records(spark, data_dir))).schema
+    return tables.read_table(spark, path, schema).select("date", *metrics.SENTIMENT_METRICS)
 
 
 def latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest row of the backfilled sentiment history."""
+    """The market summary of the newest day; no row when there are no records."""
     from ledgerlake.operators.reports import latest_sentiment as newest
-    return newest(sentiment_history(spark, data_dir))
+    daily = metrics.sentiment_history(clean.clean_markets(tables.market_records(spark, data_dir)))
+    return newest(daily.select("date", *metrics.SENTIMENT_METRICS))

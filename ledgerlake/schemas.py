@@ -5,7 +5,8 @@ double the next, which later makes the history unreadable.
 """
 
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampNTZType)
+                               StringType, StructField, StructType, TimestampNTZType,
+                               VariantType)
 
 
 def _struct(*fields):
@@ -45,7 +46,8 @@ LANDED_TABLES = {
 
 # Fields read from one asset object of a market page.
 MARKET_ELEMENT = _struct(
-    ("id", S), ("symbol", S), ("name", S), ("current_price", D), ("market_cap", D),
+    ("id", VariantType()), ("symbol", VariantType()), ("name", VariantType()),
+    ("current_price", D), ("market_cap", D),
     ("total_volume", D), ("price_change_percentage_24h", D),
     ("price_change_percentage_1h_in_currency", D), ("price_change_percentage_7d_in_currency", D),
     ("circulating_supply", D), ("ath", D), ("last_updated", S))

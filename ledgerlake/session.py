@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,7 +51,4 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder under the work root for one job run."""
     root = work_root(spark).rstrip("/")
-    path = f"{root}/ledgerlake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/ledgerlake/{job}/{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.columns import utc_date, utc_day_text
-from ledgerlake.sources.pages import STRICT_JSON
+from ledgerlake.sources.pages import one_document
 
 GLOBAL_SOURCE = "coingecko_global"
 
@@ -18,7 +18,7 @@ def ingest_global(payloads: DataFrame) -> DataFrame:
     A figure that is missing or NULL at any level, a document without
     ``data`` (``{}``, an error object) or unparsable text gives 0, never NULL.
     """
-    doc = F.from_json("payload", schemas.GLOBAL_DOCUMENT, STRICT_JSON)
+    doc = one_document("payload", schemas.GLOBAL_DOCUMENT)
     parsed = payloads.select("payload", "ingestion_timestamp", doc.alias("doc"))
 
     def figure(path: str, dtype: str):
@@ -38,7 +38,7 @@ def ingest_global(payloads: DataFrame) -> DataFrame:
 
 def has_data_object(payload_col: str = "payload"):
     """True when the text is a JSON object whose ``data`` member is an object."""
-    data = F.from_json(payload_col, "struct<data:string>", STRICT_JSON).getField("data")
+    data = one_document(payload_col, "struct<data:string>").getField("data")
     return F.coalesce(F.ltrim(data).startswith("{"), F.lit(False))
 
 
@@ -54,7 +54,7 @@ def global_market_history(bronze_global: DataFrame) -> DataFrame:
 
 def global_cap_candidates(payloads: DataFrame) -> DataFrame:
     """Documents whose ``data.total_market_cap.usd`` is a number above 0."""
-    doc = F.from_json("payload", schemas.GLOBAL_DOCUMENT, STRICT_JSON)
+    doc = one_document("payload", schemas.GLOBAL_DOCUMENT)
     cap = doc.getField("data").getField("total_market_cap").getField("usd")
     return (payloads.select("ingestion_timestamp", cap.alias("global_cap_usd"))
             .where(F.col("global_cap_usd") > 0))

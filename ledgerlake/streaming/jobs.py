@@ -31,14 +31,12 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType,
-                file_glob: str | None = None, max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """A landed table as a stream of new files under ``folder`` (optionally only
-    files matching ``file_glob``).  A micro-batch takes at most
+                max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A landed table as a stream of new files under ``folder``, which can be a
+    pattern of files and folders.  A micro-batch takes at most
     ``max_files_per_trigger`` files, so a backlog is worked off in bounded
     batches instead of one batch the size of the whole history."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -1,7 +1,8 @@
 """Streaming jobs over a landing directory.
 
-A landed table streams from every file named ``<table>*.parquet`` in the
-folder, so new landings arrive as new files next to the first one.
+A landed table streams from everything named ``<table>*.parquet`` in the
+folder, be it a file or a folder of part files, so new landings arrive as new
+files next to or inside the first one.
 
 Each job reads one or two landed tables as streams, runs until everything
 landed so far is processed, and returns its result table as stored.  Calling a
@@ -27,7 +28,7 @@ ALERT_THRESHOLD_PCT = 5.0
 
 
 def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return jobs.read_stream(spark, data_dir, schemas.LANDED_TABLES[name], f"{name}*.parquet")
+    return jobs.read_stream(spark, f"{data_dir.rstrip('/')}/{name}*.parquet", schemas.LANDED_TABLES[name])
 
 
 def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
