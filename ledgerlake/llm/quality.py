@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import corpus_table
+from ledgerlake.llm.storage import corpus_table, stored
 
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -87,8 +87,8 @@ def domain_rates(judged: DataFrame) -> DataFrame:
     The prior is a beta distribution fitted to all domains' rates by their mean
     and variance, so a domain with few documents needs more than a few failures.
     """
-    counts = judged.filter("domain is not null").groupBy("domain").agg(
-        F.count("*").alias("n"), F.count_if("base_failed").alias("failed"))
+    counts = stored(judged.filter("domain is not null").groupBy("domain").agg(
+        F.count("*").alias("n"), F.count_if("base_failed").alias("failed")), "domains")
     rate = F.col("failed") / F.col("n")
     usual = counts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread")).first()
     mean, spread = usual["mean"] or 0.0, usual["spread"] or 0.0

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled in one vectorised step; a longer document is one step of its own.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 20
+HASH_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -33,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     pair = []
@@ -55,12 +56,17 @@ class Words:
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``fold_case`` reads A-Z as a-z."""
-        size = max(1 << 16, 1 << int(len(self.data)).bit_length())
-        power, inverse = _powers(size)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_FOLDED if fold_case else _CODES)[self.data] * power[:len(self.data)],
-                  out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        codes, out, i = _FOLDED if fold_case else _CODES, np.empty(len(self.starts), np.uint64), 0
+        while i < len(out):  # a megabyte at a time, which bounds the memory
+            j = max(i + 1, int(np.searchsorted(self.ends, self.starts[i] + HASH_BYTES, "right")))
+            at, to = self.starts[i], self.ends[j - 1]
+            power, inverse = _powers(max(HASH_BYTES, int(to - at)))
+            sums = np.zeros(to - at + 1, np.uint64)
+            np.cumsum(codes[self.data[at:to]] * power[:to - at], out=sums[1:])
+            start = self.starts[i:j] - at
+            out[i:j] = mix((sums[self.ends[i:j] - at] - sums[start]) * inverse[start])
+            i = j
+        return out
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
