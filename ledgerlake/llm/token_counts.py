@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table, stored
-from ledgerlake.llm.tokens import tokenizer_text
+from ledgerlake.llm.tokens import BATCH, tokenizer_text
 from ledgerlake.llm.word_sums import document_sums, word_counts
 from ledgerlake.llm.words import text_bytes
 
@@ -38,7 +38,7 @@ def token_counts(docs: DataFrame, definition: str, limit: int = CONTEXT) -> Data
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        for batch in batches:
+        for batch in (b.slice(i, BATCH) for b in batches for i in range(0, len(b), BATCH)):
             found = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
             yield pa.record_batch([*batch.columns, pa.array([float(len(e)) for e in found], pa.float64())],
                                   ["word", "n", "n_tokens"])

@@ -11,6 +11,7 @@ import os
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ WIDE_BLANKS = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x
 #: Pieces that one worker remembers; when full it starts anew.
 REMEMBERED = 1_000_000
 #: Text bytes encoded in one step: fewer, larger steps repeat fewer pieces.
-ENCODE_BYTES = 1 << 23
+ENCODE_BYTES = 1 << 22
+#: Pieces given to the tokenizer at once; its results take a kilobyte each.
+BATCH = 10_000
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -50,10 +53,14 @@ class Encoder:
         self.starts = np.zeros(1, np.int64)
 
     def _add(self, pieces: pa.Array) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        ids, sizes = [self.ids], []
+        for i in range(0, len(pieces), BATCH):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                pieces.slice(i, BATCH).to_pylist(), add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         self.known = pa.concat_arrays([self.known, pieces])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
+        self.ids = np.concatenate(ids)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
