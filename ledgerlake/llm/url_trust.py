@@ -98,8 +98,9 @@ def judged_pages(pages: DataFrame, rules: list[tuple[str, str, str]] | None = No
     counted = stored(placed.groupBy("host").agg(F.count("*").alias("pages")), "hosts")
     table = host_rules(counted.select("host"), RULES if rules is None else rules)
     fits = F.element_at(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), 1)
-    ruled = placed.join(table, "host", "left").withColumn("fit", F.when(
-        F.exists("rules", lambda r: F.startswith(F.col("path"), r["path"])), fits))
+    # stored, so that the counts per host below do not tie a large host's pages to one task of the join
+    ruled = stored(placed.join(table, "host", "left").select("page_id", "host", "path", F.when(
+        F.exists("rules", lambda r: F.startswith(F.col("path"), r["path"])), fits).alias("fit")), "ruled")
     seeds = ruled.groupBy("host").agg(
         *(F.count_if(F.col("fit.verdict") == v).cast("double").alias(k)
           for k, v in (("trust", "allow"), ("distrust", "block"))))
