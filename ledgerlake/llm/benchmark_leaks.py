@@ -27,6 +27,8 @@ ITEMS = 2000
 RANK, SPARE = 128, 16
 #: Words in half a passage; passages overlap by a half.
 HALF = 16
+#: Words whose vectors are added in one step, few enough for a core's cache.
+SUM_STEP = 1 << 12
 #: Cosine from which a passage is checked against an item.
 CANDIDATE = 0.65
 #: Shares of an item's words, in order, that show a copy, or with its answer a paraphrase.
@@ -138,10 +140,10 @@ def _leaks(items: Items, column: pa.Array) -> list[list[dict]]:
     half, owner = _passages(words)
     here, at = _places(items.vocabulary, hashes)
     sums = np.zeros((len(owner) + 1, items.weights.shape[1]), np.float32)
-    for i in range(0, len(here), 1 << 15):
-        part = half[here[i:i + (1 << 15)]]
+    for i in range(0, len(here), SUM_STEP):
+        part = half[here[i:i + SUM_STEP]]
         edge = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        sums[part[edge]] += np.add.reduceat(items.weights[at[i:i + (1 << 15)]], edge)
+        sums[part[edge]] += np.add.reduceat(items.weights[at[i:i + SUM_STEP]], edge)
     passage = sums[:-1].copy()
     inner = np.flatnonzero(owner[1:] == owner[:-1])
     passage[inner] += sums[inner + 1]
