@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import utc_hour
+
 
 def magnitude_bucket(v: Column, per_decade: int = 16) -> Column:
     """An order-preserving bucket number: ``per_decade`` buckets per power of
@@ -88,13 +90,13 @@ def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], left_time:
     sharing a time the struct order (``right_cols`` in turn) picks the greatest.
 
     Both sides are merged in time order rather than paired: within each key
-    and slice of time (a day unless ``slice_of`` says otherwise) the last right
+    and slice of time (an hour unless ``slice_of`` says otherwise) the last right
     row is carried forward, and a slice's leading left rows take the last
     right row of the key's earlier slices from a table with one row per key
     and slice.  No left row is compared with more than that, however many
     rows one key holds.
     """
-    slice_of = slice_of or F.to_date
+    slice_of = slice_of or utc_hour
     r = (right.groupBy(*keys, F.col(right_time).alias("_t"))
          .agg(F.max(F.struct(F.col(right_time).alias(right_time),
                              *[F.col(c) for c in right_cols])).alias("_r")))
@@ -126,7 +128,7 @@ def asof_around(left: DataFrame, right: DataFrame, keys: list[str], left_time: s
     left row's time: ``before``, the right row with the greatest time at or
     before it, and ``after``, the one with the least time at or after it.
     Right times must be unique within a key."""
-    slice_of = slice_of or F.to_date
+    slice_of = slice_of or utc_hour
     r = right.select(*keys, F.col(right_time).alias("_t"),
                      F.struct(F.col(right_time).alias(right_time),
                               *[F.col(c) for c in right_cols]).alias("_r"))
