@@ -15,16 +15,16 @@ UNIFIED_COLUMNS = (["symbol"] + [c for c in CLEAN_MARKET_COLUMNS if c != "symbol
                    + TICKER_MEASURES + ["price_diff_pct"])
 
 
-def latest_snapshot(df: DataFrame, date_col: str = "date") -> DataFrame:
+def latest_snapshot(df: DataFrame, date_col: str = "date", partitioned: bool = False) -> DataFrame:
     """Rows on the table's greatest ``date_col``.
 
     The greatest date is a scalar subquery, so the plan stays lazy.  When the
     date is the UTC day of ``ingestion_timestamp`` the filter is stated as a
     range on that timestamp: its lower bound reaches the Parquet reader, which
-    skips row groups of older landings, and on a date-partitioned table the
-    comparison prunes partitions.
+    skips row groups of older landings.  For a table stored in partitions by
+    ``date_col``, ``partitioned`` compares the date itself, which prunes them.
     """
-    if date_col == "date" and "ingestion_timestamp" in df.columns:
+    if not partitioned and date_col == "date" and "ingestion_timestamp" in df.columns:
         # No row lies beyond the newest day, so "on the newest day" is
         # "landed at or after its midnight".
         start = df.select(F.max(date_col).cast("timestamp_ntz")).scalar()
@@ -33,7 +33,7 @@ def latest_snapshot(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.where(F.col(date_col) == newest)
 
 
-def unify_sources(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+def unify_sources(markets: DataFrame, tickers: DataFrame, partitioned: bool = False) -> DataFrame:
     """Left join of the newest cleaned market day with the newest cleaned
     ticker day on the exact symbol.
 
@@ -42,10 +42,11 @@ def unify_sources(markets: DataFrame, tickers: DataFrame) -> DataFrame:
     ``price_diff_pct`` is (price - exchange price) / price * 100 to 4 decimals.
     The join strategy is left to Spark: adaptive execution broadcasts the
     ticker side only when its measured size is under the broadcast threshold,
-    and splits a skewed symbol otherwise.
+    and splits a skewed symbol otherwise.  ``partitioned`` says that both tables
+    are stored in partitions by ``date``.
     """
-    m = latest_snapshot(markets)
-    t = latest_snapshot(tickers).select("symbol", *TICKER_MEASURES)
+    m = latest_snapshot(markets, partitioned=partitioned)
+    t = latest_snapshot(tickers, partitioned=partitioned).select("symbol", *TICKER_MEASURES)
     joined = m.join(t, on="symbol", how="left")
     return joined.select(
         *UNIFIED_COLUMNS[:-1],

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,41 +15,19 @@ from ledgerlake.sources import pages as page_parser
 from ledgerlake.sources import tables
 from ledgerlake.sources.global_feed import global_market_history as daily_global, ingest_global
 
+log = logging.getLogger(__name__)
+
 BRONZE_PARTITIONS = ("source", "ingestion_date")
 SILVER_PARTITIONS = ("date",)
 
 
-def load_bronze_markets(pages: DataFrame, path: str) -> dict:
-    """Append-or-replace bronze market rows by (source, day); returns the rows
-    written and the number of market pages skipped as unusable."""
-    rows = page_parser.ingest_markets(pages)
-    written = tables.write_partitions(rows, path, BRONZE_PARTITIONS)
-    skipped = page_parser.bad_pages(pages.where(F.col("feed") == page_parser.MARKETS_FEED)).count()
-    return {"rows_written": written, "pages_skipped": skipped}
-
-
-def load_bronze_tickers(pages: DataFrame, path: str, quote: str = "USDT") -> dict:
-    """Bronze USDT ticker rows by (source, day); quote filter applied before writing."""
-    rows = page_parser.ingest_tickers(pages, quote)
-    written = tables.write_partitions(rows, path, BRONZE_PARTITIONS)
-    skipped = page_parser.bad_pages(pages.where(F.col("feed") == page_parser.TICKERS_FEED)).count()
-    return {"rows_written": written, "pages_skipped": skipped}
-
-
-def load_bronze_global(payloads: DataFrame, path: str) -> dict:
-    written = tables.write_partitions(ingest_global(payloads), path, ("ingestion_date",))
-    return {"rows_written": written}
-
-
-def load_cleaned_markets(records: DataFrame, path: str) -> dict:
-    """Clean a batch of market records and replace the dates it covers."""
-    return {"rows_written": tables.write_partitions(clean.clean_markets(records), path,
-                                                    SILVER_PARTITIONS)}
-
-
-def load_cleaned_tickers(records: DataFrame, path: str) -> dict:
-    return {"rows_written": tables.write_partitions(clean.clean_tickers(records), path,
-                                                    SILVER_PARTITIONS)}
+def load_pages(pages: DataFrame, feed: str, rows: DataFrame, path: str) -> dict[str, int]:
+    """Replace the (source, day) partitions that ``rows``, parsed from the pages of
+    ``feed``, cover.  Returns and logs the rows written and the pages skipped as unusable."""
+    counts = {"rows_written": tables.write_partitions(rows, path, BRONZE_PARTITIONS),
+              "pages_skipped": page_parser.bad_pages(pages.where(F.col("feed") == feed)).count()}
+    log.info("%s: %d rows written, %d pages skipped", path, *counts.values())
+    return counts
 
 
 # Jobs over a landing directory.  Each writes its table into a fresh lake
@@ -55,16 +35,16 @@ def load_cleaned_tickers(records: DataFrame, path: str) -> dict:
 
 def ingest_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     pages = tables.feed_pages(spark, data_dir)
-    rows = page_parser.ingest_markets(pages)
     path = f"{lake_dir(spark, 'ingest_markets', out_dir)}/bronze/coingecko_markets"
-    return written_partitions(spark, rows, path, BRONZE_PARTITIONS, schemas.BRONZE_MARKETS)
+    load_pages(pages, page_parser.MARKETS_FEED, page_parser.ingest_markets(pages), path)
+    return tables.read_table(spark, path, schemas.BRONZE_MARKETS).select(*schemas.BRONZE_MARKETS.fieldNames())
 
 
 def ingest_tickers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     pages = tables.feed_pages(spark, data_dir)
-    rows = page_parser.ingest_tickers(pages)
     path = f"{lake_dir(spark, 'ingest_tickers', out_dir)}/bronze/binance_ticker"
-    return written_partitions(spark, rows, path, BRONZE_PARTITIONS, schemas.BRONZE_TICKERS)
+    load_pages(pages, page_parser.TICKERS_FEED, page_parser.ingest_tickers(pages), path)
+    return tables.read_table(spark, path, schemas.BRONZE_TICKERS).select(*schemas.BRONZE_TICKERS.fieldNames())
 
 
 def ingest_global_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,4 +84,4 @@ def schema_drift_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_parser.flatten_market_pages(tables.feed_pages(spark, data_dir))
+    return page_parser.flatten_pages(tables.feed_pages(spark, data_dir))

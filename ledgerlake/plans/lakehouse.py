@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.functions.columns import utc_day_text
 from ledgerlake.operators import clean, metrics, reconcile
 from ledgerlake.plans.bronze import BRONZE_PARTITIONS, SILVER_PARTITIONS
 from ledgerlake.plans.storage import lake_dir
@@ -58,7 +59,8 @@ def run_daily(spark: SparkSession, pages: DataFrame, payloads: DataFrame, lake:
               as_of: dt.datetime | None = None, fmt: str = "parquet") -> DataFrame:
     """Landed pages and global documents to the nine lake tables under ``lake``.
 
-    Bronze and silver replace only the days in the batch; the unified table is
+    Bronze and silver replace only the days in the batch, and only those are
+    cleaned; the unified table is
     replaced; the quality gate runs on the new top-assets rows before any gold
     table is touched; one ``as_of`` stamp (UTC) serves the whole run.  Each
     layer is read back from storage, which also cuts the lineage between
@@ -83,10 +85,12 @@ def run_daily(spark: SparkSession, pages: DataFrame, payloads: DataFrame, lake:
     put("bronze_tickers", page_parser.ingest_tickers(pages), BRONZE_PARTITIONS)
     put("bronze_global", ingest_global(payloads), ("ingestion_date",))
 
-    put("crypto_prices", clean.clean_markets(get("bronze_markets")), SILVER_PARTITIONS)
-    put("binance_tickers", clean.clean_tickers(get("bronze_tickers")), SILVER_PARTITIONS)
+    days = [row[0] for row in pages.select(utc_day_text("ingestion_timestamp")).distinct().collect()]
+    in_batch = F.col("ingestion_date").isin(days)  # the partitions that were just written
+    put("crypto_prices", clean.clean_markets(get("bronze_markets").where(in_batch)), SILVER_PARTITIONS)
+    put("binance_tickers", clean.clean_tickers(get("bronze_tickers").where(in_batch)), SILVER_PARTITIONS)
 
-    put("crypto_unified", reconcile.unify_sources(get("crypto_prices"), get("binance_tickers")))
+    put("crypto_unified", reconcile.unify_sources(get("crypto_prices"), get("binance_tickers"), partitioned=True))
     unified = get("crypto_unified")
 
     work_root(spark)
@@ -118,53 +122,38 @@ CURRENT_PRICE_COLUMNS = [c for c in clean.CLEAN_MARKET_COLUMNS if c not in
                                                              "ingestion_timestamp", "date"]
 
 
-def freshest_per_coin(candidates: DataFrame) -> DataFrame:
-    """One row per coin: greatest last_updated (NULL earliest), then greatest
+#: Names a landing by its time, to the microsecond.
+LANDING_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+
+
+def freshest_per_coin(candidates: DataFrame, *within: str) -> DataFrame:
+    """One row per coin (and value of the ``within`` columns): greatest last_updated (NULL earliest), then greatest
     landing.  A max over a (last_updated, landing, row) struct combines map-side,
     so a hot asset is reduced in every task before the shuffle."""
     key = F.struct(F.coalesce(F.col("last_updated").isNotNull(), F.lit(False)).alias("has"),
                    F.col("last_updated"), F.col("ingestion_timestamp"))
     row = F.struct(*[F.col(c) for c in CURRENT_PRICE_COLUMNS])
-    return (candidates.groupBy("coin_id").agg(F.max_by(row, key).alias("r"))
-            .select("r.*"))
-
+    return (candidates.groupBy("coin_id", *within).agg(F.max_by(row, key).alias("r"))
+            .select("r.*", *within))
 
-def merge_landing(current: DataFrame | None, landing: DataFrame) -> DataFrame:
-    """Upsert the cleaned rows of a market landing into the current-state rows;
-    a stale landing never replaces a fresher record."""
-    candidates = clean.clean_markets(landing, keep_last_updated=True).select(
-        *CURRENT_PRICE_COLUMNS)
-    if current is not None:
-        candidates = current.select(*CURRENT_PRICE_COLUMNS).unionByName(candidates)
-    return freshest_per_coin(candidates)
 
+def upsert_current_prices(landing: DataFrame, table: str) -> int:
+    """Merge market landings into the current-price table at ``table``.
 
-def upsert_current_prices(spark: SparkSession, landing: DataFrame, table: str) -> int:
-    """Merge a landing into the current-price table at ``table``.
-
-    Each merge writes a new version (partition ``version``) next to the old
-    ones and readers take the newest complete version, so a failed merge
-    leaves the previous state readable and a repeated merge is harmless.
-    Returns the version written.
+    The table keeps each landing's freshest cleaned rows in a partition of its
+    own, and readers take the freshest row per coin.  A merge so writes only its
+    landings' rows, a repeated one replaces them with the same, and a late one
+    never hides a fresher record.  Returns the rows written.
     """
-    work_root(spark)
-    current, version = read_current_prices(spark, table)
-    # Materialise first: the new version must not be computed from files that
-    # the same write is placing in the table.
-    merged = merge_landing(current, landing).withColumn("version", F.lit(version + 1)).checkpoint()
-    tables.write_partitions(merged, table, ("version",))
-    return version + 1
+    rows = clean.clean_markets(landing, keep_last_updated=True).select(*CURRENT_PRICE_COLUMNS)
+    marked = rows.withColumn("landing", F.date_format("ingestion_timestamp", LANDING_FORMAT))
+    return tables.write_partitions(freshest_per_coin(marked, "landing"), table, ("landing",))
 
 
-def read_current_prices(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The newest version of the current-price table and its number (0 if none)."""
-    schema = (spark.createDataFrame([], clean_schema_with_updates(spark))
-              .withColumn("version", F.lit(0)).schema)
-    stored = tables.read_table(spark, table, schema)
-    newest = stored.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None, 0
-    return stored.where(F.col("version") == newest).drop("version"), int(newest)
+def read_current_prices(spark: SparkSession, table: str) -> DataFrame:
+    """The freshest record of every coin in the current-price table."""
+    schema = clean_schema_with_updates(spark).add("landing", "string")
+    return freshest_per_coin(tables.read_table(spark, table, schema))
 
 
 def clean_schema_with_updates(spark: SparkSession):
@@ -196,30 +185,27 @@ def incremental_silver_load(spark: SparkSession, data_dir: str,
     equals a full rebuild."""
     path = f"{lake_dir(spark, 'incremental_silver_load', out_dir)}/silver/crypto_prices"
     records = tables.market_records(spark, data_dir)
-    day = F.to_date("ingestion_timestamp")
-    newest = records.select(F.max(day)).scalar()
-    refresh_cleaned_days(records.where(day == newest), path)
-    refresh_cleaned_days(records.where(day < newest), path)
-    refresh_cleaned_days(records.where(day == newest), path)
+    landed = F.col("ingestion_timestamp")
+    midnight = records.select(F.to_date(F.max(landed)).cast("timestamp_ntz")).scalar()
+    refresh_cleaned_days(records.where(landed >= midnight), path)
+    refresh_cleaned_days(records.where(landed < midnight), path)
+    refresh_cleaned_days(records.where(landed >= midnight), path)
     refresh_cleaned_days(records.where(F.lit(False)), path)
     return tables.read_table(spark, path).select(*clean.CLEAN_MARKET_COLUMNS)
 
 
 def merge_current_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every market landing into the current-price table (newer landings
-    first, then older ones, then the newer ones again) and return its newest
-    version."""
+    first, then older ones, then the newer ones again) and return its state."""
     table = f"{lake_dir(spark, 'merge_current_prices', out_dir)}/silver/current_prices"
     records = tables.market_records(spark, data_dir)
     day = F.to_date("ingestion_timestamp")
     middle = records.select(F.date_add(
         F.min(day), (F.datediff(F.max(day), F.min(day)) / 2).cast("int"))).scalar()
     newer, older = records.where(day > middle), records.where(day <= middle)
-    upsert_current_prices(spark, newer, table)
-    upsert_current_prices(spark, older, table)
-    upsert_current_prices(spark, newer, table)
-    current, _ = read_current_prices(spark, table)
-    return current
+    for landings in (newer, older, newer):
+        upsert_current_prices(landings, table)
+    return read_current_prices(spark, table)
 
 
 def sentiment_history_table(spark: SparkSession, records: DataFrame, path: str) -> int:
@@ -240,5 +226,6 @@ def sentiment_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 def latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market summary of the newest day; no row when there are no records."""
     from ledgerlake.operators.reports import latest_sentiment as newest
-    daily = metrics.sentiment_history(clean.clean_markets(tables.market_records(spark, data_dir)))
+    today = reconcile.latest_snapshot(clean.clean_markets(tables.market_records(spark, data_dir)))
+    daily = metrics.sentiment_history(today)
     return newest(daily.select("date", *metrics.SENTIMENT_METRICS))

@@ -3,8 +3,8 @@
 Every query keeps its progress in a checkpoint folder.  Append-only results go
 to Spark's file sink, whose commit log makes each micro-batch visible exactly
 once; aggregations that must absorb arbitrarily late rows keep their state
-without a watermark and rewrite their result table from that state on every
-micro-batch (``complete`` mode), so a retried batch rewrites the same result.
+without a watermark and write the groups that each micro-batch changed, so a
+retried batch rewrites the same rows.
 Streams here run with ``availableNow`` triggers: each start processes what has
 landed since the last checkpoint, then stops.
 """
@@ -82,16 +82,6 @@ def read_changelog(changes: DataFrame, keys: list[str], columns: list[str]) -> D
             .select(*columns))
 
 
-def run_to_table(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Rewrite a result table from an aggregation's state after every micro-batch."""
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(path)
-
-    (df.writeStream.outputMode("complete").foreachBatch(replace)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-     .start().awaitTermination())
-
-
 # Stream transformations (pure: stream in, stream out).
 
 def dedupe_markets_stream(records: DataFrame) -> DataFrame:

@@ -97,8 +97,9 @@ def stream_latest_quote_upsert(spark: SparkSession, data_dir: str,
     lake = lake_dir(spark, "stream_latest_quote_upsert", out_dir)
     jobs.use_disk_state(spark)
     latest = jobs.latest_quote_per_pair(_landed(spark, data_dir, "ticker_records"))
-    jobs.run_to_table(latest, f"{lake}/silver/latest_quotes", f"{lake}/_checkpoints/latest")
-    return _read(spark, f"{lake}/silver/latest_quotes").select(*schemas.TICKER_RECORDS.fieldNames())
+    jobs.run_to_changelog(latest, f"{lake}/silver/latest_quotes", f"{lake}/_checkpoints/latest", "closeTime")
+    return jobs.read_changelog(_read(spark, f"{lake}/silver/latest_quotes"), ["symbol"],
+                               schemas.TICKER_RECORDS.fieldNames())
 
 
 def stream_pair_minute_bars(spark: SparkSession, data_dir: str,

@@ -176,9 +176,17 @@ def test_odd_pages_are_classified(spark):
                        5: "invalid_json", 7: "invalid_json", 8: "invalid_json"}
     ingested = page_parser.ingest_markets(df).collect()
     assert [(r["id"], r["current_price"]) for r in ingested] == [("b", 2.0)]
-    cols = page_parser.flatten_market_pages(df.withColumn("ingestion_timestamp", F.lit(None)
-                                                          .cast("timestamp_ntz"))).columns
-    assert "roi.times" in cols and "id" in cols
+
+
+def test_flattening_keeps_every_field_of_both_feeds(spark):
+    # made up for the test
+    pages = [(1, "markets", 1, 200, None, None, '[{"id":"a","roi":{"times":1.5},"image":"u"},{"id":"b","roi":null,"rank":2}]'),
+             (2, "ticker_24h", 1, 200, None, None, '[{"symbol":"AUSDT","rank":"x"}]'),
+             (3, "markets", 1, 200, None, None, "[]")]
+    flat = page_parser.flatten_pages(spark.createDataFrame(pages, schemas.FEED_PAGES))
+    got = {(r["page_id"], r["id"], r["symbol"], r["image"], r["rank"], r["roi.times"] and float(r["roi.times"]))
+           for r in flat.collect()}
+    assert got == {(1, "a", None, "u", None, 1.5), (1, "b", None, None, "2", None), (2, None, "AUSDT", None, "x", None)}
 
 
 def test_no_python_udfs_and_key_plan_shapes(spark):

@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import clean
-from ledgerlake.plans import lakehouse
+from ledgerlake.plans import bronze, gold, lakehouse
 from ledgerlake.sources import tables
-from ledgerlake.streaming import runs
+from ledgerlake.streaming import jobs, runs
 from tests.compare import same_multiset
 from tests.conftest import data_root
 from tests.fixtures import market
@@ -54,8 +55,8 @@ def test_current_prices_merge_is_order_free_and_idempotent(spark, scratch_dir):
     for order in (batches, batches[::-1], batches + batches):
         table = os.path.join(scratch_dir, f"current{len(results)}")
         for rows in order:
-            lakehouse.upsert_current_prices(spark, _markets(spark, rows), table)
-        current, _ = lakehouse.read_current_prices(spark, table)
+            assert lakehouse.upsert_current_prices(_markets(spark, rows), table) == len(rows)
+        current = lakehouse.read_current_prices(spark, table)
         results.append(sorted((r["coin_id"], r["price_usd"]) for r in current.collect()))
     assert results[0] == results[1] == results[2] == [("a", 2.0), ("b", 4.0)]
 
@@ -103,8 +104,51 @@ def test_daily_run_reports_all_tables_and_keeps_gold_on_failure(spark, scratch_d
     assert not os.path.exists(os.path.join(empty_lake, "gold", "top_coins"))
 
 
+def _files(folder):
+    return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_daily_run_touches_only_the_days_of_its_batch(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    pages, payloads = tables.feed_pages(spark, data_dir), tables.global_payloads(spark, data_dir)
+    lakehouse.run_daily(spark, pages, payloads, scratch_dir)
+    silver, gold = (os.path.join(scratch_dir, name) for name in ("silver/crypto_prices", "gold"))
+    before, shown = _files(silver), _files(gold)
+    # made up for the test: a later page whose only asset has no market cap, so that no asset ranks
+    later = pages.where("feed = 'markets' and http_status = 200").limit(1).withColumns({
+        "ingestion_timestamp": F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"),
+        "payload": F.lit('[{"id": "x", "symbol": "x", "name": "X", "current_price": 1.0}]')})
+    with pytest.raises(lakehouse.QualityGateError):
+        lakehouse.run_daily(spark, later, payloads, scratch_dir)
+    assert before < _files(silver)
+    assert all("date=2030-01-01" in name for name in _files(silver) - before)
+    assert _files(gold) == shown
+
+
+def test_jobs_log_rows_written_and_pages_skipped(spark, scratch_dir, caplog):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    with caplog.at_level("INFO", logger="ledgerlake"):
+        for job in (bronze.ingest_markets, bronze.ingest_tickers, bronze.clean_markets, bronze.clean_tickers,
+                    gold.unify_sources, gold.top_coins, gold.volatility_ranking):
+            caplog.clear()
+            rows = job(spark, data_dir, scratch_dir).count()
+            assert f"{rows} rows written" in caplog.text
+            if job is bronze.ingest_markets:
+                bad = bronze.bad_pages_report(spark, data_dir).where("feed = 'markets'").count()
+                assert f"{bad} pages skipped" in caplog.text
+
+
+def test_latest_quotes_keep_the_newest_row_over_restarts(spark, scratch_dir):
+    landing, out = (os.path.join(scratch_dir, name) for name in ("landing", "lake"))
+    records = tables.ticker_records(spark, os.path.join(data_root(), "odd"))
+    for turn, part in enumerate(("pmod(hash(symbol, closeTime), 2) = 0", "pmod(hash(symbol, closeTime), 2) = 1")):
+        records.where(part).write.parquet(os.path.join(landing, f"ticker_records-{turn}.parquet"))
+        got = runs.stream_latest_quote_upsert(spark, landing, out)
+    ok, why = same_multiset(got.collect(), jobs.latest_quote_per_pair(records).collect())
+    assert ok, why
+
+
 def test_minute_bars_change_log_survives_restart_with_late_rows(spark, scratch_dir):
-    from ledgerlake.streaming import jobs
     landing = os.path.join(scratch_dir, "landing")
     out = os.path.join(scratch_dir, "lake")
     os.makedirs(landing)
