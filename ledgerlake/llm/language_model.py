@@ -1,124 +1,124 @@
-"""Scoring texts with a word-pair model kept in a log-frequency Bloom filter.
+"""Scoring texts with a word-pair model that knows the exact count of every word and pair.
 
-The filter holds each frequent word and word pair once per power of two that its
-count reaches.  A lookup probes level by level until one is missing, so a few
-bits per entry answer with the count's magnitude.
+The counts are too many to send to every worker.  Texts are dealt into chunks; a
+chunk sends its distinct words and pairs to the sections that count them, and each
+section answers with their totals over the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table, stored
-from ledgerlake.llm.word_sums import document_sums, word_counts
-from ledgerlake.llm.words import find_words, mix, steps
-
-#: Size of the whole filter; it is sent to every worker.
-FILTER_BYTES = 1 << 25
-#: Sections of the filter, each filled by one task.
-SECTIONS = 256
-#: Bits per entry that keep false answers near one in a hundred, and probes per entry.
-BITS, PROBES = 10, 4
+from ledgerlake.llm.words import find_words, mix
+
+#: Text bytes per chunk and per section; both grow in number with the corpus, not in size.
+CHUNK_BYTES, SECTION_BYTES = 8 << 20, 16 << 20
+#: Fewest chunks, and fewest sections as a power of two, so that small corpora spread over tasks too.
+LEAST_CHUNKS, LEAST_BITS = 64, 6
 #: Weight of the word pair against the single word.
 PAIR_WEIGHT = 0.5
-#: Stand for the start and the end of a text.
+#: Stand for the start and the end of a text.  Words and the end have even hashes, all else odd ones.
 START, END = np.uint64(0x452821E638D01377), np.uint64(0xBE5466CF34E90C6C)
+CODEC = pa.Codec("zstd", compression_level=1)
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each text's words and closing end, of the word before, and of the pair."""
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's words and closing end, and of the pairs with the word before."""
     words = find_words(column)
-    single = np.insert(words.hashes(fold_case=True), words.first[1:], END)
+    single = np.insert(words.hashes(fold_case=True) & ~np.uint64(1), words.first[1:], END)
     first = words.first + np.arange(len(words.first))
     before = np.empty_like(single)
     before[1:] = single[:-1]
     before[first[:-1]] = START
-    return single, before, mix(before * np.uint64(0xD6E8FEB86659FD93) + single), first
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs in one task's texts, packed by section."""
-    for batch in steps(batches, size=1 << 22):
-        single, _, pair, first = _grams(batch.column("text"))
-        starts = np.full(len(first) - 1, START)
-        gram, n = np.unique(np.concatenate([single, pair, starts]), return_counts=True)
-        edge = np.searchsorted(gram, np.arange(SECTIONS, dtype=np.uint64) << np.uint64(56)).tolist() + [len(gram)]
-        yield pa.record_batch(
-            [pa.array(range(SECTIONS), pa.int32()),
-             pa.array([gram[a:b].tobytes() for a, b in zip(edge, edge[1:], strict=False)], pa.binary()),
-             pa.array([n[a:b].astype("<u4").tobytes() for a, b in zip(edge, edge[1:], strict=False)], pa.binary())],
-            ["section", "grams", "counts"])
-
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts per section, as one row of hashes per power of two from 2 up."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for section, group in groupby(rows, lambda row: row["section"]):
-        parts = [(np.frombuffer(r["grams"], np.uint64), np.frombuffer(r["counts"], "<u4")) for r in group]
-        gram, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-        n = np.bincount(place, np.concatenate([c for _, c in parts]), len(gram))
-        level = np.log2(np.maximum(n, 1)).astype(np.int64)
-        found = [(section, k, gram[level >= k]) for k in range(1, int(level.max(initial=0)) + 1)]
-        yield pa.record_batch([pa.array([f[0] for f in found], pa.int32()), pa.array([f[1] for f in found], pa.int32()),
-                               pa.array([len(f[2]) for f in found], pa.int64()),
-                               pa.array([f[2].tobytes() for f in found], pa.binary())],
-                              ["section", "level", "n", "grams"])
-
-
-def _bits(gram: np.ndarray, level: int, probe: int) -> np.ndarray:
-    """Position of an entry's ``probe``-th bit within its section."""
-    key = mix(gram ^ np.uint64((level * 64 + probe + 1) * 0x9E3779B97F4A7C15 % 2**64))
-    return key % np.uint64(FILTER_BYTES // SECTIONS * 8)
-
-
-def _filled(group: pa.Table) -> pa.Table:
-    section = np.zeros(FILTER_BYTES // SECTIONS * 8, bool)
-    for row in group.to_pylist():
-        for probe in range(PROBES):
-            section[_bits(np.frombuffer(row["grams"], np.uint64), row["level"], probe)] = True
-    return pa.table({"section": pa.array([group.column("section")[0].as_py()], pa.int32()),
-                     "bits": pa.array([np.packbits(section, bitorder="little").tobytes()], pa.binary())})
-
-
-def count_filter(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The filter over all texts of ``docs``, and the lowest level it holds.
-
-    Its size is fixed.  On a larger corpus more entries reach every level, so the
-    lowest level rises until the entries fit.
-    """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grams = stored(docs.select("text").mapInArrow(_counted, "section int, grams binary, counts binary")
-                   .repartition(partitions, "section").sortWithinPartitions("section")
-                   .mapInArrow(_frequent, "section int, level int, n long, grams binary"), "grams")
-    sizes = dict(grams.groupBy("level").agg(F.sum("n")).collect())  # at most 64 rows
-    lowest = 1
-    while sum(n for level, n in sizes.items() if level >= lowest) * BITS > FILTER_BYTES * 8:
-        lowest += 1
-    whole = np.zeros((SECTIONS, FILTER_BYTES // SECTIONS), np.uint8)
-    for row in (grams.filter(F.col("level") >= lowest).groupBy("section")
-                .applyInArrow(_filled, "section int, bits binary").toLocalIterator()):
-        whole[row["section"]] = np.frombuffer(row["bits"], np.uint8)
-    return whole.reshape(-1), lowest
-
-
-def looked_up(bits: np.ndarray, lowest: int, gram: np.ndarray) -> np.ndarray:
-    """Approximate count of each hash: the middle of its power of two, 0 below the filter."""
-    level = np.zeros(len(gram), np.int64)
-    live, at = np.arange(len(gram)), lowest
-    while len(live):
-        for probe in range(PROBES):
-            key = gram[live]
-            bit = (key >> np.uint64(56)) * np.uint64(FILTER_BYTES // SECTIONS * 8) + _bits(key, at, probe)
-            live = live[(bits[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        level[live] = at
-        at += 1
-    return np.where(level > 0, 1.5 * 2.0**level, 0.0)
+    return single, mix(before * np.uint64(0xD6E8FEB86659FD93) + single) | np.uint64(1), first
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte plane by byte plane, which compresses sorted and small ones well."""
+    return CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(CODEC.decompress(packed, n * 8, asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def _asked(bits: int, chunk: pa.Table) -> pa.Table:
+    """A chunk's distinct words and pairs by section, with their counts in its training texts."""
+    single, pair, first = _grams(chunk.column("text").combine_chunks())
+    trains = chunk.column("trains").to_numpy()
+    here = np.repeat(trains, np.diff(first))
+    gram, place = np.unique(np.concatenate([single, pair, [START]]), return_inverse=True)
+    n = np.bincount(place, np.concatenate([here, here, [trains.sum()]]), len(gram)).astype(np.int64)
+    edge = [*np.searchsorted(gram, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist(), len(gram)]
+    parts = [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
+    return pa.table({"chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(parts), pa.int64()),
+                     "section": pa.array(range(len(parts)), pa.int64()),
+                     "size": pa.array([p.stop - p.start for p in parts], pa.int64()),
+                     "grams": pa.array([_packed(gram[p]) for p in parts], pa.binary()),
+                     "counts": pa.array([_packed(n[p]) for p in parts], pa.binary())})
+
+
+def _answered(section: pa.Table) -> pa.Table:
+    """Total counts of what each chunk asked for, with the section's number of words and their sum."""
+    sizes = section.column("size").to_pylist()
+    gram, n = (np.concatenate([_unpacked(packed, size, kind) for packed, size in
+                               zip(section.column(name).to_pylist(), sizes, strict=True)])
+               for name, kind in (("grams", np.uint64), ("counts", np.int64)))
+    gram, place = np.unique(gram, return_inverse=True)
+    n = np.bincount(place, n, len(gram)).astype(np.int64)
+    words = n[(gram & np.uint64(1) == 0) & (n > 0)]
+    answers = np.split(n[place], np.cumsum(sizes)[:-1])
+    return pa.table({"chunk": section.column("chunk"), "section": section.column("section"),
+                     "size": section.column("size"), "counts": pa.array(map(_packed, answers), pa.binary()),
+                     "distinct": pa.array([len(words)] * len(sizes), pa.int64()),
+                     "total": pa.array([int(words.sum())] * len(sizes), pa.int64())})
+
+
+def _scored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of a chunk's texts from the answers of all sections."""
+    single, pair, first = _grams(chunk.column("text").combine_chunks())
+    rows = sorted(answers.to_pylist(), key=lambda row: row["section"])
+    n = np.concatenate([_unpacked(row["counts"], row["size"], np.int64) for row in rows])
+    total = sum(row["total"] for row in rows)
+    rest = total + sum(row["distinct"] for row in rows) + 1
+    _, place = np.unique(np.concatenate([single, pair, [START]]), return_inverse=True)
+    word, pairs, starts = np.split(n[place], [len(single), 2 * len(single)])
+    context = np.empty_like(word)
+    context[1:] = word[:-1]
+    context[first[:-1]] = starts
+    weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
+    chance = weight * pairs / np.maximum(context, 1) + (1 - weight) * (word + 1) / rest
+    known, base, score = (np.add.reduceat(x, first[:-1]) for x in (
+        (word > 0).astype(np.int64), np.log10((word + 1) / rest), np.log10(chance)))
+    return pa.table({"doc_id": chunk.column("doc_id"), "n_tokens": np.diff(first), "n_known": known,
+                     "train_tokens": np.full(len(known), total), "base_score": base, "score": score,
+                     }).filter(chunk.column("scored"))
+
+
+def _scores(texts: DataFrame) -> DataFrame:
+    """Scores of the rows of ``texts`` marked ``scored`` under those marked ``trains``."""
+    rows = stored(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "trains", "scored",
+                               F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"),
+                               F.monotonically_increasing_id().alias("row_id")), "texts")
+    size = rows.agg(F.sum("size")).first()[0] or 0
+    chunks = max(LEAST_CHUNKS, size // CHUNK_BYTES)
+    bits = max(LEAST_BITS, (size // SECTION_BYTES).bit_length())
+    dealt = rows.select(F.pmod(F.xxhash64("row_id"), F.lit(chunks)).alias("chunk"), "doc_id", "text", "trains", "scored")
+
+    def asked(chunk: pa.Table) -> pa.Table:
+        return _asked(bits, chunk)
+
+    answers = (dealt.groupBy("chunk")
+               .applyInArrow(asked, "chunk long, section long, size long, grams binary, counts binary")
+               .groupBy("section")
+               .applyInArrow(_answered, "chunk long, section long, size long, counts binary, distinct long, total long"))
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -126,44 +126,19 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Both need ``doc_id`` and ``text``.  Returns per row of ``docs``: ``doc_id``,
     ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``, ``base_score``
-    (add-one word model with exact counts) and ``score`` (word pairs interpolated
-    with single words, from the filter).  A NULL or empty text is its end alone.
-    Without training texts all scores rest on unseen words.
+    (add-one word model) and ``score`` (word pairs interpolated with single words).
+    A NULL or empty text is its end alone.  Without training texts all scores rest
+    on unseen words.  Words and pairs are told apart by 64-bit hashes.
     """
-    counts = stored(word_counts(training, fold_case=True).withColumns(
-        {"log_count": F.log10(F.col("n") + 1), "known": F.lit(1.0)}), "counts")
-    texts = training.count()
-    words = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
-    total = words["total"] + texts
-    rest = total + words["distinct"] + (texts > 0) + 1
-    bits, lowest = count_filter(training)
-    shared = docs.sparkSession.sparkContext.broadcast((bits, lowest))
-
-    def score(column: pa.Array) -> np.ndarray:
-        parts = []
-        for batch in steps(iter([pa.record_batch([column], ["text"])])):
-            single, before, pair, first = _grams(batch.column("text"))
-            one, place = np.unique(np.concatenate([single, before]), return_inverse=True)
-            one = looked_up(*shared.value, one)[place]
-            word, context = one[:len(single)], one[len(single):]
-            pairs = np.minimum(looked_up(*shared.value, pair), context)
-            weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
-            chance = weight * pairs / np.maximum(context, 1) + (1 - weight) * (word + 1) / rest
-            parts.append(np.diff(np.concatenate([[0.0], np.cumsum(np.log10(chance))])[first]))
-        return np.concatenate(parts) if parts else np.zeros(0)
-
-    sums = document_sums(docs, counts, ["log_count", "known"], fold_case=True, extra={"score": score})
-    tokens = F.col("n_words") + 1
-    return sums.select(
-        "doc_id", tokens.alias("n_tokens"), (F.col("known").cast("long") + int(texts > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_count") + F.log10(F.lit(texts + 1.0)) - tokens * F.log10(F.lit(float(rest)))).alias("base_score"),
-        "score")
+    def marked(df: DataFrame, trains: bool) -> DataFrame:
+        return df.select("doc_id", "text", F.lit(trains).alias("trains"), F.lit(not trains).alias("scored"))
+
+    return _scores(marked(docs, False).union(marked(training, True)))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of six sevenths of them; the rest are held out."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    return scored_documents(docs, docs.filter(~held_out)).select(
+    return _scores(docs.withColumns({"trains": ~held_out, "scored": F.lit(True)})).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

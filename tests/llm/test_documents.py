@@ -155,6 +155,21 @@ def test_model_beats_single_words_on_held_out_text(spark, docs, no_docs):
     assert language_model.scored_documents(docs, no_docs).filter("score <= 0").count() == docs.count()
 
 
+def test_model_counts_every_word_and_pair(spark, rows, docs):
+    training = [WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), t or "")) for _, t in rows]
+    single = Counter(w for words in training for w in [*words, None])
+    pairs = Counter(pair for words in training for pair in zip(["", *words], [*words, None], strict=True))
+    context = Counter(before for words in training for before in ["", *words])
+    rest = single.total() + len(single) + 1
+    expected = []
+    for (doc_id, _), words in zip(rows, training, strict=True):
+        steps = list(zip(["", *words], [*words, None], strict=True))
+        expected.append((doc_id or 0, len(steps), sum(np.log10((single[w] + 1) / rest) for _, w in steps), sum(
+            np.log10(0.5 * pairs[b, w] / context[b] + 0.5 * (single[w] + 1) / rest) for b, w in steps)))
+    found = [(r.doc_id or 0, r.n_known, r.base_score, r.score) for r in language_model.scored_documents(docs, docs).collect()]
+    assert np.allclose(sorted(found), sorted(expected))
+
+
 def test_stages_keep_the_columns(spark, docs, scratch_dir):
     spark.createDataFrame([(1, "some item that nobody repeats")], "item_id long, text string").write.parquet(
         f"{scratch_dir}/benchmark.parquet")
