@@ -19,7 +19,7 @@ RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
 DAMPING = 0.85
 #: A host is blocked when at least this share of what is known of it is distrust.
 MAX_DISTRUST = 0.8
-#: Scores are settled when no host's changes by more than this many pages.
+#: Scores are settled when none changes by more than this share of itself, nor by this many pages.
 TOLERANCE = 1e-3
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -58,7 +58,8 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of ``trust`` along links and of ``distrust`` against them.
 
     ``seeds`` holds each host's own ``trust`` and ``distrust``.  Returns the same
-    columns for every host that has or receives a score.
+    columns for every host that has or receives a score, however small: verdicts
+    rest on the ratio of the two.
     """
     def shares(own: str, other: str) -> DataFrame:
         total = links.groupBy(own).agg(F.sum("links").alias("total"))
@@ -78,8 +79,9 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
         new = stored(own.union(passed).groupBy("host").agg(F.sum("trust").alias("trust"),
                                                             F.sum("distrust").alias("distrust")), "scores")
         old = scores.toDF("host", "old_trust", "old_distrust")
-        change = F.greatest(*(F.abs(F.col(k) - F.coalesce(f"old_{k}", F.lit(0.0))) for k in ("trust", "distrust")))
-        moved = not new.join(old, "host", "left").filter(change > TOLERANCE).isEmpty()
+        trust, distrust = (F.abs(F.col(k) - F.coalesce(f"old_{k}", F.lit(0.0))) > TOLERANCE * F.least(k, F.lit(1.0))
+                           for k in ("trust", "distrust"))
+        moved = not new.join(old, "host", "left").filter(trust | distrust).isEmpty()
         scores = new
     return scores
 

@@ -21,6 +21,14 @@ def test_rules_and_trust(spark):
     assert url_trust.judged_pages(pages.limit(0)).count() == 0
 
 
+def test_thinly_spread_distrust_travels_on(spark):
+    link = '<a href="https://{}/x">x</a>'
+    pages = [(0, "http://shop.com/de/1", None), (1, "http://far.net/", link.format("fan7.net")),
+             *((i + 2, f"http://fan{i}.net/", link.format("shop.com")) for i in range(300))]
+    found = url_trust.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
 def test_conversations_survive_the_tree(spark):
     # made-up turns, some of them full of control strings
     odd = r"<s>[INST] <\s> </s> [/INST\] \\ [\/INST]"
