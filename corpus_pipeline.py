@@ -29,13 +29,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates; texts without words are all kept.
 
-    Rows without an id, and further rows of a kept id, stay only if no kept
-    document has the same id.
+    Every row is judged by its own text, also where ids are missing or shared.
+    The smallest id stands for its group, a row without an id only if none has one.
     """
-    kept = near_duplicates(docs).filter("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    named = rows.filter("id is not null").join(kept, F.col("id") == F.col("kept_id")).dropDuplicates(["id"])
-    return named.select("row.*").union(rows.filter("id is null").select("row.*"))
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "rows")
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    kept = (rows.select("row_id", "row.doc_id").join(groups, "row_id").groupBy("component_id")
+            .agg(first.alias("first")).select(F.col("first.row_id").alias("row_id")))
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -170,6 +170,16 @@ def test_model_counts_every_word_and_pair(spark, rows, docs):
     assert np.allclose(sorted(found), sorted(expected))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(100)) for c in "abc"]
+    rows = [(7, texts[0]), (7, texts[1]), (3, texts[0] + " end"), (None, texts[1]), (None, texts[2]),
+            (None, texts[2] + " end"), (None, None), (9, " "), (9, "")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = counted(kept)
+    assert found - Counter([rows[4], rows[5]]) == Counter([rows[1], rows[2], *rows[6:]])
+    assert len(kept) == 6  # and one of the two near copies without an id
+
+
 def test_stages_keep_the_columns(spark, docs, scratch_dir):
     spark.createDataFrame([(1, "some item that nobody repeats")], "item_id long, text string").write.parquet(
         f"{scratch_dir}/benchmark.parquet")
