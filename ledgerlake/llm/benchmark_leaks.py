@@ -3,7 +3,8 @@
 TF-IDF vectors of the items span a latent space, found by a randomised singular
 value decomposition.  Short passages of every document are projected into it and
 compared by cosine; likely pairs are checked for a long common subsequence of
-words and, where wording differs, for the item's answer.
+words and, where wording differs, for the item's answer.  Word-for-word copies
+are also found by the item's rarest word, however short the item.
 """
 
 from __future__ import annotations
@@ -42,13 +43,14 @@ LEAKS = T.ArrayType(T.StructType().add("item_id", T.LongType()).add("cosine", T.
 
 @dataclass
 class Items:
-    """One pass's benchmark items: word hashes, latent space and item vectors."""
+    """One pass's benchmark items: word hashes, latent space, item vectors and rarest words."""
 
     ids: list[int]
     words: list[np.ndarray]
     vocabulary: np.ndarray = field(init=False)
     weights: np.ndarray = field(init=False)
     vectors: np.ndarray = field(init=False)
+    rarest: np.ndarray = field(init=False)  # position in each item
 
     def __post_init__(self) -> None:
         self.vocabulary = np.unique(np.concatenate(self.words))
@@ -112,7 +114,8 @@ def _summed(items: DataFrame, found: Items, idf: np.ndarray, onto: np.ndarray) -
 
 
 def latent_space(items: DataFrame, found: Items, idf: np.ndarray) -> None:
-    """Fill in the word weights and item vectors by randomised SVD."""
+    """Fill in the rarest words, and the word weights and item vectors by randomised SVD."""
+    found.rarest = np.array([np.argmax(idf[np.searchsorted(found.vocabulary, w)]) for w in found.words])
     size = min(RANK + SPARE, len(found.vocabulary))
     start = np.random.default_rng(7).standard_normal((len(found.vocabulary), size))
     basis = np.linalg.qr(_summed(items, found, idf, start))[0]
@@ -134,6 +137,29 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(best[-1])
 
 
+def _copies(items: Items, first: np.ndarray, hashes: np.ndarray, here: np.ndarray,
+            at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, item and first word of every word-for-word copy; ``at`` are the vocabulary words ``here``."""
+    rarest = np.searchsorted(items.vocabulary, [w[i] for w, i in zip(items.words, items.rarest, strict=True)])
+    wanted = np.zeros(len(items.vocabulary), bool)
+    wanted[rarest] = True
+    here, at = here[wanted[at]], at[wanted[at]]
+    order = np.argsort(at, kind="stable")
+    here, at = here[order], at[order]
+    low, high = (np.searchsorted(at, rarest, side) for side in ("left", "right"))
+    for k in np.flatnonzero(high > low):
+        item, place = items.words[k], here[low[k]:high[k]]
+        text, start = np.searchsorted(first, place, "right") - 1, place - items.rarest[k]
+        same = (start >= first[text]) & (start + len(item) <= first[text + 1])
+        for i, word in enumerate(item):
+            text, start = text[same], start[same]
+            if not len(start):
+                break
+            same = hashes[start + i] == word
+        else:
+            yield from ((t, k, s) for t, s in zip(text[same].tolist(), start[same].tolist(), strict=True))
+
+
 def _leaks(items: Items, column: pa.Array) -> list[list[dict]]:
     words = folded_words(column)
     hashes = words.hashes()
@@ -163,6 +189,10 @@ def _leaks(items: Items, column: pa.Array) -> list[list[dict]]:
             answered = np.isin(item[-ANSWER:], near).mean() >= COPY
             if share >= COPY or share >= PARAPHRASE and answered:
                 out[text][items.ids[k]] = {"item_id": items.ids[k], "cosine": float(cosine[p, k]), "common": share}
+    for text, k, start in _copies(items, words.first, hashes, here, at):
+        if items.ids[k] not in out[text]:
+            cosine = float(passage[half[start]] @ items.vectors[k])
+            out[text][items.ids[k]] = {"item_id": items.ids[k], "cosine": cosine, "common": 1.0}
     return [list(found.values()) for found in out]
 
 

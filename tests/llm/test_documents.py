@@ -137,6 +137,15 @@ def test_copied_and_rephrased_items_are_found(spark, docs, no_docs):
     assert benchmark_leaks.with_leaks(no_docs, benchmark).count() == 0
 
 
+def test_copies_of_short_items_are_found(spark):
+    draw = np.random.default_rng(5)
+    items, before, after = ([" ".join(f"w{i}" for i in draw.integers(0, 80, n)) for _ in range(60)] for n in (7, 40, 40))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [(i, " ".join(parts)) for i, parts in enumerate(zip(before, items, after, strict=True))]
+    found = benchmark_leaks.with_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert all(r[0] in r[1] for r in found.selectExpr("row.doc_id", "leaks.item_id").collect())
+
+
 def test_model_beats_single_words_on_held_out_text(spark, docs, no_docs):
     draw = np.random.default_rng(3)
     step = {i: draw.integers(0, 200, 3) for i in range(200)}
