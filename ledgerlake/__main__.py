@@ -17,11 +17,11 @@ from ledgerlake.session import build_session
 
 
 def available_jobs() -> dict:
-    from ledgerlake.plans import bronze, gold, history, lakehouse, parts, snapshot
+    from ledgerlake.plans import assets, bronze, gold, history, lakehouse, parts, snapshot
     from ledgerlake.streaming import runs
 
     jobs = {}
-    for module in (parts, snapshot, history, bronze, lakehouse, gold, runs):
+    for module in (parts, snapshot, history, assets, bronze, lakehouse, gold, runs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

@@ -100,13 +100,10 @@ def clean_markets(records: DataFrame, keep_last_updated: bool = False) -> DataFr
             .withColumn("date", utc_date("ingestion_timestamp")))
 
 
-def type_tickers(records: DataFrame, quote: str = "USDT") -> DataFrame:
+def type_tickers(records: DataFrame, quote: str = "USDT", keep_close_time: bool = False) -> DataFrame:
     """Select, cast and rename the ticker fields: base symbol, decimal text
     read as numbers (unreadable text gives NULL), trade count and landing day."""
-    return _typed_tickers(records, quote)
-
-
-def _typed_tickers(records: DataFrame, quote: str) -> DataFrame:
+    extra = [F.col("closeTime")] if keep_close_time else []
     return records.select(
         normalize_symbol(strip_quote_suffix("symbol", quote)).alias("symbol"),
         parse_decimal("lastPrice").alias("binance_price_usd"),
@@ -115,19 +112,20 @@ def _typed_tickers(records: DataFrame, quote: str) -> DataFrame:
         parse_decimal("highPrice").alias("high_24h"),
         parse_decimal("lowPrice").alias("low_24h"),
         F.col("count").alias("num_trades_24h"),
+        *extra,
         F.col("ingestion_timestamp"),
         utc_date("ingestion_timestamp").alias("date"),
     )
 
 
-def clean_tickers(records: DataFrame, quote: str = "USDT") -> DataFrame:
+def clean_tickers(records: DataFrame, quote: str = "USDT", keep_close_time: bool = False) -> DataFrame:
     """Exchange tickers to the cleaned ticker table keyed by base symbol.
 
     Keeps pairs quoted in ``quote``, strips one trailing quote and upper-cases
     the rest, reads the decimal text fields (unreadable text gives NULL) and
     drops rows without a positive price.  Repeats stay.
     """
-    typed = type_tickers(filter_quote_pairs(records, quote), quote)
+    typed = type_tickers(filter_quote_pairs(records, quote), quote, keep_close_time)
     return typed.where(F.col("binance_price_usd") > 0)
 
 

@@ -45,16 +45,17 @@ def rank_by_market_cap(unified: DataFrame) -> DataFrame:
         "rank", "coin_id", "symbol", "name", "price_usd", "market_cap_usd")
 
 
-def top_coins(unified: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` largest assets by cap, ties included (so possibly more rows).
+def top_coins(unified: DataFrame, n: int = 20, per: tuple[str, ...] = ()) -> DataFrame:
+    """The ``n`` largest assets by cap, ties included (so possibly more rows), of the
+    whole table or of each value of the columns ``per``, which then lead the result.
 
     The filter sits right on the rank, so Spark plans a per-task
     ``WindowGroupLimit`` before the single-partition exchange: at most about
     ``n`` rows per task (plus ties) ever reach the final ranking task.
     """
     ranked = (unified.where(F.col("market_cap_usd").isNotNull())
-              .withColumn("rank", cap_rank()))
-    return ranked.where(F.col("rank") <= n).select(*TOP_COINS_COLUMNS)
+              .withColumn("rank", cap_rank(list(per))))
+    return ranked.where(F.col("rank") <= n).select(*per, *TOP_COINS_COLUMNS)
 
 
 def summary_aggregates(count_col: Column | None = None) -> list[Column]:
@@ -88,15 +89,20 @@ def market_sentiment(unified: DataFrame, as_of) -> DataFrame:
         *SENTIMENT_METRICS, "snapshot_timestamp")
 
 
+def asset_volatility(unified: DataFrame) -> DataFrame:
+    """Add ``volatility_pct``, the daily range relative to the low (2 decimals, NULL for
+    a zero low), to the assets with a high and a low."""
+    vol = F.round(range_pct("high_24h", "low_24h"), 2)
+    return unified.where(F.col("high_24h").isNotNull() & F.col("low_24h").isNotNull()).withColumn(
+        "volatility_pct", vol)
+
+
 def volatility_ranking(unified: DataFrame) -> DataFrame:
     """Assets with a high and a low, ordered by daily range relative to the low.
 
-    ``volatility_pct`` is rounded to 2 decimals and NULL for a zero low; NULLs
-    sort last, then symbol and name break ties.
+    A NULL range sorts last, then symbol and name break ties.
     """
-    vol = F.round(range_pct("high_24h", "low_24h"), 2)
-    return (unified.where(F.col("high_24h").isNotNull() & F.col("low_24h").isNotNull())
-            .withColumn("volatility_pct", vol).select(*VOLATILITY_COLUMNS)
+    return (asset_volatility(unified).select(*VOLATILITY_COLUMNS)
             .orderBy(F.col("volatility_pct").desc_nulls_last(), F.col("symbol").asc(),
                      F.col("name").asc()))
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import price_gap_pct
 from ledgerlake.operators.clean import CLEAN_MARKET_COLUMNS, TICKER_MEASURES
+from ledgerlake.operators.ordering import asof_backward
 
 # Leading or trailing white space (space, tab, line breaks, form feed, vertical tab).
 EDGE_WHITESPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
@@ -47,10 +48,36 @@ def unify_sources(markets: DataFrame, tickers: DataFrame, partitioned: bool = Fa
     """
     m = latest_snapshot(markets, partitioned=partitioned)
     t = latest_snapshot(tickers, partitioned=partitioned).select("symbol", *TICKER_MEASURES)
-    joined = m.join(t, on="symbol", how="left")
-    return joined.select(
-        *UNIFIED_COLUMNS[:-1],
-        F.round(price_gap_pct("price_usd", "binance_price_usd"), 4).alias("price_diff_pct"))
+    return m.join(t, on="symbol", how="left").select(*UNIFIED_COLUMNS[:-1], rounded_gap())
+
+
+def rounded_gap() -> Column:
+    """(price - exchange price) / price * 100 to 4 decimals, as ``price_diff_pct``."""
+    return F.round(price_gap_pct("price_usd", "binance_price_usd"), 4).alias("price_diff_pct")
+
+
+def unify_history(markets: DataFrame, tickers: DataFrame) -> DataFrame:
+    """What ``unify_sources`` would have given on every market date, from the cleaned
+    tables; ``ticker_date`` is the newest ticker date up to then, NULL if none.
+
+    A date takes each asset's last landed row and each symbol's last landed ticker (the
+    highest price of several), so repeats and extra polls never multiply rows, and later
+    dates never change an earlier one.
+    """
+    def last_landed(df: DataFrame, key: str, *then: str) -> DataFrame:
+        rest = [c for c in df.columns if c not in (key, "date", *then)]
+        newest = F.max(F.struct("ingestion_timestamp", *then, *[c for c in rest if c != "ingestion_timestamp"]))
+        return df.groupBy(key, "date").agg(newest.alias("r")).select(key, "date", "r.*")
+
+    m = last_landed(markets, "coin_id")
+    t = last_landed(tickers.select("symbol", "date", "ingestion_timestamp", *TICKER_MEASURES), "symbol",
+                    "binance_price_usd").drop("ingestion_timestamp").withColumnRenamed("date", "ticker_date")
+    # One row per date: the ticker date that each market date reads.
+    days = asof_backward(markets.select("date").distinct(), tickers.select(F.col("date").alias("ticker_date")).distinct(),
+                         [], "date", "ticker_date", [], slice_of=F.year)
+    dated = m.join(days.select("date", F.col("match.ticker_date").alias("ticker_date")), "date")
+    return dated.join(t, ["symbol", "ticker_date"], "left").select(
+        "ticker_date", *UNIFIED_COLUMNS[:-1], rounded_gap())
 
 
 def price_discrepancies(unified: DataFrame, threshold: float) -> DataFrame:

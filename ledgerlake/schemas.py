@@ -37,11 +37,16 @@ FEED_PAGES = _struct(
     ("page_id", L), ("feed", S), ("page", I), ("http_status", I), ("requested_at", TS),
     ("ingestion_timestamp", TS), ("payload", S))
 
+# Hourly polls of stable coins' last prices, one row per pair and poll.
+STABLE_TICKERS = _struct(("symbol", S), ("lastPrice", S), ("closeTime", TS), ("ingestion_timestamp", TS),
+                         ("source", S))
+
 LANDED_TABLES = {
     "market_records": MARKET_RECORDS,
     "ticker_records": TICKER_RECORDS,
     "global_payloads": GLOBAL_PAYLOADS,
     "feed_pages": FEED_PAGES,
+    "stable_tickers": STABLE_TICKERS,
 }
 
 # Fields read from one asset object of a market page.

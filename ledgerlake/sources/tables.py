@@ -38,6 +38,10 @@ def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "feed_pages")
 
 
+def stable_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "stable_tickers")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Read a lake table; with a schema, an empty or missing table still reads."""
@@ -70,17 +74,6 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[s
     return int(obs.get.get("rows", 0))
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                fmt: str = "parquet") -> int:
-    """Append ``df`` to a table; returns the number of rows written."""
-    observed, obs = _observed(df, "append_rows")
-    writer = observed.write.format(fmt).mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return int(obs.get.get("rows", 0))
-
-
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Overwrite a whole table; returns the number of rows written."""
     observed, obs = _observed(df, "replace_table")

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlake.session import build_session
 
-LANDED = ("market_records", "ticker_records", "global_payloads", "feed_pages")
+LANDED = ("market_records", "ticker_records", "global_payloads", "feed_pages", "stable_tickers")
 
 
 def data_root() -> str:
