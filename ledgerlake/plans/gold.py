@@ -3,6 +3,8 @@ snapshot, the three gold tables and the two quarantine tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.columns import utc_day_text
@@ -24,10 +26,12 @@ def top_coins(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return written_table(spark, snapshot.top_coins(spark, data_dir), path)
 
 
-def market_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the sentiment table with the one-row summary of today's snapshot."""
+def market_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     as_of: dt.datetime | None = None) -> DataFrame:
+    """Replace the sentiment table with the one-row summary of today's snapshot, stamped
+    ``as_of`` (UTC) or, without it, with the snapshot's newest landing time."""
     path = f"{lake_dir(spark, 'market_sentiment', out_dir)}/gold/market_sentiment"
-    return written_table(spark, snapshot.market_sentiment(spark, data_dir), path)
+    return written_table(spark, snapshot.market_sentiment(spark, data_dir, as_of), path)
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,7 @@ from ledgerlake.operators import clean, metrics, reconcile
 from ledgerlake.plans.bronze import BRONZE_PARTITIONS, SILVER_PARTITIONS
 from ledgerlake.plans.storage import lake_dir
 from ledgerlake.session import work_root
-from ledgerlake.sources import pages as page_parser
-from ledgerlake.sources import tables
+from ledgerlake.sources import keyed, pages as page_parser, tables
 from ledgerlake.sources.global_feed import ingest_global
 
 TABLE_PATHS = {
@@ -122,38 +121,19 @@ CURRENT_PRICE_COLUMNS = [c for c in clean.CLEAN_MARKET_COLUMNS if c not in
                                                              "ingestion_timestamp", "date"]
 
 
-#: Names a landing by its time, to the microsecond.
-LANDING_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
-
-
-def freshest_per_coin(candidates: DataFrame, *within: str) -> DataFrame:
-    """One row per coin (and value of the ``within`` columns): greatest last_updated (NULL earliest), then greatest
-    landing.  A max over a (last_updated, landing, row) struct combines map-side,
-    so a hot asset is reduced in every task before the shuffle."""
-    key = F.struct(F.coalesce(F.col("last_updated").isNotNull(), F.lit(False)).alias("has"),
-                   F.col("last_updated"), F.col("ingestion_timestamp"))
-    row = F.struct(*[F.col(c) for c in CURRENT_PRICE_COLUMNS])
-    return (candidates.groupBy("coin_id", *within).agg(F.max_by(row, key).alias("r"))
-            .select("r.*", *within))
-
-
 def upsert_current_prices(landing: DataFrame, table: str) -> int:
-    """Merge market landings into the current-price table at ``table``.
-
-    The table keeps each landing's freshest cleaned rows in a partition of its
-    own, and readers take the freshest row per coin.  A merge so writes only its
-    landings' rows, a repeated one replaces them with the same, and a late one
-    never hides a fresher record.  Returns the rows written.
-    """
+    """Merge market landings into the current-price table at ``table``, which has one row
+    per asset: the greatest last_updated (NULL earliest), then the greatest landing.  A
+    repeated landing changes nothing, a late one never hides a fresher record.  Returns
+    the rows written."""
     rows = clean.clean_markets(landing, keep_last_updated=True).select(*CURRENT_PRICE_COLUMNS)
-    marked = rows.withColumn("landing", F.date_format("ingestion_timestamp", LANDING_FORMAT))
-    return tables.write_partitions(freshest_per_coin(marked, "landing"), table, ("landing",))
+    newest = F.struct(F.col("last_updated").isNotNull(), F.col("last_updated"), F.col("ingestion_timestamp"))
+    return keyed.merge_rows(rows, table, ["coin_id"], newest)
 
 
 def read_current_prices(spark: SparkSession, table: str) -> DataFrame:
-    """The freshest record of every coin in the current-price table."""
-    schema = clean_schema_with_updates(spark).add("landing", "string")
-    return freshest_per_coin(tables.read_table(spark, table, schema))
+    """The current record of every asset."""
+    return keyed.read_rows(spark, table, clean_schema_with_updates(spark))
 
 
 def clean_schema_with_updates(spark: SparkSession):
@@ -195,7 +175,7 @@ def incremental_silver_load(spark: SparkSession, data_dir: str,
 
 
 def merge_current_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every market landing into the current-price table (newer landings
+    """Merge every market landing into the table of current prices (newer landings
     first, then older ones, then the newer ones again) and return its state."""
     table = f"{lake_dir(spark, 'merge_current_prices', out_dir)}/silver/current_prices"
     records = tables.market_records(spark, data_dir)

@@ -3,6 +3,8 @@ tables and the dashboard datasets."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ def rank_by_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rank_by_market_cap(unified(spark, data_dir))
 
 
-def market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row, stamped with the snapshot's newest landing time."""
-    return metrics.market_sentiment(unified(spark, data_dir), snapshot_time())
+def market_sentiment(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """One summary row, stamped ``as_of`` (UTC) or with the snapshot's newest landing time."""
+    return metrics.market_sentiment(unified(spark, data_dir), snapshot_time() if as_of is None else as_of)
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -668,7 +668,23 @@ counts AS (
     (SELECT count(*) FROM unified WHERE high_24h IS NOT NULL AND low_24h IS NOT NULL))
 SELECT table_name, row_count, table_name <> 'top_coins' OR row_count > 0 AS passed FROM counts"""
 
+LOAD_AUDIT = f"""WITH {BRONZE_CTE}, {RUN_UNIFIED_CTE},
+pages AS (
+  SELECT feed, CAST(ingestion_timestamp AS DATE) AS date, count(*) AS pages,
+         count(*) FILTER (page_id IN (SELECT page_id FROM ({BAD_PAGES_REPORT}))) AS skipped_pages
+  FROM feed_pages GROUP BY ALL),
+counts AS (
+  SELECT feed, CAST(ingestion_timestamp AS DATE) AS date, count(*) AS records, 0 AS loaded, 0 AS cleaned FROM els GROUP BY ALL
+  UNION ALL SELECT 'markets', CAST(ingestion_timestamp AS DATE), 0, count(*), 0 FROM bm GROUP BY ALL
+  UNION ALL SELECT 'ticker_24h', CAST(ingestion_timestamp AS DATE), 0, count(*), 0 FROM bt GROUP BY ALL
+  UNION ALL SELECT 'markets', date, 0, 0, count(*) FROM cm GROUP BY ALL
+  UNION ALL SELECT 'ticker_24h', date, 0, 0, count(*) FROM ct GROUP BY ALL)
+SELECT feed, date, pages, skipped_pages, CAST(coalesce(sum(records), 0) AS BIGINT) AS records,
+       CAST(coalesce(sum(loaded), 0) AS BIGINT) AS bronze_rows, CAST(coalesce(sum(cleaned), 0) AS BIGINT) AS cleaned_rows
+FROM pages LEFT JOIN counts USING (feed, date) GROUP BY ALL"""
+
 BY_QUERY = {
+    "load_audit": LOAD_AUDIT,
     "merge_current_prices": MERGE_CURRENT_PRICES,
     "daily_lakehouse_run": DAILY_LAKEHOUSE_RUN,
     "market_totals": MARKET_TOTALS,

@@ -11,6 +11,8 @@ landed since the last checkpoint, then stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,6 +54,14 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by=(),
     writer.start(path).awaitTermination()
 
 
+def run_to_tables(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch to ``write`` with its number, and wait for what has landed.
+    After a stop the unfinished batch comes again with the same number and rows, so
+    ``write`` must leave the same tables however often it is called."""
+    (df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def run_to_changelog(df: DataFrame, path: str, checkpoint: str, day_of: str,
                      fmt: str = "parquet") -> None:
     """Run an aggregation in ``update`` mode and keep, per micro-batch, only the
@@ -96,15 +106,6 @@ def dedupe_tickers_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["symbol", "ingestion_timestamp"])
 
 
-def latest_quote_per_pair(tickers: DataFrame) -> DataFrame:
-    """Per pair, the row with the greatest closeTime, then ingestion_timestamp."""
-    cols = tickers.columns
-    newest = F.max(F.struct("closeTime", "ingestion_timestamp", *[c for c in cols if c not in
-                                                                  ("closeTime", "ingestion_timestamp")]))
-    return tickers.groupBy("symbol").agg(newest.alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
 def minute_bars(tickers: DataFrame) -> DataFrame:
     """One-minute bars per pair by the exchange's window end time."""
     rows = (dedupe_tickers_stream(tickers)

@@ -13,12 +13,13 @@ committed are neither lost nor written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake import schemas
+from ledgerlake.plans.bronze import BRONZE_PARTITIONS
 from ledgerlake.plans.storage import lake_dir
-from ledgerlake.sources import pages as page_parser
-from ledgerlake.sources import tables
+from ledgerlake.sources import keyed, pages as page_parser, tables
 from ledgerlake.sources.global_feed import ingest_global
 from ledgerlake.streaming import jobs
 
@@ -26,6 +27,10 @@ from ledgerlake.streaming import jobs
 ALERT_WINDOW_MINUTES = 10
 ALERT_THRESHOLD_PCT = 5.0
 
+#: What each landed page gave bronze.
+PAGE_LEDGER = StructType([StructField("page_id", LongType()), StructField("feed", StringType()),
+                          StructField("ingestion_date", StringType()), StructField("records", LongType())])
+
 
 def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return jobs.read_stream(spark, f"{data_dir.rstrip('/')}/{name}*.parquet", schemas.LANDED_TABLES[name])
@@ -37,17 +42,25 @@ def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed pages to bronze market and ticker rows plus a per-page ledger of
-    the records each page contributed."""
+    the records each page contributed.
+
+    A micro-batch is parsed once and written to partitions of its own in all three
+    tables, so a batch that comes again after a stop replaces what it had written.
+    """
     lake = lake_dir(spark, "stream_ingest_pages", out_dir)
-    pages = _landed(spark, data_dir, "feed_pages")
-    jobs.run_to_files(page_parser.ingest_markets(pages), f"{lake}/bronze/coingecko_markets",
-                      f"{lake}/_checkpoints/markets", ("source", "ingestion_date"))
-    jobs.run_to_files(page_parser.ingest_tickers(pages), f"{lake}/bronze/binance_ticker",
-                      f"{lake}/_checkpoints/tickers", ("source", "ingestion_date"))
-    jobs.run_to_files(page_parser.page_record_counts(pages), f"{lake}/bronze/page_ledger",
-                      f"{lake}/_checkpoints/ledger")
-    return _read(spark, f"{lake}/bronze/page_ledger").select(
-        "page_id", "feed", "ingestion_date", "records")
+
+    def write(batch: DataFrame, number: int) -> None:
+        parsed = batch.persist()
+        try:
+            for name, rows, by in (("coingecko_markets", page_parser.market_rows(parsed), BRONZE_PARTITIONS),
+                                   ("binance_ticker", page_parser.ticker_rows(parsed), BRONZE_PARTITIONS),
+                                   ("page_ledger", page_parser.page_record_counts(parsed), ())):
+                tables.write_partitions(rows.withColumn("batch", F.lit(number)), f"{lake}/bronze/{name}", (*by, "batch"))
+        finally:
+            parsed.unpersist()
+
+    jobs.run_to_tables(page_parser.read_pages(_landed(spark, data_dir, "feed_pages")), write, f"{lake}/_checkpoints/pages")
+    return _read(spark, f"{lake}/bronze/page_ledger", PAGE_LEDGER).select(*PAGE_LEDGER.fieldNames())
 
 
 def resume_bronze_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,12 +107,14 @@ def stream_clean_tickers(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_latest_quote_upsert(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
-    lake = lake_dir(spark, "stream_latest_quote_upsert", out_dir)
-    jobs.use_disk_state(spark)
-    latest = jobs.latest_quote_per_pair(_landed(spark, data_dir, "ticker_records"))
-    jobs.run_to_changelog(latest, f"{lake}/silver/latest_quotes", f"{lake}/_checkpoints/latest", "closeTime")
-    return jobs.read_changelog(_read(spark, f"{lake}/silver/latest_quotes"), ["symbol"],
-                               schemas.TICKER_RECORDS.fieldNames())
+    """The newest ticker of every pair, merged into a table with one row per pair.  The
+    table itself decides what is newest, so the stream keeps no state."""
+    table = f"{lake_dir(spark, 'stream_latest_quote_upsert', out_dir)}/silver/latest_quotes"
+    newest = F.struct("closeTime", "ingestion_timestamp")
+    jobs.run_to_tables(_landed(spark, data_dir, "ticker_records"),
+                       lambda rows, number: keyed.merge_rows(rows, table, ["symbol"], newest),
+                       f"{table}_checkpoint")
+    return keyed.read_rows(spark, table, schemas.TICKER_RECORDS)
 
 
 def stream_pair_minute_bars(spark: SparkSession, data_dir: str,

@@ -21,24 +21,40 @@ def landed_pages(spark, bodies):
 
 # Bodies made up for these tests, some of them broken on purpose.
 BODIES = ['[{"id": "a", "symbol": "x"}]\n', '[{"id": "b"}] junk]', '["{text", {"id": 7, "name": "n"}]',
-          '{"error": 1} trailing', '{"error": 1}', "[]", '[{"id": "c"']
+          '{"error": 1} trailing', '{"error": 1}', "[]", '[{"id": "c"',
+          '[{"id": "d", "id": "e", "roi": {"x": 1, "x": 2}}, {"id": "f"}]', '[{"id": "g"}]] junk', "null",
+          '[{"id": "h"}], "end": 1, "v": [1', '["a\\\\", {"id": "i\\"", "ID": "k"}, "{\\"id\\": 1}"]', '{"a": 1, "a": 2}', " "]
 
 
 def test_only_objects_of_whole_documents_become_rows(spark):
     rows = pages.ingest_markets(landed_pages(spark, BODIES), with_page_id=True).collect()
-    assert sorted((r.page_id, r.id, r.symbol, r.name) for r in rows) == [(0, "a", "x", None), (2, None, None, "n")]
+    assert sorted((r.page_id, r.id, r.symbol, r.name) for r in rows) == [
+        (0, "a", "x", None), (2, None, None, "n"), (7, "e", None, None), (7, "f", None, None), (11, 'i"', None, None)]
 
 
 def test_reasons_of_bad_pages(spark):
     found = {r.page_id: r.reason for r in pages.bad_pages(landed_pages(spark, BODIES)).collect()}
-    assert found == {1: "invalid_json", 3: "invalid_json", 4: "not_array", 5: "empty", 6: "invalid_json"}
+    assert found == {1: "invalid_json", 3: "invalid_json", 4: "not_array", 5: "empty", 6: "invalid_json", 8: "invalid_json",
+                     9: "not_array", 10: "invalid_json", 12: "not_array", 13: "invalid_json"}
 
 
 def test_global_document_with_trailing_text_has_no_figures(spark):
     body = '{"data": {"active_cryptocurrencies": 5}}'
-    rows = spark.createDataFrame([(NOW, body), (NOW, body + " trailing")],
+    rows = spark.createDataFrame([(NOW, body + rest) for rest in ("", " trailing", "] x", "} x", ', {"data": {}}')],
                                  "ingestion_timestamp timestamp_ntz, payload string")
-    assert [r.active_cryptocurrencies for r in global_feed.ingest_global(rows).collect()] == [5, 0]
+    assert [r.active_cryptocurrencies for r in global_feed.ingest_global(rows).collect()] == [5, 0, 0, 0, 0]
+
+
+def test_types_of_fields_given_twice(spark):
+    found = pages.schema_drift_fields(landed_pages(spark, BODIES[7:8] * 2 + ['[{"id": 1, "id": "x", "n": 1.0, "b": null}]']))
+    assert {(r.field, r.json_type, r.elements) for r in found.collect()} == {
+        ("id", "string", 5), ("roi", "object", 2), ("id", "integer", 1), ("n", "number", 1), ("b", "null", 1)}
+
+
+def test_flat_columns_of_fields_that_differ_in_case_or_clash(spark):
+    rows = pages.flatten_pages(landed_pages(spark, ['[{"id": 1, "ID": 2, "feed": "f", "roi": {"x": 3, "X": 4}}]'])).collect()
+    assert [r.asDict() for r in rows] == [{"page_id": 0, "feed": "markets", "ingestion_timestamp": NOW, "ID": 2,
+                                           "feed_2": "f", "id_2": 1, "roi.X": 4, "roi.x_2": 3}]
 
 
 def test_only_decimal_text_is_a_number(spark):

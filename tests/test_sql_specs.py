@@ -14,6 +14,7 @@ from tests.compare import duckdb_rows, normalize, same_multiset
 from tests.conftest import data_root
 
 JOBS = {
+    "load_audit": bronze.load_audit,
     "merge_current_prices": lakehouse.merge_current_prices,
     "daily_lakehouse_run": lakehouse.daily_lakehouse_run,
     "market_totals": parts.market_totals,

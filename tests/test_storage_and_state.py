@@ -7,7 +7,8 @@ import os
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window, functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import clean
@@ -104,6 +105,16 @@ def test_daily_run_reports_all_tables_and_keeps_gold_on_failure(spark, scratch_d
     assert not os.path.exists(os.path.join(empty_lake, "gold", "top_coins"))
 
 
+def test_sentiment_carries_the_given_stamp_also_without_rows(spark, scratch_dir):
+    stamp = dt.datetime(2026, 4, 1, 12, 30)
+    rows = gold.market_sentiment(spark, os.path.join(data_root(), "sf0.001"), scratch_dir, stamp).collect()
+    assert [r.snapshot_timestamp for r in rows] == [stamp] and rows[0].total_coins_tracked > 0
+    for name in ("market_records", "ticker_records"):
+        spark.createDataFrame([], schemas.LANDED_TABLES[name]).write.parquet(f"{scratch_dir}/none/{name}.parquet")
+    rows = gold.market_sentiment(spark, f"{scratch_dir}/none", scratch_dir, stamp).collect()
+    assert [(r.snapshot_timestamp, r.total_coins_tracked) for r in rows] == [(stamp, 0)]
+
+
 def _files(folder):
     return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
 
@@ -144,8 +155,58 @@ def test_latest_quotes_keep_the_newest_row_over_restarts(spark, scratch_dir):
     for turn, part in enumerate(("pmod(hash(symbol, closeTime), 2) = 0", "pmod(hash(symbol, closeTime), 2) = 1")):
         records.where(part).write.parquet(os.path.join(landing, f"ticker_records-{turn}.parquet"))
         got = runs.stream_latest_quote_upsert(spark, landing, out)
-    ok, why = same_multiset(got.collect(), jobs.latest_quote_per_pair(records).collect())
+    newest = Window.partitionBy("symbol").orderBy(F.desc("closeTime"), F.desc("ingestion_timestamp"))
+    want = records.withColumn("n", F.row_number().over(newest)).where("n = 1").drop("n")
+    ok, why = same_multiset(got.collect(), want.collect())
+    assert ok, why
+    stored = spark.read.parquet(f"{out}/silver/latest_quotes")  # one row per key on disk, not only when read
+    assert stored.count() == records.select("symbol").distinct().count()
+
+
+@pytest.mark.parametrize("job, shown", [(runs.stream_ingest_pages, "bronze/coingecko_markets"),
+                                        (runs.stream_latest_quote_upsert, "silver/latest_quotes")])
+def test_stop_between_two_writes_neither_loses_nor_repeats(spark, scratch_dir, monkeypatch, job, shown):
+    data_dir = os.path.join(data_root(), "odd")
+    whole, halted = (os.path.join(scratch_dir, name) for name in ("whole", "halted"))
+    want = job(spark, data_dir, whole).collect()
+    write, calls = tables.write_partitions, []
+
+    def write_once(df, path, by, *rest):
+        if calls and job is runs.stream_ingest_pages:
+            raise OSError("stopped for the test")
+        calls.append(write(df, path, by, *rest))
+        if job is runs.stream_latest_quote_upsert:
+            raise OSError("stopped for the test")
+        return calls[-1]
+
+    monkeypatch.setattr(tables, "write_partitions", write_once)
+    with pytest.raises(StreamingQueryException):
+        job(spark, data_dir, halted)
+    monkeypatch.undo()
+    assert calls
+    ok, why = same_multiset(job(spark, data_dir, halted).collect(), want)
     assert ok, why
+    one, other = (spark.read.parquet(f"{lake}/{shown}").collect() for lake in (whole, halted))
+    ok, why = same_multiset(other, one)
+    assert ok, why
+
+
+def test_loading_a_day_again_replaces_its_audit(spark, scratch_dir):
+    pages = tables.feed_pages(spark, os.path.join(data_root(), "odd"))
+    bronze.audited_load(spark, pages, scratch_dir)
+
+    def audit():
+        return {(r.feed, r.date): (r.pages, r.records, r.bronze_rows, r.cleaned_rows)
+                for r in spark.read.parquet(f"{scratch_dir}/{bronze.AUDIT_PATH}").collect()}
+
+    before = audit()
+    feed, day = min(before)
+    again = pages.where((F.col("feed") == feed) & (F.to_date("ingestion_timestamp") == day))
+    twice = again.unionByName(again)
+    bronze.audited_load(spark, twice, scratch_dir)
+    after = audit()
+    assert after.pop((feed, day)) == tuple(2 * n for n in before.pop((feed, day)))
+    assert after == before
 
 
 def test_minute_bars_change_log_survives_restart_with_late_rows(spark, scratch_dir):
