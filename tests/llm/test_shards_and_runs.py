@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from ledgerlake.llm import periodic_runs, shards
+from ledgerlake.llm import periodic_runs, shards, spelling
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +90,48 @@ def test_shards_hold_the_mixture(spark, docs, no_docs, rows, monkeypatch):
     assert Counter(again) == Counter(found)
     assert Counter(r.row for r in shards.interleaved(docs, 3).collect()) == Counter(docs.selectExpr("struct(*) row").collect()[i].row for i in range(len(rows)))
     assert shards.interleaved(no_docs, 3).count() == 0
+
+
+LETTERS = re.compile("[a-zÀ-ÿ]+")
+
+
+def one_apart(a, b):
+    """Whether one letter inserted, deleted or replaced makes ``b`` of ``a``."""
+    short, long = sorted((a, b), key=len)
+    if a == b or len(long) - len(short) > 1:
+        return False
+    at = next((i for i, (x, y) in enumerate(zip(short, long, strict=False)) if x != y), len(short))
+    return short[at + (len(short) == len(long)):] == long[at + 1:]
+
+
+def test_words_are_counted(spark, docs, no_docs, rows):
+    found = spelling.word_counts(docs, min_letters=3, min_count=1).collect()
+    lower = [re.sub("[A-Z]", lambda c: c[0].lower(), t or "") for _, t in rows]
+    assert {r.word: r.n for r in found} == Counter(w for t in lower for w in LETTERS.findall(t) if len(w) > 2)
+    odd = spark.createDataFrame([("ÀÉÿa÷×B ΩabcdefghĀxyzabcd’Straßen",), (None,)], "text string")
+    assert {r.word for r in spelling.word_counts(odd, min_count=1).collect()} == {"ÀÉÿa÷×b", "abcdefgh", "xyzabcd", "straßen"}
+    assert spelling.document_spelling(no_docs).count() == 0
+
+
+def test_forms_equal_comparing_all_words(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "TASK_WORDS", 40)  # crowded halves are split
+    monkeypatch.setattr(spelling, "LOOKUP_WORDS", 30)
+    draw = random.Random(4)
+    words = {"".join(draw.choices("abé", k=draw.randint(2, 11))) for _ in range(500)}
+    for _ in range(200):  # many words with one ending or one beginning, and their misspellings
+        stem = "".join(draw.choices("abcdé", k=4))
+        words |= {stem + "ation", "inter" + stem, stem[1:] + "ation", "inter" + stem[:2] + "x" + stem[3:]}
+    words |= {"x" * 40, "x" * 41, "x" * 42, "aa", "aaa"}
+    n = {w: 10 ** draw.randint(0, 5) + draw.randint(0, 1) for w in sorted(words)}
+    near = {w: [v for v in words if one_apart(w, v)] for w in words}
+    form = {}
+    for w, others in near.items():
+        best = min(others, key=lambda v: (-n[v], v), default=None)
+        form[w] = best if best and n[best] >= 10 * n[w] else None
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    found = spelling.spelling_forms(spark.createDataFrame(list(n.items()), "word string, n long")).collect()
+    assert {tuple(r) for r in found} == {(w, n[w], len(near[w]), form[w], n.get(form[w]), root(w)) for w in words}
+    assert len(found) == len(words)
