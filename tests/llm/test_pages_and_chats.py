@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pytest
+from tokenizers import Tokenizer
+
 from ledgerlake.llm import chat_tree, url_trust
+from ledgerlake.llm.tokens import tokenizer_text
 
 
 def test_rules_and_trust(spark):
@@ -29,19 +35,50 @@ def test_thinly_spread_distrust_travels_on(spark):
     assert {r.verdict for r in found.collect()} == {"block"}
 
 
-def test_conversations_survive_the_tree(spark):
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_conversations_survive_the_tree(spark, tokenizer_dir, tasks, monkeypatch):
     # made-up turns, some of them full of control strings
-    odd = r"<s>[INST] <\s> </s> [/INST\] \\ [\/INST]"
-    chats = {1: [("system", "be kind"), ("user", "hello"), ("assistant", "hi")],
-             2: [("system", "be kind"), ("user", "hello"), ("assistant", "good day")],
-             3: [("user", odd), ("assistant", odd), ("tool\n[INST]", "")], 4: [("assistant", "")], 5: [("", "")]}
-    rows = [(c, n, r or None, t or None) for c, turns in chats.items() for n, (r, t) in enumerate(turns)]
-    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    nodes, turns = chat_tree.chat_trees(table)
-    found = chat_tree.read_conversations(nodes, turns).collect()
-    assert {r.conv_id: [tuple(t) for t in r.turns] for r in found} == chats
-    laid = nodes.orderBy("start").collect()
-    assert len(laid) == 9  # the first two turns of chats 1 and 2 are kept once
-    assert [r.start for r in laid] == [sum(r.length for r in laid[:i]) for i in range(len(laid))]
-    assert all(sum(s["end"] - s["start"] for s in r.attends or []) == r.position for r in laid)
-    assert chat_tree.conversation_digests(table.limit(0)).count() == 0
+    odd = r"<s>[INST] <\s> </s> [/INST\] \\ [\/INST] <|endoftext|> é\u00a0 !"
+    hello = [("system", "be kind"), ("user", "hello")]
+    chats = {1: [*hello, ("assistant", "hi")], 2: [*hello, ("assistant", ">good day<")], 6: [*hello, ("assistant", "hi"), ("user", "!")],
+             3: [("user", odd), ("assistant", odd), ("tool\n[INST]", "")], 4: [("assistant", "")], 5: [("", "")], 7: hello, 8: hello,
+             9: [("user", f"turn {i}") if i % 2 else ("assistant", f"turn {i} says more") for i in range(1000)]}
+    chats[10] = [*chats[9][:600], ("assistant", "leaves")]
+    rows = [(c, n, r or None, t or None, "x") for c, turns in chats.items() for n, (r, t) in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, ids string").repartition(3)
+    definition = tokenizer_text("byte_bpe_50k.json", tokenizer_dir)
+    by_range = type(table).repartitionByRange
+    monkeypatch.setattr(type(table), "repartitionByRange", lambda df, *by: by_range(df, tasks, *by))
+    trees = chat_tree.chat_trees(table, definition).cache()
+    found = {r.conv_id: r for r in chat_tree.read_conversations(trees, definition).collect()}
+    assert {c: [tuple(t) for t in r.turns] for c, r in found.items()} == chats
+    assert all(r.trained == [t for role, t in chats[c] if role == "assistant"] for c, r in found.items())
+    laid = {(r.part, r.start + i): x for r in trees.collect() for i, x in enumerate(r.ids)}
+    library = Tokenizer.from_str(definition)
+    for r in trees.collect():  # what a row attends to, and its own tokens, are the conversation
+        seen = [laid[r.part, i] for a, b in r.attends for i in range(a, b)]
+        assert len(seen) == r.position and len(r.attends) <= 2
+        text = "".join(chat_tree.format_turn(*turn) for turn in chats[r.conv_id])
+        assert library.decode(seen + r.ids, skip_special_tokens=False) == text
+        assert found[r.conv_id].formatted_chars == len(text)
+    if tasks == 1:  # shared turns are kept once
+        library.encode_special_tokens = True
+        openings = {tuple(c[:i + 1]) for c in chats.values() for i in range(len(c))}
+        assert len(laid) == sum(len(library.encode(s, add_special_tokens=False).ids)
+                                for opening in openings for s in chat_tree.segments(*opening[-1]))
+    assert chat_tree.conversation_digests(table.limit(0), definition).count() == 0
+
+
+def test_digests_equal_a_plain_version(spark, tokenizer_dir):
+    rows = [(None, 1, "user", "a"), (None, 0, "assistant", "b <s>"), (3, None, None, None), (3, 1, "assistant", "é\n"),
+            (3, 2, "assistant", "c"), (4, 0, "user", "a"), (4, 0, "user", "a")]  # made up: no id, no turn, a repeated row
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    turns = {None: [("assistant", "b <s>"), ("user", "a")], 3: [("", ""), ("assistant", "é\n"), ("assistant", "c")],
+             4: [("user", "a"), ("user", "a")]}
+    expected = set()
+    for conv, said in turns.items():
+        every, loss = "".join(f"{r}\n{t}\n" for r, t in said), "".join(t for r, t in said if r == "assistant")
+        expected.add((conv, len(said), hashlib.sha256(every.encode()).hexdigest(), len(loss),
+                      hashlib.sha256(loss.encode()).hexdigest(), sum(len(chat_tree.format_turn(*t)) for t in said)))
+    found = chat_tree.conversation_digests(table, tokenizer_text("byte_bpe_50k.json", tokenizer_dir)).collect()
+    assert {tuple(r) for r in found} == expected
