@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table
-from ledgerlake.llm.tokens import ENCODE_BYTES, encoder, ids_crc32, tokenizer_text
+from ledgerlake.llm.tokens import ENCODE_BYTES, checksums, encoder, tokenizer_text
 from ledgerlake.llm.words import lists, steps
 
 LENGTH = 2048
@@ -25,7 +25,7 @@ PIECE = LENGTH // 4
 #: Pieces that are balanced together.
 POOL = 2048
 END_ID = 1
-COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", "ids_crc32"]
 
 
 def _merge(a: list, b: list, count: int) -> list:
@@ -74,8 +74,8 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
     """Token pieces of all documents, each with its place in a sequence.
 
     Per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
-    ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence (gapless from 0)
-    and ``ids``.  A NULL or empty text is its end id alone; repeated rows and rows
+    ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence (gapless from 0),
+    ``ids`` and their checksum ``ids_crc32``.  A NULL or empty text is its end id alone; repeated rows and rows
     without an id are packed like all others.  Sequences never span tasks, so
     nothing is shuffled and a lost task is simply packed again.
     """
@@ -85,8 +85,8 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
         def rows(pieces: list) -> pa.RecordBatch:
             columns = list(zip(*(p[:6] for p in pieces), strict=True))
             first = np.cumsum([0, *columns[2]])
-            return pa.record_batch([*(pa.array(c, pa.int64()) for c in columns),
-                                    lists(np.concatenate([p[6] for p in pieces]), first, pa.int32())], COLUMNS)
+            ids = lists(np.concatenate([p[6] for p in pieces]), first, pa.int32())
+            return pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), ids, checksums(ids)], COLUMNS)
 
         def settled() -> pa.RecordBatch:
             nonlocal sequence
@@ -119,11 +119,11 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
             yield settled()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        packed, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>")
+        packed, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>, "
+        "ids_crc32 long")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
     pieces = packed_sequences(corpus_table(spark, data_dir, "documents"), tokenizer_text("byte_bpe_50k.json"))
-    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

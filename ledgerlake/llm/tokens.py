@@ -26,6 +26,8 @@ from ledgerlake.llm.words import SPACE, text_bytes
 WIDE_BLANKS = "[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Bytes of pieces, their ids and places that one worker remembers, and of its longest piece.
 REMEMBERED_BYTES, LONG_PIECE = 24 << 20, 64
+#: Occurrences in one step that count as meeting a piece again.
+FREQUENT = 8
 #: Text bytes encoded in one step: fewer, larger steps repeat fewer pieces.
 ENCODE_BYTES = 1 << 22
 #: Pieces given to the tokenizer at once; its results take a kilobyte each.
@@ -81,7 +83,7 @@ class Encoder:
 
     def _forget(self, before: int) -> None:
         """Drop long pieces added since there were ``before``, and when the memory is full all
-        that were met in one step only."""
+        that were rare in one step and not met in another."""
         long = pc.greater(pc.binary_length(self.known), LONG_PIECE).to_numpy(zero_copy_only=False)
         full = self.known.nbytes + self.ids.nbytes + self.starts.nbytes > REMEMBERED_BYTES
         if not full and not long[before:].any():
@@ -136,7 +138,9 @@ class Encoder:
         if new.true_count:
             code[new.to_numpy(zero_copy_only=False)] = before + np.arange(new.true_count)
             self._add(pieces.dictionary.filter(new))
-        code = code[pieces.indices.to_numpy()]
+        place = pieces.indices.to_numpy()
+        self.met_again[code[np.bincount(place, minlength=len(code)) >= FREQUENT]] = True
+        code = code[place]
         size = self.starts[code + 1] - self.starts[code]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.starts[code] - ends[:-1], size) + np.arange(ends[-1])]

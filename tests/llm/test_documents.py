@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,6 +22,7 @@ from ledgerlake.llm import (
     repeated_passages,
     token_counts,
     token_files,
+    tokens,
 )
 from ledgerlake.llm.tokens import tokenizer_text
 
@@ -197,3 +201,38 @@ def test_stages_keep_the_columns(spark, docs, scratch_dir):
         kept = stage(spark, kept, scratch_dir)
         assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} >= {3, 4, 15}
+
+
+def test_stages_delete_working_tables_that_nobody_reads(spark, docs, scratch_dir):
+    kept = corpus_pipeline.one_of_each_group(spark, docs, scratch_dir)
+    made = [path.removeprefix("file:") for path in corpus_pipeline._working]
+    assert made and all(map(os.path.exists, made))
+    cut = corpus_pipeline.new_passages(spark, kept, scratch_dir)  # still reads them
+    assert cut.count() and any(map(os.path.exists, made))
+    cut.write.parquet(f"{scratch_dir}/cut")
+    corpus_pipeline.good_documents(spark, spark.read.parquet(f"{scratch_dir}/cut"), scratch_dir).count()
+    assert not any(map(os.path.exists, made))
+
+
+def test_long_pieces_are_not_remembered(tokenizer_dir, monkeypatch):
+    encoder = tokens.Encoder(tokenizer_text("byte_bpe_50k.json", tokenizer_dir))
+    wide = pa.array([f"a b word{i} " * 50 + "x" * 4000 + str(i) for i in range(50)])  # with a non-breaking space
+    first, again = encoder.ids_of(wide), encoder.ids_of(wide)
+    assert all(np.array_equal(a, b) for a, b in zip(first, again, strict=True))
+    assert encoder.known.nbytes < 5000 and max(map(len, encoder.known.to_pylist())) <= tokens.LONG_PIECE
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10_000)
+    for start in range(0, 5000, 500):
+        encoder.ids_of(pa.array([" ".join(f"common new{i}" for i in range(start, start + 500))]))
+        assert encoder.known.nbytes < 20_000
+    assert " common" in encoder.known.to_pylist()
+
+
+def test_packed_pieces_are_those_of_their_document(docs, rows, tokenizer_dir):
+    definition = tokenizer_text("byte_bpe_50k.json", tokenizer_dir)
+    library = Tokenizer.from_str(definition)
+    ids = defaultdict(list)
+    for i, t in rows:
+        ids[i].append([*library.encode(t or "", add_special_tokens=False).ids, 1])
+    for r in packing.packed_sequences(docs, definition).collect():
+        piece = [i for i in ids[r.doc_id] if i[r.start:r.start + r.length] == r.ids and len(i) == r.doc_tokens]
+        assert piece and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
