@@ -51,7 +51,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(path)
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))  # one row per file
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    return (files.join(totals.select("part", before.alias("before")), "part")
+    return (files.join(F.broadcast(totals.select("part", before.alias("before"))), "part")
             .select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"))
 
 
