@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, data_dir)`` and,
-but for the last, returns the columns of ``docs`` for the documents it keeps.
+but for the last, returns the columns of ``docs`` for the documents it keeps.  Store a
+stage's result before the next stage begins: that one deletes the working tables that the
+stages before it made, unless its ``docs`` still read them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +19,36 @@ from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import packed_sequences
 from ledgerlake.llm.quality import judged_documents
 from ledgerlake.llm.repeated_passages import without_repeated_passages
-from ledgerlake.llm.storage import corpus_table, stored
+from ledgerlake.llm.storage import corpus_table, recorded, stored, without_unread
 from ledgerlake.llm.tokens import tokenizer_text
 
 #: Shortest passage, in words, that is cut from all documents but the first.
 PASSAGE_WORDS = 50
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Folders of the working tables that stages have made and no later stage has deleted.
+_working: list[str] = []
+
+
+def tidy(stage: Stage) -> Stage:
+    """The stage, which first deletes what earlier ones no longer need."""
+    @wraps(stage)
+    def after_others(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        _working[:] = without_unread(spark, _working, docs)
+        with recorded(_working):
+            return stage(spark, docs, data_dir)
+
+    return after_others
+
+
+@tidy
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from acceptable domains."""
     return judged_documents(docs).filter("kept").select("row.*")
 
 
+@tidy
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates; texts without words are all kept.
 
@@ -41,6 +64,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
+@tidy
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those with nothing left go."""
     cut = without_repeated_passages(docs, PASSAGE_WORDS).filter("n_words = 0 or n_removed < n_words")
@@ -48,11 +72,13 @@ def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return cut.withColumn("row", F.col("row").withField("text", text)).select("row.*")
 
 
+@tidy
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
     return with_leaks(docs, corpus_table(spark, data_dir, "benchmark")).filter(F.size("leaks") == 0).select("row.*")
 
 
+@tidy
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces of all documents, placed in sequences of 2048."""
     return packed_sequences(docs, tokenizer_text("byte_bpe_50k.json"))
