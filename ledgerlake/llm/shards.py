@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import corpus_table, stored
+from ledgerlake.llm.storage import corpus_table
 from ledgerlake.session import new_run_dir
 
 SHARDS = 8
 SEED = 17
 #: Rows that one window sorts, on average.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 20_000
+#: Shards are written once and read for many epochs.
+FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
 
 def numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -49,7 +51,7 @@ def interleaved(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Data
     drawn = rows.withColumn("part", F.floor((F.col("draw") / F.lit(2.0**64) + 0.5) * slices))
     shuffled = numbered(drawn, ["stratum"], ["draw"])
     at = (2 * F.col("place") + 1) / (2 * F.col("of"))
-    spread = stored(shuffled.select("row", "draw", at.alias("at"), F.floor(at * slices).alias("part")), "spread")
+    spread = shuffled.select("row", "draw", at.alias("at"), F.floor(at * slices).alias("part"))
     ordered = numbered(spread, [], ["at", "draw"])
     shard = F.floor(F.col("place") * shards / F.col("of")).cast("int")
     return ordered.withColumn("shard", shard).select(
@@ -59,7 +61,7 @@ def interleaved(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Data
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = SEED) -> None:
     """Write ``docs`` as Parquet, a folder per shard with its rows in the order of ``slot``."""
     placed = interleaved(docs, shards, seed)
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").options(**FORMAT).parquet(path)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
