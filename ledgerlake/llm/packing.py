@@ -117,6 +117,7 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
                 yield rows(full)
         if pool:
             yield settled()
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         packed, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>, "

@@ -105,7 +105,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     has no words and fails.  Repeated rows are judged alike.  A document without
     a ``source`` is judged on its own figures only.
     """
-    rows = measured(docs)
+    rows = stored(measured(docs), "figures")  # they cost far more than the copy
     rates = domain_rates(rows).withColumnRenamed("domain", "of_domain")
     return rows.join(rates, F.col("domain") == F.col("of_domain"), "left").drop("of_domain").withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("domain_rate", F.lit(0.0)) < MAX_DOMAIN_RATE))
