@@ -1,40 +1,53 @@
-"""Scoring texts with a word-pair model that knows the exact count of every word and pair.
+"""Scoring texts with a word-pair model kept in a log-frequency Bloom filter.
 
-The counts are too many to send to every worker.  Texts are dealt into chunks; a
-chunk sends its distinct words and pairs to the sections that count them, and each
-section answers with their totals over the whole corpus.
+The filter holds each word pair once per power of two that its count reaches, from
+one up.  A lookup probes level by level until one is missing, so a few bits per
+entry answer with the count's magnitude.  Words keep exact counts.
+
+The model is a table that grows with the corpus, dealt into sections by hash.  Its
+upper levels, as many as fit a fixed size, are broadcast and settle the frequent
+words and pairs where the text is read; only rarer ones are looked up in their sections.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table, stored
-from ledgerlake.llm.words import find_words, mix
+from ledgerlake.llm.words import find_words, lists, mix, steps
 
-#: Text bytes per chunk and per section; both grow in number with the corpus, not in size.
-CHUNK_BYTES, SECTION_BYTES = 8 << 20, 16 << 20
-#: Fewest chunks, and fewest sections as a power of two, so that small corpora spread over tasks too.
-LEAST_CHUNKS, LEAST_BITS = 64, 6
+#: Text bytes counted or scored in one step, and training text per section of the model.
+CHUNK_BYTES, SECTION_BYTES = 8 << 20, 32 << 20
+#: Fewest sections, as a power of two, so that small corpora spread over tasks too.
+LEAST_BITS = 6
+#: Most bytes of exact word counts and of filter levels that are sent to every worker.
+WORDS_SENT, LEVELS_SENT = 32 << 20, 64 << 20
+#: Filter bits and probes per pair on the lowest level.  Each level adds two bits and a
+#: probe: a false answer there would be off by more, and half as many pairs reach it.
+BITS, PROBES = 10, 4
 #: Weight of the word pair against the single word.
 PAIR_WEIGHT = 0.5
-#: Stand for the start and the end of a text.  Words and the end have even hashes, all else odd ones.
-START, END = np.uint64(0x452821E638D01377), np.uint64(0xBE5466CF34E90C6C)
+#: Stand for the start and the end of a text.  These and words have even hashes, pairs odd ones.
+START, END = np.uint64(0x452821E638D01376), np.uint64(0xBE5466CF34E90C6C)
 CODEC = pa.Codec("zstd", compression_level=1)
+MODEL = "section long, pairs boolean, level int, n long, total long, data binary"
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each text's words and closing end, and of the pairs with the word before."""
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's words and closing end, of the word before, and of both as a pair."""
     words = find_words(column)
     single = np.insert(words.hashes(fold_case=True) & ~np.uint64(1), words.first[1:], END)
     first = words.first + np.arange(len(words.first))
     before = np.empty_like(single)
     before[1:] = single[:-1]
     before[first[:-1]] = START
-    return single, mix(before * np.uint64(0xD6E8FEB86659FD93) + single) | np.uint64(1), first
+    return single, before, mix(before * np.uint64(0xD6E8FEB86659FD93) + single) | np.uint64(1), first
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -42,83 +55,171 @@ def _packed(values: np.ndarray) -> bytes:
     return CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), asbytes=True)
 
 
-def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(CODEC.decompress(packed, n * 8, asbytes=True), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
-
-
-def _asked(bits: int, chunk: pa.Table) -> pa.Table:
-    """A chunk's distinct words and pairs by section, with their counts in its training texts."""
-    single, pair, first = _grams(chunk.column("text").combine_chunks())
-    trains = chunk.column("trains").to_numpy()
-    here = np.repeat(trains, np.diff(first))
-    gram, place = np.unique(np.concatenate([single, pair, [START]]), return_inverse=True)
-    n = np.bincount(place, np.concatenate([here, here, [trains.sum()]]), len(gram)).astype(np.int64)
-    edge = [*np.searchsorted(gram, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist(), len(gram)]
-    parts = [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
-    return pa.table({"chunk": pa.array([chunk.column("chunk")[0].as_py()] * len(parts), pa.int64()),
-                     "section": pa.array(range(len(parts)), pa.int64()),
-                     "size": pa.array([p.stop - p.start for p in parts], pa.int64()),
-                     "grams": pa.array([_packed(gram[p]) for p in parts], pa.binary()),
-                     "counts": pa.array([_packed(n[p]) for p in parts], pa.binary())})
-
-
-def _answered(section: pa.Table) -> pa.Table:
-    """Total counts of what each chunk asked for, with the section's number of words and their sum."""
-    sizes = section.column("size").to_pylist()
-    gram, n = (np.concatenate([_unpacked(packed, size, kind) for packed, size in
-                               zip(section.column(name).to_pylist(), sizes, strict=True)])
-               for name, kind in (("grams", np.uint64), ("counts", np.int64)))
-    gram, place = np.unique(gram, return_inverse=True)
-    n = np.bincount(place, n, len(gram)).astype(np.int64)
-    words = n[(gram & np.uint64(1) == 0) & (n > 0)]
-    answers = np.split(n[place], np.cumsum(sizes)[:-1])
-    return pa.table({"chunk": section.column("chunk"), "section": section.column("section"),
-                     "size": section.column("size"), "counts": pa.array(map(_packed, answers), pa.binary()),
-                     "distinct": pa.array([len(words)] * len(sizes), pa.int64()),
-                     "total": pa.array([int(words.sum())] * len(sizes), pa.int64())})
-
-
-def _scored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    """Scores of a chunk's texts from the answers of all sections."""
-    single, pair, first = _grams(chunk.column("text").combine_chunks())
-    rows = sorted(answers.to_pylist(), key=lambda row: row["section"])
-    n = np.concatenate([_unpacked(row["counts"], row["size"], np.int64) for row in rows])
-    total = sum(row["total"] for row in rows)
-    rest = total + sum(row["distinct"] for row in rows) + 1
-    _, place = np.unique(np.concatenate([single, pair, [START]]), return_inverse=True)
-    word, pairs, starts = np.split(n[place], [len(single), 2 * len(single)])
-    context = np.empty_like(word)
-    context[1:] = word[:-1]
-    context[first[:-1]] = starts
-    weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
-    chance = weight * pairs / np.maximum(context, 1) + (1 - weight) * (word + 1) / rest
-    known, base, score = (np.add.reduceat(x, first[:-1]) for x in (
-        (word > 0).astype(np.int64), np.log10((word + 1) / rest), np.log10(chance)))
-    return pa.table({"doc_id": chunk.column("doc_id"), "n_tokens": np.diff(first), "n_known": known,
-                     "train_tokens": np.full(len(known), total), "base_score": base, "score": score,
-                     }).filter(chunk.column("scored"))
-
-
-def _scores(texts: DataFrame) -> DataFrame:
-    """Scores of the rows of ``texts`` marked ``scored`` under those marked ``trains``."""
-    rows = stored(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "trains", "scored",
-                               F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"),
-                               F.monotonically_increasing_id().alias("row_id")), "texts")
-    size = rows.agg(F.sum("size")).first()[0] or 0
-    chunks = max(LEAST_CHUNKS, size // CHUNK_BYTES)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(np.uint64)
+
+
+def _counted(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words, pairs and starts in a step's texts, packed by the sections they occur in."""
+    for batch in steps(batches, size=CHUNK_BYTES):
+        single, _, pair, first = _grams(batch.column("text"))
+        gram, n = np.unique(np.concatenate([single, pair, np.full(len(first) - 1, START)]), return_counts=True)
+        section, at = np.unique(gram >> np.uint64(64 - bits), return_index=True)
+        edge = [*at.tolist(), len(gram)]
+        parts = [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
+        yield pa.record_batch(
+            [pa.array(section.astype(np.int64)), pa.array([p.stop - p.start for p in parts], pa.int64()),
+             pa.array([_packed(gram[p]) for p in parts], pa.binary()),
+             pa.array([_packed(n[p]) for p in parts], pa.binary())], ["section", "size", "grams", "counts"])
+
+
+def _bit(gram: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
+    """Position of an entry's ``probe``-th bit among ``size`` (under 2**32) of its level."""
+    key = mix(gram + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64))
+    key = (key + np.uint64(probe) * (key >> np.uint64(32) | np.uint64(1))) & np.uint64(0xFFFFFFFF)
+    return (key * np.asarray(size, np.uint64)) >> np.uint64(32)
+
+
+def _modelled(group: pa.Table) -> pa.Table:
+    """A section's part of the model: per magnitude its words with their counts, per level its pairs' bits."""
+    rows = group.to_pylist()
+    gram, place = np.unique(np.concatenate([_unpacked(r["grams"], r["size"]) for r in rows]), return_inverse=True)
+    n = np.bincount(place, np.concatenate([_unpacked(r["counts"], r["size"]) for r in rows])).astype(np.int64)
+    level, pair, out = np.log2(n).astype(np.int64), gram & np.uint64(1) == 1, []
+    for k in range(int(level.max()) + 1):
+        word = ~pair & (level == k)
+        out.append((False, k, int(word.sum()), int(n[word].sum()),
+                    np.concatenate([gram[word], n[word].view(np.uint64)]).tobytes()))
+        entries = gram[pair & (level >= k)]
+        if len(entries):
+            bits = np.zeros((len(entries) * (BITS + 2 * k) + 63) // 64 * 64, bool)
+            for probe in range(PROBES + k):
+                bits[_bit(entries, k, probe, len(bits))] = True
+            out.append((True, k, len(entries), 0, np.packbits(bits, bitorder="little").tobytes()))
+    columns = [[rows[0]["section"]] * len(out), *map(list, zip(*out, strict=True))]
+    kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                    ["section", "pairs", "level", "n", "total", "data"])
+
+
+def count_model(training: DataFrame) -> tuple[DataFrame, int]:
+    """Counts of all words and word pairs in ``text``, as a stored table, and the bits that tell its sections.
+
+    A row is a section's words with counts from ``2**level`` to twice that (``data``
+    holds their hashes, then their counts), or its filter for pairs that occur
+    ``2**level`` times or more.
+    """
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(LEAST_BITS, (size // SECTION_BYTES).bit_length())
-    dealt = rows.select(F.pmod(F.xxhash64("row_id"), F.lit(chunks)).alias("chunk"), "doc_id", "text", "trains", "scored")
+    counted = training.select("text").mapInArrow(
+        partial(_counted, bits), "section long, size long, grams binary, counts binary")
+    return stored(counted.groupBy("section").applyInArrow(_modelled, MODEL), "model"), bits
+
+
+class Lookup:
+    """Counts from some rows of the model: all levels from ``words_from`` and ``pairs_from`` up."""
+
+    def __init__(self, rows: pa.Table, bits: int, words_from: int = 0, pairs_from: int = 0) -> None:
+        self.bits, self.words_from, self.pairs_from = bits, words_from, pairs_from
+        words, levels = [np.zeros((2, 0), np.uint64)], {}
+        for row in rows.to_pylist():
+            if row["pairs"]:
+                levels.setdefault(row["level"], []).append((row["section"], np.frombuffer(row["data"], np.uint8)))
+            else:
+                words.append(np.frombuffer(row["data"], np.uint64).reshape(2, -1))
+        known = np.concatenate(words, axis=1)
+        self.word, self.n = known[:, np.argsort(known[0])]
+        self.levels = {}
+        for level, parts in levels.items():
+            parts.sort(key=lambda part: part[0])
+            ends = np.cumsum([len(data) for _, data in parts])
+            self.levels[level] = (np.array([section for section, _ in parts], np.uint64),
+                                  np.concatenate([[0], ends]).astype(np.uint64) * np.uint64(8),
+                                  np.concatenate([data for _, data in parts]))
 
-    def asked(chunk: pa.Table) -> pa.Table:
-        return _asked(bits, chunk)
+    def words(self, gram: np.ndarray) -> np.ndarray:
+        """Exact counts; below the lowest level 0 if that is all there is, else -1."""
+        at = np.minimum(np.searchsorted(self.word, gram), max(len(self.word) - 1, 0))
+        missing = -1.0 if self.words_from else 0.0
+        return np.where(self.word[at] == gram, self.n[at], missing) if len(self.word) else np.full(len(gram), missing)
 
-    answers = (dealt.groupBy("chunk")
-               .applyInArrow(asked, "chunk long, section long, size long, grams binary, counts binary")
-               .groupBy("section")
-               .applyInArrow(_answered, "chunk long, section long, size long, counts binary, distinct long, total long"))
-    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def pairs(self, gram: np.ndarray) -> np.ndarray:
+        """Counts to the nearest magnitude; below the lowest level as for words."""
+        reached, live, level = np.full(len(gram), -1), np.arange(len(gram)), self.pairs_from
+        while len(live) and level in self.levels:
+            sections, start, data = self.levels[level]
+            section = gram[live] >> np.uint64(64 - self.bits)
+            at = np.minimum(np.searchsorted(sections, section), len(sections) - 1)
+            here = sections[at] == section
+            live, at = live[here], at[here]
+            for probe in range(PROBES + level):
+                bit = start[at] + _bit(gram[live], level, probe, start[at + 1] - start[at])
+                here = data[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+                live, at = live[here], at[here]
+            reached[live] = level
+            level += 1
+        # counts fall off, so that the mean of a magnitude lies below its middle
+        found = np.where(reached > 0, 1.4 * 2.0**reached, 1.0)
+        return np.where(reached >= 0, found, -1.0 if self.pairs_from else 0.0)
+
+
+def _chances(word: np.ndarray, context: np.ndarray, pair: np.ndarray, rest: int) -> tuple[np.ndarray, ...]:
+    """Per token whether its word is known, and its log10 probability by words alone and with pairs."""
+    weight = np.where(context > 0, PAIR_WEIGHT, 0.0)
+    alone = (word + 1) / rest
+    both = weight * np.minimum(pair, context) / np.maximum(context, 1) + (1 - weight) * alone
+    return (word > 0).astype(float), np.log10(alone), np.log10(both)
+
+
+LOOKED = ("doc_id array<long>, n_tokens array<long>, known array<double>, base array<double>, score array<double>, "
+          "open array<int>, places array<int>, grams array<long>")
+
+
+def _looked(shared, rest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over the tokens that the broadcast levels settle, and what the others (``open``) must look up."""
+    for batch in steps(batches, size=CHUNK_BYTES):
+        single, before, pair, first = _grams(batch.column("text"))
+        gram, place = np.unique(np.concatenate([single, before, pair]), return_inverse=True)
+        odd, n = gram & np.uint64(1) == 1, np.empty(len(gram))
+        n[odd], n[~odd] = shared.value.pairs(gram[odd]), shared.value.words(gram[~odd])
+        counts = n[place].reshape(3, -1)
+        settled = (counts >= 0).all(axis=0)
+        owner = np.repeat(np.arange(len(batch)), np.diff(first))
+        sums = [np.bincount(owner[settled], x, len(batch)) for x in _chances(*counts[:, settled], rest)]
+        asked, place = np.unique(place.reshape(3, -1)[:, ~settled], return_inverse=True)
+        flat = [(batch.column("doc_id"), pa.int64()), (np.diff(first), pa.int64()), *((s, pa.float64()) for s in sums),
+                (owner[~settled], pa.int32()), (place.reshape(-1), pa.int32()), (gram[asked].view(np.int64), pa.int64())]
+        yield pa.record_batch([lists(values, np.array([0, len(values)]), kind) for values, kind in flat],
+                              [field.split()[0] for field in LOOKED.split(", ")])
+
+
+def _answered(bits: int, asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Counts of what was asked of one section."""
+    gram = asked.column("gram").to_numpy().view(np.uint64)
+    odd, n, lookup = gram & np.uint64(1) == 1, np.empty(len(gram)), Lookup(model if len(gram) else model[:0], bits)
+    n[odd], n[~odd] = lookup.pairs(gram[odd]), lookup.words(gram[~odd])
+    return pa.table({"chunk": asked.column("chunk"), "gram": asked.column("gram"), "n": n})
+
+
+def _summed(rest: int, total: int, looked: pa.Table, answers: pa.Table) -> pa.Table:
+    """Figures of a step's documents, with the answers for their open tokens."""
+    column = {name: looked.column(name).combine_chunks().flatten() for name in looked.column_names if name != "chunk"}
+    order = np.argsort(answers.column("gram").to_numpy().view(np.uint64))
+    counts = answers.column("n").to_numpy()[order][column["places"].to_numpy()].reshape(3, -1)
+    more = [np.bincount(column["open"].to_numpy(), x, len(column["doc_id"])) for x in _chances(*counts, rest)]
+    known, base, score = (column[name].to_numpy() + x for name, x in zip(("known", "base", "score"), more, strict=True))
+    return pa.table({"doc_id": column["doc_id"], "n_tokens": column["n_tokens"], "n_known": known.astype(np.int64),
+                     "train_tokens": np.full(len(known), total), "base_score": base, "score": score})
+
+
+def _lowest(sizes: dict[int, int], most: int) -> int:
+    """The lowest level from which on all levels together take ``most`` bytes or less."""
+    level, held = max(sizes, default=-1) + 1, 0
+    while level > 0 and held + sizes.get(level - 1, 0) <= most:
+        level -= 1
+        held += sizes.get(level, 0)
+    return level
 
 
 def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -126,19 +227,44 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Both need ``doc_id`` and ``text``.  Returns per row of ``docs``: ``doc_id``,
     ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``, ``base_score``
-    (add-one word model) and ``score`` (word pairs interpolated with single words).
-    A NULL or empty text is its end alone.  Without training texts all scores rest
-    on unseen words.  Words and pairs are told apart by 64-bit hashes.
+    (add-one word model, exact) and ``score`` (word pairs, whose counts the filter
+    knows to a factor of two, interpolated with single words).  A NULL or empty
+    text is its end alone.  Without training texts all scores rest on unseen
+    words.  Words and pairs are told apart by 64-bit hashes.
     """
-    def marked(df: DataFrame, trains: bool) -> DataFrame:
-        return df.select("doc_id", "text", F.lit(trains).alias("trains"), F.lit(not trains).alias("scored"))
+    spark = docs.sparkSession
+    model, bits = count_model(training)
+    levels = model.groupBy("pairs", "level").agg(  # at most 128 rows
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.octet_length("data")).alias("size")).collect()
+    words_from = _lowest({r.level: r.size for r in levels if not r.pairs}, WORDS_SENT)
+    pairs_from = _lowest({r.level: r.size for r in levels if r.pairs}, LEVELS_SENT)
+    sent = model.filter(F.col("level") >= F.when(F.col("pairs"), pairs_from).otherwise(words_from))
+    lookup = Lookup(sent.toArrow(), bits, words_from, pairs_from)
+    texts = training.count()  # starts are in the table beside words, but are no tokens
+    total = sum(r.total for r in levels if not r.pairs) - texts
+    rest = total + sum(r.n for r in levels if not r.pairs) - (texts > 0) + 1
+
+    looked = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                    .mapInArrow(partial(_looked, spark.sparkContext.broadcast(lookup), rest), LOOKED)
+                    .withColumn("chunk", F.monotonically_increasing_id()), "looked")
+    asked = looked.select("chunk", F.explode("grams").alias("gram")).withColumn(
+        "section", F.shiftrightunsigned("gram", 64 - bits))
+
+    def answered(asked: pa.Table, model: pa.Table) -> pa.Table:
+        return _answered(bits, asked, model)
+
+    def summed(looked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _summed(rest, total, looked, answers)
 
-    return _scores(marked(docs, False).union(marked(training, True)))
+    answers = asked.groupBy("section").cogroup(model.groupBy("section")).applyInArrow(
+        answered, "chunk long, gram long, n double")
+    return looked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model of six sevenths of them; the rest are held out."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    return _scores(docs.withColumns({"trains": ~held_out, "scored": F.lit(True)})).select(
+    return scored_documents(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

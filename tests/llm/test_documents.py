@@ -168,7 +168,10 @@ def test_model_beats_single_words_on_held_out_text(spark, docs, no_docs):
     assert language_model.scored_documents(docs, no_docs).filter("score <= 0").count() == docs.count()
 
 
-def test_model_counts_every_word_and_pair(spark, rows, docs):
+@pytest.mark.parametrize("sent", [1 << 25, 3000, 0])
+def test_model_follows_exact_counts_whatever_is_broadcast(spark, rows, docs, monkeypatch, sent):
+    monkeypatch.setattr(language_model, "WORDS_SENT", sent)
+    monkeypatch.setattr(language_model, "LEVELS_SENT", sent)
     training = [WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), t or "")) for _, t in rows]
     single = Counter(w for words in training for w in [*words, None])
     pairs = Counter(pair for words in training for pair in zip(["", *words], [*words, None], strict=True))
@@ -179,8 +182,25 @@ def test_model_counts_every_word_and_pair(spark, rows, docs):
         steps = list(zip(["", *words], [*words, None], strict=True))
         expected.append((doc_id or 0, len(steps), sum(np.log10((single[w] + 1) / rest) for _, w in steps), sum(
             np.log10(0.5 * pairs[b, w] / context[b] + 0.5 * (single[w] + 1) / rest) for b, w in steps)))
-    found = [(r.doc_id or 0, r.n_known, r.base_score, r.score) for r in language_model.scored_documents(docs, docs).collect()]
-    assert np.allclose(sorted(found), sorted(expected))
+    found = sorted((r.doc_id or 0, r.n_known, r.base_score, r.score)
+                   for r in language_model.scored_documents(docs, docs).collect())
+    assert np.allclose([r[:3] for r in found], [r[:3] for r in sorted(expected)])
+    # pair counts are known to a factor of two
+    assert all(abs(r[3] - e[3]) <= np.log10(2) * r[1] for r, e in zip(found, sorted(expected), strict=True))
+    assert abs(sum(r[3] for r in found) / sum(r[3] for r in expected) - 1) < 0.05
+
+
+def test_filter_answers_with_the_magnitude_of_a_count():
+    draw = np.random.default_rng(5)
+    gram = np.unique(draw.integers(0, 2**63, 40_000, dtype=np.uint64) << np.uint64(1) | np.uint64(1))
+    n = 2 ** draw.geometric(0.5, len(gram)) - 1
+    part = {"section": [0], "size": [len(gram)], "grams": [language_model._packed(gram)], "counts": [language_model._packed(n)]}
+    model = language_model._modelled(pa.table(part))
+    found = language_model.Lookup(model, 0).pairs(gram)
+    assert (found >= n / 2).all()  # an entry is never missed
+    assert (found > 2 * n).mean() < 0.03
+    unseen = draw.integers(0, 2**63, 40_000, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
+    assert (language_model.Lookup(model, 0).pairs(unseen) > 0).mean() < 0.03
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
