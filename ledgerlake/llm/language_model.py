@@ -11,7 +11,7 @@ words and pairs where the text is read; only rarer ones are looked up in their s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storage import corpus_table, stored
 from ledgerlake.llm.words import find_words, lists, mix, steps
 
-#: Text bytes counted or scored in one step, and training text per section of the model.
-CHUNK_BYTES, SECTION_BYTES = 8 << 20, 32 << 20
+#: Text bytes counted and scored in one step, and training text per section of the model.
+COUNT_BYTES, SCORE_BYTES, SECTION_BYTES = 8 << 20, 2 << 20, 32 << 20
 #: Fewest sections, as a power of two, so that small corpora spread over tasks too.
 LEAST_BITS = 6
 #: Most bytes of exact word counts and of filter levels that are sent to every worker.
@@ -62,7 +62,7 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
 
 def _counted(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, pairs and starts in a step's texts, packed by the sections they occur in."""
-    for batch in steps(batches, size=CHUNK_BYTES):
+    for batch in steps(batches, size=COUNT_BYTES):
         single, _, pair, first = _grams(batch.column("text"))
         gram, n = np.unique(np.concatenate([single, pair, np.full(len(first) - 1, START)]), return_counts=True)
         section, at = np.unique(gram >> np.uint64(64 - bits), return_index=True)
@@ -178,18 +178,22 @@ LOOKED = ("doc_id array<long>, n_tokens array<long>, known array<double>, base a
 
 def _looked(shared, rest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over the tokens that the broadcast levels settle, and what the others (``open``) must look up."""
-    for batch in steps(batches, size=CHUNK_BYTES):
+    def counted(gram: np.ndarray, lookup: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        distinct, place = np.unique(gram, return_inverse=True)
+        return lookup(distinct)[place]
+
+    for batch in steps(batches, size=SCORE_BYTES):
         single, before, pair, first = _grams(batch.column("text"))
-        gram, place = np.unique(np.concatenate([single, before, pair]), return_inverse=True)
-        odd, n = gram & np.uint64(1) == 1, np.empty(len(gram))
-        n[odd], n[~odd] = shared.value.pairs(gram[odd]), shared.value.words(gram[~odd])
-        counts = n[place].reshape(3, -1)
+        word = counted(np.append(single, START), shared.value.words)
+        context = np.roll(word[:-1], 1)
+        context[first[:-1]] = word[-1]
+        counts = np.stack([word[:-1], context, counted(pair, shared.value.pairs)])
         settled = (counts >= 0).all(axis=0)
         owner = np.repeat(np.arange(len(batch)), np.diff(first))
         sums = [np.bincount(owner[settled], x, len(batch)) for x in _chances(*counts[:, settled], rest)]
-        asked, place = np.unique(place.reshape(3, -1)[:, ~settled], return_inverse=True)
+        gram, place = np.unique(np.concatenate([x[~settled] for x in (single, before, pair)]), return_inverse=True)
         flat = [(batch.column("doc_id"), pa.int64()), (np.diff(first), pa.int64()), *((s, pa.float64()) for s in sums),
-                (owner[~settled], pa.int32()), (place.reshape(-1), pa.int32()), (gram[asked].view(np.int64), pa.int64())]
+                (owner[~settled], pa.int32()), (place, pa.int32()), (gram.view(np.int64), pa.int64())]
         yield pa.record_batch([lists(values, np.array([0, len(values)]), kind) for values, kind in flat],
                               [field.split()[0] for field in LOOKED.split(", ")])
 
