@@ -60,16 +60,21 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(np.uint64)
 
 
+def _dealt(gram: np.ndarray, bits: int) -> tuple[list[int], list[slice]]:
+    """The sections that some sorted hashes fall in, and the share of each."""
+    section, at = np.unique(gram >> np.uint64(64 - bits), return_index=True)
+    edge = [*at.tolist(), len(gram)]
+    return section.tolist(), [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
+
+
 def _counted(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, pairs and starts in a step's texts, packed by the sections they occur in."""
     for batch in steps(batches, size=COUNT_BYTES):
         single, _, pair, first = _grams(batch.column("text"))
         gram, n = np.unique(np.concatenate([single, pair, np.full(len(first) - 1, START)]), return_counts=True)
-        section, at = np.unique(gram >> np.uint64(64 - bits), return_index=True)
-        edge = [*at.tolist(), len(gram)]
-        parts = [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
+        sections, parts = _dealt(gram, bits)
         yield pa.record_batch(
-            [pa.array(section.astype(np.int64)), pa.array([p.stop - p.start for p in parts], pa.int64()),
+            [pa.array(sections, pa.int64()), pa.array([p.stop - p.start for p in parts], pa.int64()),
              pa.array([_packed(gram[p]) for p in parts], pa.binary()),
              pa.array([_packed(n[p]) for p in parts], pa.binary())], ["section", "size", "grams", "counts"])
 
@@ -173,45 +178,60 @@ def _chances(word: np.ndarray, context: np.ndarray, pair: np.ndarray, rest: int)
 
 
 LOOKED = ("doc_id array<long>, n_tokens array<long>, known array<double>, base array<double>, score array<double>, "
-          "open array<int>, places array<int>, grams array<long>")
+          "n_open long, open binary, places binary, asked array<struct<section: long, size: long, grams: binary>>")
+ASKED = pa.struct([("section", pa.int64()), ("size", pa.int64()), ("grams", pa.binary())])
 
 
 def _looked(shared, rest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums over the tokens that the broadcast levels settle, and what the others (``open``) must look up."""
-    def counted(gram: np.ndarray, lookup: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    lookup = shared.value
+
+    def counted(gram: np.ndarray, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         distinct, place = np.unique(gram, return_inverse=True)
-        return lookup(distinct)[place]
+        return count(distinct)[place]
 
     for batch in steps(batches, size=SCORE_BYTES):
         single, before, pair, first = _grams(batch.column("text"))
-        word = counted(np.append(single, START), shared.value.words)
+        word = counted(np.append(single, START), lookup.words)
         context = np.roll(word[:-1], 1)
         context[first[:-1]] = word[-1]
-        counts = np.stack([word[:-1], context, counted(pair, shared.value.pairs)])
+        counts = np.stack([word[:-1], context, counted(pair, lookup.pairs)])
         settled = (counts >= 0).all(axis=0)
         owner = np.repeat(np.arange(len(batch)), np.diff(first))
         sums = [np.bincount(owner[settled], x, len(batch)) for x in _chances(*counts[:, settled], rest)]
         gram, place = np.unique(np.concatenate([x[~settled] for x in (single, before, pair)]), return_inverse=True)
-        flat = [(batch.column("doc_id"), pa.int64()), (np.diff(first), pa.int64()), *((s, pa.float64()) for s in sums),
-                (owner[~settled], pa.int32()), (place, pa.int32()), (gram.view(np.int64), pa.int64())]
-        yield pa.record_batch([lists(values, np.array([0, len(values)]), kind) for values, kind in flat],
-                              [field.split()[0] for field in LOOKED.split(", ")])
+        asked = [{"section": section, "size": part.stop - part.start, "grams": _packed(gram[part])}
+                 for section, part in zip(*_dealt(gram, lookup.bits), strict=True)]
+        each = [(batch.column("doc_id"), pa.int64()), (np.diff(first), pa.int64()), *((s, pa.float64()) for s in sums)]
+        yield pa.record_batch(
+            [*(lists(values, np.array([0, len(batch)]), kind) for values, kind in each),
+             pa.array([len(place) // 3]), pa.array([_packed(owner[~settled])]), pa.array([_packed(place)]),
+             pa.array([asked], pa.list_(ASKED))],
+            ["doc_id", "n_tokens", "known", "base", "score", "n_open", "open", "places", "asked"])
 
 
 def _answered(bits: int, asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Counts of what was asked of one section."""
-    gram = asked.column("gram").to_numpy().view(np.uint64)
-    odd, n, lookup = gram & np.uint64(1) == 1, np.empty(len(gram)), Lookup(model if len(gram) else model[:0], bits)
-    n[odd], n[~odd] = lookup.pairs(gram[odd]), lookup.words(gram[~odd])
-    return pa.table({"chunk": asked.column("chunk"), "gram": asked.column("gram"), "n": n})
+    """Counts of what each step asked of one section, in the order asked."""
+    rows = asked.to_pylist()
+    lookup, answers = Lookup(model if rows else model[:0], bits), []
+    for row in rows:
+        gram = _unpacked(row["grams"], row["size"])
+        odd, n = gram & np.uint64(1) == 1, np.empty(len(gram))
+        n[odd], n[~odd] = lookup.pairs(gram[odd]), lookup.words(gram[~odd])
+        answers.append(_packed(n))
+    return pa.table({"chunk": asked.column("chunk"), "section": asked.column("section"), "size": asked.column("size"),
+                     "counts": pa.array(answers, pa.binary())})
 
 
 def _summed(rest: int, total: int, looked: pa.Table, answers: pa.Table) -> pa.Table:
     """Figures of a step's documents, with the answers for their open tokens."""
-    column = {name: looked.column(name).combine_chunks().flatten() for name in looked.column_names if name != "chunk"}
-    order = np.argsort(answers.column("gram").to_numpy().view(np.uint64))
-    counts = answers.column("n").to_numpy()[order][column["places"].to_numpy()].reshape(3, -1)
-    more = [np.bincount(column["open"].to_numpy(), x, len(column["doc_id"])) for x in _chances(*counts, rest)]
+    column = {name: looked.column(name).combine_chunks().flatten() for name in ("doc_id", "n_tokens", "known", "base", "score")}
+    step = looked.select(["n_open", "open", "places"]).to_pylist()[0]
+    rows = sorted(answers.to_pylist(), key=lambda row: row["section"])
+    n = np.concatenate([np.zeros(0), *(_unpacked(row["counts"], row["size"]).view(float) for row in rows)])
+    counts = n[_unpacked(step["places"], 3 * step["n_open"]).astype(np.int64)].reshape(3, -1)
+    owner = _unpacked(step["open"], step["n_open"]).astype(np.int64)
+    more = [np.bincount(owner, x, len(column["doc_id"])) for x in _chances(*counts, rest)]
     known, base, score = (column[name].to_numpy() + x for name, x in zip(("known", "base", "score"), more, strict=True))
     return pa.table({"doc_id": column["doc_id"], "n_tokens": column["n_tokens"], "n_known": known.astype(np.int64),
                      "train_tokens": np.full(len(known), total), "base_score": base, "score": score})
@@ -251,8 +271,7 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     looked = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                     .mapInArrow(partial(_looked, spark.sparkContext.broadcast(lookup), rest), LOOKED)
                     .withColumn("chunk", F.monotonically_increasing_id()), "looked")
-    asked = looked.select("chunk", F.explode("grams").alias("gram")).withColumn(
-        "section", F.shiftrightunsigned("gram", 64 - bits))
+    asked = looked.select("chunk", F.inline("asked"))
 
     def answered(asked: pa.Table, model: pa.Table) -> pa.Table:
         return _answered(bits, asked, model)
@@ -261,8 +280,8 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         return _summed(rest, total, looked, answers)
 
     answers = asked.groupBy("section").cogroup(model.groupBy("section")).applyInArrow(
-        answered, "chunk long, gram long, n double")
-    return looked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        answered, "chunk long, section long, size long, counts binary")
+    return looked.drop("asked").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
