@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table, stored
-from ledgerlake.llm.words import find_words, lists, mix, steps
+from ledgerlake.llm.words import find_words, lists, mix, release_memory, steps
 
 #: Text bytes counted and scored in one step, and training text per section of the model.
 COUNT_BYTES, SCORE_BYTES, SECTION_BYTES = 8 << 20, 2 << 20, 32 << 20
@@ -77,6 +77,7 @@ def _counted(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             [pa.array(sections, pa.int64()), pa.array([p.stop - p.start for p in parts], pa.int64()),
              pa.array([_packed(gram[p]) for p in parts], pa.binary()),
              pa.array([_packed(n[p]) for p in parts], pa.binary())], ["section", "size", "grams", "counts"])
+    release_memory()
 
 
 def _bit(gram: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
@@ -208,6 +209,7 @@ def _looked(shared, rest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
              pa.array([len(place) // 3]), pa.array([_packed(owner[~settled])]), pa.array([_packed(place)]),
              pa.array([asked], pa.list_(ASKED))],
             ["doc_id", "n_tokens", "known", "base", "score", "n_open", "open", "places", "asked"])
+    release_memory()
 
 
 def _answered(bits: int, asked: pa.Table, model: pa.Table) -> pa.Table:
@@ -256,7 +258,6 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     text is its end alone.  Without training texts all scores rest on unseen
     words.  Words and pairs are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
     model, bits = count_model(training)
     levels = model.groupBy("pairs", "level").agg(  # at most 128 rows
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.octet_length("data")).alias("size")).collect()
@@ -268,9 +269,11 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     total = sum(r.total for r in levels if not r.pairs) - texts
     rest = total + sum(r.n for r in levels if not r.pairs) - (texts > 0) + 1
 
+    shared = docs.sparkSession.sparkContext.broadcast(lookup)
     looked = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                    .mapInArrow(partial(_looked, spark.sparkContext.broadcast(lookup), rest), LOOKED)
+                    .mapInArrow(partial(_looked, shared, rest), LOOKED)
                     .withColumn("chunk", F.monotonically_increasing_id()), "looked")
+    shared.destroy()  # nothing reads the texts again
     asked = looked.select("chunk", F.inline("asked"))
 
     def answered(asked: pa.Table, model: pa.Table) -> pa.Table:

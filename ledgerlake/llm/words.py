@@ -7,6 +7,7 @@ and hashed on the raw bytes, a few million at a time, without a Python loop.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -111,3 +112,11 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text",
 def lists(flat: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column over ``flat``, one list per offset pair of ``first``."""
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(flat, kind))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker outlives its task and may wait idle."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
