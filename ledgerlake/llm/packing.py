@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table
 from ledgerlake.llm.tokens import ENCODE_BYTES, checksums, encoder, tokenizer_text
-from ledgerlake.llm.words import lists, steps
+from ledgerlake.llm.words import lists, release_memory, steps
 
 LENGTH = 2048
 #: Longest piece that is balanced; several fit a sequence, so sums come out even.
@@ -117,7 +117,7 @@ def packed_sequences(docs: DataFrame, definition: str, end_id: int = END_ID, len
                 yield rows(full)
         if pool:
             yield settled()
-        pa.default_memory_pool().release_unused()  # the worker waits for its next task
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         packed, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>, "
