@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import base_of, parse_decimal, price_gap_pct, quote_of, utc_date
-from ledgerlake.operators.history import MICROS_PER_MINUTE, epoch_micros
-from ledgerlake.operators.ordering import asof_around
+from ledgerlake.functions.columns import (QUOTE_CURRENCIES, base_of, parse_decimal, price_gap_pct, quote_of,
+                                          utc_date)
+from ledgerlake.operators.history import MICROS_PER_MINUTE, epoch_micros, time_bucket
 
 #: Prices further apart in time than this are not compared.
 MAX_MINUTES_APART = 60
@@ -21,14 +21,31 @@ def nearest_in_time(left: DataFrame, right: DataFrame, keys: list[str], left_tim
                     columns: list[str], max_minutes: int = MAX_MINUTES_APART) -> DataFrame:
     """Add ``match``: the ``right`` row of equal keys nearest in time, the earlier of two
     equally near ones, NULL if none lies within ``max_minutes``.  Right times must be
-    unique per key.  Both sides are merged in time order, so no rows are paired."""
-    both = asof_around(left, right, keys, left_time, right_time, columns)
-    limit = F.lit(max_minutes * MICROS_PER_MINUTE)
-    waited = epoch_micros(left_time) - epoch_micros(f"before.{right_time}")
-    ahead = epoch_micros(f"after.{right_time}") - epoch_micros(left_time)
+    unique per key.
+
+    Both sides are merged in time order within slices as long as that limit, so no rows are
+    paired.  A slice also gets the last right row of the one before and the first of the
+    one after, beyond which nothing is near enough.
+    """
+    limit = max_minutes * MICROS_PER_MINUTE
+    row = F.struct(right_time, *columns)
+    own = right.select(*keys, time_bucket(right_time, max(limit, 1)).alias("_slice"), row.alias("_r"))
+    ends = own.groupBy(*keys, "_slice").agg(F.max("_r").alias("last"), F.min("_r").alias("first"))
+    rights = (own.unionByName(ends.select(*keys, (F.col("_slice") + 1).alias("_slice"), F.col("last").alias("_r")))
+              .unionByName(ends.select(*keys, (F.col("_slice") - 1).alias("_slice"), F.col("first").alias("_r"))))
+    lefts = left.select(*keys, time_bucket(left_time, max(limit, 1)).alias("_slice"), F.col(left_time).alias("_t"),
+                        F.struct(*left.columns).alias("_l"))
+    events = lefts.unionByName(rights.withColumn("_t", F.col(f"_r.{right_time}")), allowMissingColumns=True)
+    # At equal times right rows come first in both directions.
+    before, after = (F.last("_r", ignorenulls=True).over(
+        Window.partitionBy(*keys, "_slice").orderBy(t, F.col("_l").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)) for t in (F.col("_t").asc(), F.col("_t").desc()))
+    both = events.select("_l", before.alias("before"), after.alias("after")).where(F.col("_l").isNotNull())
+    waited = epoch_micros(f"_l.{left_time}") - epoch_micros(f"before.{right_time}")
+    ahead = epoch_micros(f"after.{right_time}") - epoch_micros(f"_l.{left_time}")
     is_before = (waited <= limit) & (F.col("after").isNull() | (waited <= ahead))
     match = F.when(is_before, F.col("before")).when(ahead <= limit, F.col("after"))
-    return both.withColumn("match", match).drop("before", "after")
+    return both.select("_l.*", match.alias("match"))
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -94,7 +111,8 @@ def triangular_arbitrage(tickers: DataFrame, threshold: float = 1.0) -> DataFram
     in_usdt = priced.where(F.col("quote") == "USDT")
     direct = in_usdt.select("base", "ingestion_timestamp", F.col("price").alias("direct_price"))
     landed_last = F.max_by("price", F.struct("ingestion_timestamp", "price"))
-    bridges = in_usdt.groupBy(F.col("base").alias("quote"), "closeTime").agg(landed_last.alias("bridge_price"))
+    bridges = in_usdt.where(F.col("base").isin(*QUOTE_CURRENCIES)).groupBy(  # other bases price no quote
+        F.col("base").alias("quote"), "closeTime").agg(landed_last.alias("bridge_price"))
     crossed = priced.where(F.col("quote") != "USDT").join(direct, ["base", "ingestion_timestamp"])
     routed = nearest_in_time(crossed.withColumnRenamed("closeTime", "closed"), bridges, ["quote"], "closed",
                              "closeTime", ["bridge_price"])

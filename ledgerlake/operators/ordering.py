@@ -139,23 +139,23 @@ def asof_around(left: DataFrame, right: DataFrame, keys: list[str], left_time: s
     rights = r.select(*keys, "_t", F.lit(0).alias("_kind"),
                       F.lit(None).cast(lefts.schema["_l"].dataType).alias("_l"), "_r")
     events = lefts.unionByName(rights).withColumn("_slice", slice_of(F.col("_t")))
+    # Both directions run from the start of their order: Spark computes a frame that
+    # reaches to the end anew for every row, which takes the square of a slice's rows.
     part = Window.partitionBy(*keys, "_slice")
-    upto = part.orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    onward = part.orderBy("_t", F.col("_kind").desc()).rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
+    upto, onward = (part.orderBy(t, "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                    for t in (F.col("_t").asc(), F.col("_t").desc()))
     tagged = (events.withColumn("_b", F.last("_r", ignorenulls=True).over(upto))
-              .withColumn("_a", F.first("_r", ignorenulls=True).over(onward)))
+              .withColumn("_a", F.last("_r", ignorenulls=True).over(onward)))
     right_t = F.when(F.col("_kind") == 0, F.col("_t"))
     per_slice = events.groupBy(*keys, "_slice").agg(
         F.max_by("_r", right_t).alias("_last"), F.min_by("_r", right_t).alias("_first"),
         F.max("_kind").alias("_has_left"))
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    earlier, later = (Window.partitionBy(*keys).orderBy(s).rowsBetween(Window.unboundedPreceding, -1)
+                      for s in (F.col("_slice").asc(), F.col("_slice").desc()))
     neighbours = (per_slice.select(
         *keys, "_slice", "_has_left",
-        F.last("_last", ignorenulls=True).over(
-            by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-        F.first("_first", ignorenulls=True).over(
-            by_slice.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+        F.last("_last", ignorenulls=True).over(earlier).alias("_prior"),
+        F.last("_first", ignorenulls=True).over(later).alias("_next"))
         .where(F.col("_has_left") == 1).drop("_has_left"))
     found = tagged.where(F.col("_kind") == 1).join(neighbours, keys + ["_slice"], "left")
     return found.select("_l.*", F.coalesce("_b", "_prior").alias("before"),

@@ -130,3 +130,22 @@ def test_rebuilding_one_date_leaves_the_others(spark, scratch_dir):
     for name in jobs.DATED_TABLES:
         kept = [r for r in before[name] if f" date={marked}" not in r and f"(date={marked}" not in r]
         assert before[name] != after[name] and set(kept) <= set(after[name])
+
+
+def test_nearest_in_time_equals_comparing_all_rows(spark):
+    draw, start = random.Random(4), dt.datetime(2026, 1, 1)
+    # quarter hours make equal times, ties and rows exactly an hour apart; some hours stay empty
+    quarters = {key: sorted(draw.sample([q for q in range(96) if q // 12 % 2 or q % 7 == 0], 20)) for key in "ab"}
+    right = [(key, start + dt.timedelta(minutes=15 * q), q) for key in "ab" for q in quarters[key]]
+    left = [(draw.choice("abc"), start + dt.timedelta(minutes=7.5 * draw.randrange(-10, 200)), i) for i in range(400)]
+    found = listings.nearest_in_time(
+        spark.createDataFrame(left, "k string, t timestamp_ntz, i int"),
+        spark.createDataFrame(right, "k string, at timestamp_ntz, q int"), ["k"], "t", "at", ["q"])
+    expected = {}
+    for key, t, i in left:
+        near = [(abs(at - t), at, q) for k, at, q in right if k == key and abs(at - t) <= dt.timedelta(hours=1)]
+        expected[i] = min(near)[2] if near else None
+    assert {r.i: r.match and r.match.q for r in found.collect()} == expected
+    assert None in expected.values()
+    # a frame that reaches to the end is computed anew for every row of a busy hour
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()

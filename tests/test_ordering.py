@@ -154,3 +154,12 @@ def test_asof_around_finds_both_neighbours(spark):
         after = [x for x in times if x >= t]
         want[i] = (max(before) if before else None, min(after) if after else None)
     assert got == want
+
+
+def test_asof_around_never_looks_ahead_to_the_end_of_a_slice(spark):
+    """Such a window frame is computed anew for every row, which takes hours for busy slices."""
+    from ledgerlake.operators.ordering import asof_around
+    rows = spark.sql("SELECT 'k' AS k, TIMESTAMP_NTZ'2026-01-01 00:00:00' AS t, 1 AS p")
+    plan = asof_around(rows.drop("p"), rows.withColumnRenamed("t", "rt"), ["k"], "t", "rt", ["p"])
+    text = plan._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in text and "unboundedfollowing" not in text
