@@ -6,12 +6,14 @@ entry answer with the count's magnitude.  Words keep exact counts.
 
 The model is a table that grows with the corpus, dealt into sections by hash.  Its
 upper levels, as many as fit a fixed size, are broadcast and settle the frequent
-words and pairs where the text is read; only rarer ones are looked up in their sections.
+words and pairs where the text is read.  Each rarer one that occurs in a chunk of texts
+is sent to its section once, and its count comes back to the chunk.  So the
+data on disk grows in proportion to the text, however much of it is rare.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import corpus_table, stored
-from ledgerlake.llm.words import find_words, lists, mix, release_memory, steps
+from ledgerlake.llm.words import find_words, lists, mix, release_memory, steps, text_bytes
 
-#: Text bytes counted and scored in one step, and training text per section of the model.
+#: Text bytes counted in one step and scored in one chunk, and training text per section of the model.
 COUNT_BYTES, SCORE_BYTES, SECTION_BYTES = 8 << 20, 2 << 20, 32 << 20
 #: Fewest sections, as a power of two, so that small corpora spread over tasks too.
 LEAST_BITS = 6
@@ -35,7 +37,7 @@ BITS, PROBES = 10, 4
 PAIR_WEIGHT = 0.5
 #: Stand for the start and the end of a text.  These and words have even hashes, pairs odd ones.
 START, END = np.uint64(0x452821E638D01376), np.uint64(0xBE5466CF34E90C6C)
-CODEC = pa.Codec("zstd", compression_level=1)
+CODEC = pa.Codec("zstd", compression_level=3)
 MODEL = "section long, pairs boolean, level int, n long, total long, data binary"
 
 
@@ -51,28 +53,34 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit numbers byte plane by byte plane, which compresses sorted and small ones well."""
-    return CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), asbytes=True)
+    """64-bit numbers as their differences in bits, byte plane by byte plane: small for sorted and for small ones."""
+    bits = np.array(values).view(np.uint64)
+    bits[1:] ^= bits[:-1].copy()
+    return CODEC.compress(np.ascontiguousarray(bits.view(np.uint8).reshape(-1, 8).T).tobytes(), asbytes=True)
 
 
 def _unpacked(packed: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(CODEC.decompress(packed, n * 8, asbytes=True), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).reshape(-1).view(np.uint64)
+    return np.bitwise_xor.accumulate(np.ascontiguousarray(planes.T).reshape(-1).view(np.uint64))
 
 
-def _dealt(gram: np.ndarray, bits: int) -> tuple[list[int], list[slice]]:
-    """The sections that some sorted hashes fall in, and the share of each."""
-    section, at = np.unique(gram >> np.uint64(64 - bits), return_index=True)
+def _dealt(gram: np.ndarray, bits: int) -> tuple[np.ndarray, list[int], list[slice]]:
+    """The order that brings hashes to their sections, these sections, and the share of each."""
+    section = (gram >> np.uint64(64 - bits)).astype(np.uint32)
+    order = np.argsort(section, kind="stable")
+    found, at = np.unique(section[order], return_index=True)
     edge = [*at.tolist(), len(gram)]
-    return section.tolist(), [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
+    return order, found.tolist(), [slice(a, b) for a, b in zip(edge, edge[1:], strict=False)]
 
 
 def _counted(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, pairs and starts in a step's texts, packed by the sections they occur in."""
     for batch in steps(batches, size=COUNT_BYTES):
         single, _, pair, first = _grams(batch.column("text"))
-        gram, n = np.unique(np.concatenate([single, pair, np.full(len(first) - 1, START)]), return_counts=True)
-        sections, parts = _dealt(gram, bits)
+        kinds = [np.concatenate([single, np.full(len(first) - 1, START)]), pair]
+        gram, n = map(np.concatenate, zip(*(np.unique(kind, return_counts=True) for kind in kinds), strict=True))
+        order, sections, parts = _dealt(gram, bits)
+        gram, n = gram[order], n[order]
         yield pa.record_batch(
             [pa.array(sections, pa.int64()), pa.array([p.stop - p.start for p in parts], pa.int64()),
              pa.array([_packed(gram[p]) for p in parts], pa.binary()),
@@ -178,42 +186,52 @@ def _chances(word: np.ndarray, context: np.ndarray, pair: np.ndarray, rest: int)
     return (word > 0).astype(float), np.log10(alone), np.log10(both)
 
 
-LOOKED = ("doc_id array<long>, n_tokens array<long>, known array<double>, base array<double>, score array<double>, "
-          "n_open long, open binary, places binary, asked array<struct<section: long, size: long, grams: binary>>")
-ASKED = pa.struct([("section", pa.int64()), ("size", pa.int64()), ("grams", pa.binary())])
+CHUNK = "doc_id array<long>, size long, ends binary, text binary"
 
 
-def _looked(shared, rest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over the tokens that the broadcast levels settle, and what the others (``open``) must look up."""
-    lookup = shared.value
-
-    def counted(gram: np.ndarray, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        distinct, place = np.unique(gram, return_inverse=True)
-        return count(distinct)[place]
-
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some megabytes of texts per row, packed."""
     for batch in steps(batches, size=SCORE_BYTES):
-        single, before, pair, first = _grams(batch.column("text"))
-        word = counted(np.append(single, START), lookup.words)
-        context = np.roll(word[:-1], 1)
-        context[first[:-1]] = word[-1]
-        counts = np.stack([word[:-1], context, counted(pair, lookup.pairs)])
-        settled = (counts >= 0).all(axis=0)
-        owner = np.repeat(np.arange(len(batch)), np.diff(first))
-        sums = [np.bincount(owner[settled], x, len(batch)) for x in _chances(*counts[:, settled], rest)]
-        gram, place = np.unique(np.concatenate([x[~settled] for x in (single, before, pair)]), return_inverse=True)
-        asked = [{"section": section, "size": part.stop - part.start, "grams": _packed(gram[part])}
-                 for section, part in zip(*_dealt(gram, lookup.bits), strict=True)]
-        each = [(batch.column("doc_id"), pa.int64()), (np.diff(first), pa.int64()), *((s, pa.float64()) for s in sums)]
+        data, offsets = text_bytes(batch.column("text"))
         yield pa.record_batch(
-            [*(lists(values, np.array([0, len(batch)]), kind) for values, kind in each),
-             pa.array([len(place) // 3]), pa.array([_packed(owner[~settled])]), pa.array([_packed(place)]),
-             pa.array([asked], pa.list_(ASKED))],
-            ["doc_id", "n_tokens", "known", "base", "score", "n_open", "open", "places", "asked"])
+            [lists(batch.column("doc_id"), np.array([0, len(batch)]), pa.int64()), pa.array([len(data)], pa.int64()),
+             pa.array([_packed(offsets[1:])]), pa.array([CODEC.compress(data, asbytes=True)])],
+            ["doc_id", "size", "ends", "text"])
+    release_memory()
+
+
+def _texts(chunk: dict) -> pa.Array:
+    ends = _unpacked(chunk["ends"], len(chunk["doc_id"]))
+    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.insert(ends, 0, 0)),
+                                            CODEC.decompress(chunk["text"], chunk["size"]))
+
+
+def _open(lookup: Lookup, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of a chunk's distinct words and pairs, their counts, and which of them the broadcast levels leave open."""
+    n = np.concatenate([lookup.words(words), lookup.pairs(pairs)])
+    return np.concatenate([words, pairs]), n, np.flatnonzero(n < 0)
+
+
+def _asked(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each chunk must look up, packed by section."""
+    lookup = shared.value
+    for batch in batches:
+        for chunk in batch.to_pylist():
+            single, _, pair, _ = _grams(_texts(chunk))
+            # asked for counts, NumPy sorts, which is much faster here than its hashing
+            words, pairs = (np.unique(kind, return_counts=True)[0] for kind in (np.append(single, START), pair))
+            gram, _, left = _open(lookup, words, pairs)
+            order, sections, parts = _dealt(gram[left], lookup.bits)
+            gram = gram[left[order]]
+            yield pa.record_batch(
+                [pa.array([chunk["chunk"]] * len(parts), pa.int64()), pa.array(sections, pa.int64()),
+                 pa.array([p.stop - p.start for p in parts], pa.int64()),
+                 pa.array([_packed(gram[p]) for p in parts], pa.binary())], ["chunk", "section", "size", "grams"])
     release_memory()
 
 
 def _answered(bits: int, asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Counts of what each step asked of one section, in the order asked."""
+    """Counts of what each chunk asked of one section, in the order asked."""
     rows = asked.to_pylist()
     lookup, answers = Lookup(model if rows else model[:0], bits), []
     for row in rows:
@@ -225,18 +243,25 @@ def _answered(bits: int, asked: pa.Table, model: pa.Table) -> pa.Table:
                      "counts": pa.array(answers, pa.binary())})
 
 
-def _summed(rest: int, total: int, looked: pa.Table, answers: pa.Table) -> pa.Table:
-    """Figures of a step's documents, with the answers for their open tokens."""
-    column = {name: looked.column(name).combine_chunks().flatten() for name in ("doc_id", "n_tokens", "known", "base", "score")}
-    step = looked.select(["n_open", "open", "places"]).to_pylist()[0]
+def _summed(shared, rest: int, total: int, chunks: pa.Table, answers: pa.Table) -> pa.Table:
+    """Figures of a chunk's documents, with the answers for what was left open."""
+    chunk, lookup = chunks.to_pylist()[0], shared.value
+    single, _, pair, first = _grams(_texts(chunk))
+    words, word_at = np.unique(np.append(single, START), return_inverse=True)
+    pairs, pair_at = np.unique(pair, return_inverse=True)
+    gram, n, left = _open(lookup, words, pairs)
+    order, _, _ = _dealt(gram[left], lookup.bits)
     rows = sorted(answers.to_pylist(), key=lambda row: row["section"])
-    n = np.concatenate([np.zeros(0), *(_unpacked(row["counts"], row["size"]).view(float) for row in rows)])
-    counts = n[_unpacked(step["places"], 3 * step["n_open"]).astype(np.int64)].reshape(3, -1)
-    owner = _unpacked(step["open"], step["n_open"]).astype(np.int64)
-    more = [np.bincount(owner, x, len(column["doc_id"])) for x in _chances(*counts, rest)]
-    known, base, score = (column[name].to_numpy() + x for name, x in zip(("known", "base", "score"), more, strict=True))
-    return pa.table({"doc_id": column["doc_id"], "n_tokens": column["n_tokens"], "n_known": known.astype(np.int64),
-                     "train_tokens": np.full(len(known), total), "base_score": base, "score": score})
+    n[left[order]] = np.concatenate([np.zeros(0), *(_unpacked(r["counts"], r["size"]).view(float) for r in rows)])
+    word = n[word_at]
+    context = np.roll(word[:-1], 1)
+    context[first[:-1]] = word[-1]
+    tokens = np.diff(first)
+    owner = np.repeat(np.arange(len(tokens)), tokens)
+    known, base, score = (np.bincount(owner, x, len(tokens))
+                          for x in _chances(word[:-1], context, n[len(words):][pair_at], rest))
+    return pa.table({"doc_id": pa.array(chunk["doc_id"], pa.int64()), "n_tokens": tokens, "n_known": known.astype(np.int64),
+                     "train_tokens": np.full(len(tokens), total), "base_score": base, "score": score})
 
 
 def _lowest(sizes: dict[int, int], most: int) -> int:
@@ -270,21 +295,19 @@ def scored_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     rest = total + sum(r.n for r in levels if not r.pairs) - (texts > 0) + 1
 
     shared = docs.sparkSession.sparkContext.broadcast(lookup)
-    looked = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                    .mapInArrow(partial(_looked, shared, rest), LOOKED)
-                    .withColumn("chunk", F.monotonically_increasing_id()), "looked")
-    shared.destroy()  # nothing reads the texts again
-    asked = looked.select("chunk", F.inline("asked"))
+    chunks = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_chunks, CHUNK)
+                    .withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    asked = chunks.mapInArrow(partial(_asked, shared), "chunk long, section long, size long, grams binary")
 
     def answered(asked: pa.Table, model: pa.Table) -> pa.Table:
         return _answered(bits, asked, model)
 
-    def summed(looked: pa.Table, answers: pa.Table) -> pa.Table:
-        return _summed(rest, total, looked, answers)
+    def summed(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        return _summed(shared, rest, total, chunks, answers)
 
     answers = asked.groupBy("section").cogroup(model.groupBy("section")).applyInArrow(
         answered, "chunk long, section long, size long, counts binary")
-    return looked.drop("asked").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from ledgerlake.llm import (
     token_files,
     tokens,
 )
+from ledgerlake.llm.storage import recorded
 from ledgerlake.llm.tokens import tokenizer_text
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -190,6 +193,19 @@ def test_model_follows_exact_counts_whatever_is_broadcast(spark, rows, docs, mon
     assert abs(sum(r[3] for r in found) / sum(r[3] for r in expected) - 1) < 0.05
 
 
+def test_looking_up_rare_pairs_takes_less_space_than_the_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "WORDS_SENT", 0)
+    monkeypatch.setattr(language_model, "LEVELS_SENT", 0)
+    texts = [prose(seed, 20_000) for seed in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    made = []
+    with recorded(made):
+        found = language_model.scored_documents(docs, docs.limit(1))
+    files = [file for path in made for file in Path(path.removeprefix("file:")).glob("*.parquet")]
+    assert 0 < sum(file.stat().st_size for file in files) < sum(map(len, texts))
+    assert found.count() == len(texts)
+
+
 def test_filter_answers_with_the_magnitude_of_a_count():
     draw = np.random.default_rng(5)
     gram = np.unique(draw.integers(0, 2**63, 40_000, dtype=np.uint64) << np.uint64(1) | np.uint64(1))
